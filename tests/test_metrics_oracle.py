@@ -1,0 +1,30 @@
+"""Cleaned tables and metric tables agree with their reference SQL."""
+
+import pytest
+
+from tillroll import jobs
+from tillroll.operators import cleaning, metrics
+from oracle import assert_same_rows
+
+CASES = {
+    "customers_clean": (jobs.customers_clean, cleaning.CUSTOMERS_CLEAN_SQL),
+    "products_clean": (jobs.products_clean, cleaning.PRODUCTS_CLEAN_SQL),
+    "orders_clean": (jobs.orders_clean, cleaning.ORDERS_CLEAN_SQL),
+    "order_items_clean": (jobs.order_items_clean, cleaning.ORDER_ITEMS_CLEAN_SQL),
+    "reviews_clean": (jobs.reviews_clean, cleaning.REVIEWS_CLEAN_SQL),
+    "customer_metrics": (jobs.customer_metrics, metrics.CUSTOMER_METRICS_SQL),
+    "product_metrics": (jobs.product_metrics, metrics.PRODUCT_METRICS_SQL),
+    "monthly_sales": (jobs.monthly_sales, metrics.MONTHLY_SALES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, sf001, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    job, sql = CASES[name]
+    assert_same_rows(job(spark, odd_dir), sql, odd_dir)
