@@ -10,9 +10,20 @@ operators, which hold the logic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, metrics
-from tillroll.sources import read_export
+from tillroll.operators import (
+    baskets,
+    cleaning,
+    customers,
+    dedup,
+    metrics,
+    products,
+    quality,
+    sales,
+    sketches,
+)
+from tillroll.sources import load_shop_exports, read_export
 
 
 def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -49,3 +60,214 @@ def product_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.monthly_sales(orders_clean(spark, folder))
+
+
+# Deduplicated views.
+
+def orders_latest(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.orders_latest(orders_clean(spark, folder))
+
+
+def customers_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.customers_dedup(customers_clean(spark, folder))
+
+
+def order_items_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.order_items_dedup(order_items_clean(spark, folder))
+
+
+def products_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    return dedup.products_dedup(products_clean(spark, folder))
+
+
+def monthly_sales_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.monthly_sales_current_orders(orders_latest(spark, folder))
+
+
+# Quality reports.
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(load_shop_exports(spark, folder))
+
+
+def column_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.column_quality_report(load_shop_exports(spark, folder))
+
+
+def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
+    flagged = quality.quarantine_orders(read_export(spark, folder, "orders"), read_export(spark, folder, "customers"))
+    return flagged.where(F.col("reason").isNotNull()).select(
+        "order_id", "customer_id", "raw_total_amount", "updated_at", "reason"
+    )
+
+
+def quarantine_bad_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    flagged = quality.quarantine_order_items(
+        read_export(spark, folder, "order_items"),
+        read_export(spark, folder, "orders"),
+        read_export(spark, folder, "products"),
+    )
+    return flagged.where(F.col("reason").isNotNull()).select(
+        "order_item_id", "order_id", "product_id", "raw_quantity", "raw_unit_price", "reason"
+    )
+
+
+def orphan_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_order_items(
+        order_items_clean(spark, folder), read_export(spark, folder, "orders"), read_export(spark, folder, "products")
+    )
+
+
+def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_orders(orders_clean(spark, folder), read_export(spark, folder, "customers"))
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.revenue_reconciliation(orders_clean(spark, folder), read_export(spark, folder, "customers"))
+
+
+def order_total_vs_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.order_total_vs_lines(orders_latest(spark, folder), order_items_dedup(spark, folder))
+
+
+def email_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.email_domain_counts(customers_dedup(spark, folder))
+
+
+def age_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.age_band_profile(customers_dedup(spark, folder))
+
+
+def price_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_band_profile(products_dedup(spark, folder))
+
+
+# Customer analytics.
+
+def revenue_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.revenue_by_age_group(customer_metrics(spark, folder))
+
+
+def customer_spend_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_spend_rank(customer_metrics(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.top_customers(customer_metrics(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_scores(customer_metrics(spark, folder))
+
+
+def days_between_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.days_between_orders(orders_latest(spark, folder))
+
+
+def registration_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.registration_cohort_retention(customers_dedup(spark, folder), orders_latest(spark, folder))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.monthly_active_customers(orders_clean(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_rate(orders_latest(spark, folder))
+
+
+def customer_review_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_review_activity(customer_metrics(spark, folder), dedup.reviews_once(reviews_clean(spark, folder)))
+
+
+# Product analytics.
+
+def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return products.category_sales(product_metrics(spark, folder))
+
+
+def price_band_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return products.price_band_sales(product_metrics(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return products.top_products_per_category(product_metrics(spark, folder))
+
+
+def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return products.product_rating_summary(dedup.reviews_once(reviews_clean(spark, folder)), product_metrics(spark, folder))
+
+
+# Sales analytics.
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.order_status_funnel(orders_latest(spark, folder))
+
+
+def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.monthly_revenue_trend(monthly_sales(spark, folder))
+
+
+def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sales_rollup(orders_clean(spark, folder))
+
+
+def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.enriched_order_lines(
+        order_items_dedup(spark, folder),
+        orders_latest(spark, folder),
+        dedup.first_catalogue_row(products_clean(spark, folder)),
+        customers_dedup(spark, folder),
+    )
+
+
+def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.category_month_revenue(enriched_order_lines(spark, folder))
+
+
+def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.basket_size_by_month(orders_latest(spark, folder), order_items_dedup(spark, folder))
+
+
+def order_value_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.order_value_bands(orders_latest(spark, folder))
+
+
+def order_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.order_amount_percentiles(orders_latest(spark, folder))
+
+
+# One-pass approximations.
+
+def approx_distinct_buyers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_buyers_monthly(orders_clean(spark, folder))
+
+
+def approx_order_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_order_amount_quantiles(orders_latest(spark, folder))
+
+
+def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.heavy_hitter_products(order_items_clean(spark, folder))
+
+
+def stratified_order_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.stratified_order_sample(orders_latest(spark, folder))
+
+
+# Baskets.
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.product_pairs(order_items_dedup(spark, folder))
+
+
+def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(order_items_dedup(spark, folder))
+
+
+def association_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.association_rules(order_items_dedup(spark, folder))
+
+
+def similar_products_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.similar_products_by_buyers(order_items_dedup(spark, folder), orders_latest(spark, folder))
