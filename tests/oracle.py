@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -18,32 +18,47 @@ def duck(sql: str, folder: str):
     return cols, rel.fetchall()
 
 
-def _norm(v, places=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, places)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
+def _plain(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
     return v
 
 
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{round(v, 3):.3f}"))
+        else:
+            out.append((2, repr(v)))
+    return out
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of(df):
-    return [tuple(r) for r in df.collect()]
+    return [tuple(_plain(v) for v in r) for r in df.collect()]
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, places: int = 6):
+def assert_same_rows(spark_df, sql: str, folder: str):
     cols, expected = duck(sql, folder)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
-    got = Counter(tuple(_norm(v, places) for v in r) for r in rows_of(spark_df))
-    exp = Counter(tuple(_norm(v, places) for v in r) for r in expected)
-    missing = exp - got
-    extra = got - exp
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}"
-    )
+    got = sorted(rows_of(spark_df), key=_sort_key)
+    exp = sorted((tuple(_plain(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
+    bad = [(g, e) for g, e in zip(got, exp) if not _close(g, e)]
+    assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

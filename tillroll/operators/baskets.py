@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import count_smaller
+from tillroll.operators.reference_sql import with_views
 
 
 def basket_lines(order_items_dedup: DataFrame) -> DataFrame:
@@ -141,3 +142,30 @@ def similar_products_by_buyers(
         F.col("jaccard") >= F.lit(threshold)
     )
 
+
+
+# Reference SQL (DuckDB), by brute force over all pairs.
+
+PRODUCT_PAIRS_SQL = with_views("""
+, lines AS (SELECT DISTINCT order_id, product_id FROM order_items_dedup WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+per AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(pa.n) AS orders_a, any_value(pb.n) AS orders_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM lines) / (any_value(pa.n) * any_value(pb.n)) AS lift
+FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN per pa ON pa.product_id = a.product_id JOIN per pb ON pb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id HAVING count(*) >= 2
+""".lstrip(), "order_items_dedup").replace("\n, lines AS", ",\nlines AS")
+
+SIMILAR_PRODUCTS_BY_BUYERS_SQL = with_views("""
+, pb AS (SELECT DISTINCT l.product_id, o.customer_id FROM order_items_dedup l JOIN orders_latest o ON o.order_id = l.order_id
+         WHERE l.product_id IS NOT NULL AND o.customer_id IS NOT NULL),
+sz AS (SELECT product_id, count(*) AS n FROM pb GROUP BY product_id HAVING count(*) >= 20),
+m AS (SELECT pb.* FROM pb JOIN sz USING (product_id))
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_buyers,
+       count(*) / (any_value(sa.n) + any_value(sb.n) - count(*)) AS jaccard
+FROM m a JOIN m b ON a.customer_id = b.customer_id AND a.product_id < b.product_id
+JOIN sz sa ON sa.product_id = a.product_id JOIN sz sb ON sb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id
+HAVING count(*) / (any_value(sa.n) + any_value(sb.n) - count(*)) >= 0.2
+""".lstrip(), "order_items_dedup", "orders_latest").replace("\n, pb AS", ",\npb AS")

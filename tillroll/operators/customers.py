@@ -20,7 +20,9 @@ from tillroll.functions import (
     round_money,
     whole_days_between,
 )
+from tillroll.functions import sql as q
 from tillroll.operators.ranking import count_smaller
+from tillroll.operators.reference_sql import with_views
 
 
 def metrics_once(customer_metrics: DataFrame) -> DataFrame:
@@ -216,3 +218,99 @@ def customer_review_activity(customer_metrics: DataFrame, reviews_once: DataFram
         "avg_rating",
         F.coalesce("poor_reviews", F.lit(0)).cast("long").alias("poor_reviews"),
     )
+
+
+# Reference SQL (DuckDB).
+
+_ONE_PER_CUSTOMER = """
+(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+     ORDER BY age_group NULLS FIRST, total_spent, order_count, ave_order_value, first_order, last_order) AS rn
+   FROM customer_metrics) WHERE rn = 1)
+"""
+
+REVENUE_BY_AGE_GROUP_SQL = with_views(f"""
+SELECT age_group, count(DISTINCT customer_id) AS customers, CAST(sum(order_count) AS BIGINT) AS orders,
+       {q.money_sum('total_spent')} AS revenue,
+       {q.round_even_ratio(q.exact_sum('total_spent'), 'sum(order_count)')} AS avg_order_value
+FROM (SELECT DISTINCT * FROM customer_metrics)
+GROUP BY age_group
+""", "customer_metrics")
+
+CUSTOMER_SPEND_RANK_SQL = with_views("""
+SELECT customer_id, age_group, total_spent, order_count,
+       CAST(dense_rank() OVER (PARTITION BY age_group ORDER BY total_spent DESC) AS INTEGER) AS spend_rank
+FROM (SELECT DISTINCT customer_id, age_group, total_spent, order_count FROM customer_metrics)
+""", "customer_metrics")
+
+TOP_CUSTOMERS_SQL = with_views(f"""
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS position,
+       customer_id, total_spent, order_count, age_group
+FROM {_ONE_PER_CUSTOMER}
+ORDER BY total_spent DESC, customer_id LIMIT 100
+""", "customer_metrics")
+
+RFM_SCORES_SQL = with_views(f"""
+SELECT customer_id, recency_days, order_count, total_spent, r_score, f_score, m_score,
+       CASE WHEN r_score IS NOT NULL THEN CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) END AS segment
+FROM (SELECT customer_id, recency_days, order_count, total_spent,
+        CASE WHEN recency_days IS NOT NULL THEN CAST(1 + floor(5 * (count(recency_days) OVER (ORDER BY recency_days DESC
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - count(*) OVER (PARTITION BY recency_days)) / n) AS INTEGER) END AS r_score,
+        CAST(1 + floor(5 * (rank() OVER (ORDER BY order_count) - 1) / n) AS INTEGER) AS f_score,
+        CAST(1 + floor(5 * (rank() OVER (ORDER BY total_spent) - 1) / n) AS INTEGER) AS m_score
+      FROM (SELECT customer_id, order_count, total_spent,
+                   CAST(floor((epoch_us(TIMESTAMP '2025-01-01') - epoch_us(last_order)) / 86400000000.0) AS INTEGER) AS recency_days,
+                   count(*) OVER () AS n
+            FROM {_ONE_PER_CUSTOMER}))
+""", "customer_metrics")
+
+DAYS_BETWEEN_ORDERS_SQL = with_views("""
+SELECT customer_id, count(*) AS orders, avg(gap) AS avg_gap_days, max(gap) AS max_gap_days,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM (SELECT customer_id, order_date,
+             (epoch_us(order_date) - epoch_us(lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date))) / 86400000000.0 AS gap
+      FROM orders_latest WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+GROUP BY customer_id HAVING count(*) >= 2
+""", "orders_latest")
+
+REGISTRATION_COHORT_RETENTION_SQL = with_views("""
+, cust AS (SELECT customer_id, strftime(registration_date, '%Y-%m') AS cohort,
+                  year(registration_date) * 12 + month(registration_date) AS reg_m
+           FROM customers_dedup WHERE registration_date IS NOT NULL),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cust GROUP BY cohort)
+SELECT c.cohort, CAST(o.m - c.reg_m AS INTEGER) AS months_since, s.cohort_size,
+       count(DISTINCT c.customer_id) AS active_customers,
+       count(DISTINCT c.customer_id) / s.cohort_size AS retention
+FROM (SELECT DISTINCT customer_id, order_year * 12 + order_month AS m FROM orders_latest
+      WHERE order_date IS NOT NULL AND customer_id IS NOT NULL) o
+JOIN cust c ON c.customer_id = o.customer_id JOIN sizes s ON s.cohort = c.cohort
+GROUP BY c.cohort, months_since, s.cohort_size
+""".lstrip(), "customers_dedup", "orders_latest").replace("\n, cust AS", ",\ncust AS")
+
+MONTHLY_ACTIVE_CUSTOMERS_SQL = with_views("""
+SELECT o.order_year, o.order_month, count(DISTINCT o.customer_id) AS active_customers,
+       count(DISTINCT CASE WHEN year(f.first) = o.order_year AND month(f.first) = o.order_month THEN o.customer_id END) AS new_customers
+FROM orders_clean o
+JOIN (SELECT customer_id, min(order_date) AS first FROM orders_clean
+      WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY customer_id) f ON f.customer_id = o.customer_id
+WHERE o.order_date IS NOT NULL
+GROUP BY o.order_year, o.order_month
+""", "orders_clean")
+
+REPEAT_PURCHASE_RATE_SQL = with_views("""
+SELECT order_year, order_month, count(*) AS buyers,
+       count(CASE WHEN m > first_m THEN 1 END) AS repeat_buyers,
+       count(CASE WHEN m > first_m THEN 1 END) / count(*) AS repeat_rate
+FROM (SELECT DISTINCT customer_id, order_year, order_month, order_year * 12 + order_month AS m,
+             min(order_year * 12 + order_month) OVER (PARTITION BY customer_id) AS first_m
+      FROM orders_latest WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+GROUP BY order_year, order_month
+""", "orders_latest")
+
+CUSTOMER_REVIEW_ACTIVITY_SQL = with_views(f"""
+SELECT c.customer_id, c.total_spent, c.order_count, coalesce(r.reviews, 0) AS reviews, r.avg_rating,
+       coalesce(r.poor_reviews, 0) AS poor_reviews
+FROM {_ONE_PER_CUSTOMER} c
+LEFT JOIN (SELECT customer_id, count(*) AS reviews, avg(rating) AS avg_rating,
+                  count(CASE WHEN rating_category = 'Poor' THEN 1 END) AS poor_reviews
+           FROM reviews_once WHERE customer_id IS NOT NULL GROUP BY customer_id) r ON r.customer_id = c.customer_id
+""", "customer_metrics", "reviews_once")

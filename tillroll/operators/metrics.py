@@ -104,7 +104,7 @@ def monthly_sales(orders_clean: DataFrame) -> DataFrame:
     )
 
 
-CUSTOMER_METRICS_SQL = with_clean_views(f"""
+CUSTOMER_METRICS_SQL_BODY = f"""
 SELECT t.customer_id, {q.round_even('t.spent')} AS total_spent, t.order_count,
        {q.round_even_ratio('t.spent', 't.order_count')} AS ave_order_value,
        t.first_order, t.last_order, c.age_group
@@ -112,20 +112,23 @@ FROM (SELECT customer_id, {q.exact_sum('total_amount')} AS spent, count(total_am
              min(order_date) AS first_order, max(order_date) AS last_order
       FROM orders_clean WHERE customer_id IS NOT NULL GROUP BY customer_id) t
 JOIN customers_clean c ON c.customer_id = t.customer_id
-""", "orders_clean", "customers_clean")
+"""
+CUSTOMER_METRICS_SQL = with_clean_views(CUSTOMER_METRICS_SQL_BODY, "orders_clean", "customers_clean")
 
-PRODUCT_METRICS_SQL = with_clean_views(f"""
+PRODUCT_METRICS_SQL_BODY = f"""
 SELECT t.product_id, t.total_quantity_sold, t.total_revenue, t.number_of_orders,
        p.product_name, p.category, p.price
 FROM (SELECT product_id, {q.money_sum('quantity')} AS total_quantity_sold,
              {q.money_sum('total_price')} AS total_revenue, count(order_id) AS number_of_orders
       FROM order_items_clean WHERE product_id IS NOT NULL GROUP BY product_id) t
 JOIN products_clean p ON p.product_id = t.product_id
-""", "order_items_clean", "products_clean")
+"""
+PRODUCT_METRICS_SQL = with_clean_views(PRODUCT_METRICS_SQL_BODY, "order_items_clean", "products_clean")
 
-MONTHLY_SALES_SQL = with_clean_views(f"""
+MONTHLY_SALES_SQL_BODY = f"""
 SELECT order_year, order_month, {q.money_sum('total_amount')} AS total_revenue,
        count(order_id) AS order_count
 FROM orders_clean WHERE order_year IS NOT NULL
 GROUP BY order_year, order_month
-""", "orders_clean")
+"""
+MONTHLY_SALES_SQL = with_clean_views(MONTHLY_SALES_SQL_BODY, "orders_clean")

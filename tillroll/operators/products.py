@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum_decimal, price_category, round_money
+from tillroll.functions import sql as q
+from tillroll.operators.reference_sql import with_views
 
 
 def metrics_once(product_metrics: DataFrame) -> DataFrame:
@@ -61,3 +63,37 @@ def product_rating_summary(reviews_once: DataFrame, product_metrics: DataFrame)
     return rev.join(sales, "product_id", "left").select(
         "product_id", "reviews", "rated", "avg_rating", "excellent", "poor", "total_revenue"
     )
+
+
+# Reference SQL (DuckDB).
+
+CATEGORY_SALES_SQL = with_views(f"""
+SELECT category, count(DISTINCT product_id) AS products, {q.money_sum('total_quantity_sold')} AS units,
+       {q.money_sum('total_revenue')} AS revenue, CAST(sum(number_of_orders) AS BIGINT) AS lines
+FROM (SELECT DISTINCT * FROM product_metrics) GROUP BY category
+""", "product_metrics")
+
+PRICE_BAND_SALES_SQL = with_views(f"""
+SELECT {q.price_category('price')} AS price_category, count(DISTINCT product_id) AS products,
+       {q.money_sum('total_quantity_sold')} AS units, {q.money_sum('total_revenue')} AS revenue
+FROM (SELECT DISTINCT * FROM product_metrics) GROUP BY 1
+""", "product_metrics")
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = with_views("""
+SELECT category, position, product_id, product_name, total_revenue, total_quantity_sold
+FROM (SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY total_revenue DESC, product_id,
+             product_name NULLS FIRST) AS INTEGER) AS position
+      FROM (SELECT DISTINCT * FROM product_metrics))
+WHERE position <= 10
+""", "product_metrics")
+
+PRODUCT_RATING_SUMMARY_SQL = with_views("""
+SELECT r.product_id, count(*) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating,
+       count(CASE WHEN rating_category = 'Excellent' THEN 1 END) AS excellent,
+       count(CASE WHEN rating_category = 'Poor' THEN 1 END) AS poor,
+       any_value(m.total_revenue) AS total_revenue
+FROM reviews_once r
+LEFT JOIN (SELECT product_id, max(total_revenue) AS total_revenue FROM product_metrics GROUP BY product_id) m
+  ON m.product_id = r.product_id
+GROUP BY r.product_id
+""", "reviews_once", "product_metrics")

@@ -320,3 +320,91 @@ SELECT category, price_category, count(*) AS products, min(price) AS min_price,
 FROM (SELECT DISTINCT * FROM products_clean)
 GROUP BY category, price_category
 """, "products_clean")
+
+
+def _duplicate_key_sql(table: str, key: str) -> str:
+    raw = f"shop_{table}"
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS row_count,
+       count(*) - count({key}) AS null_keys, count(DISTINCT {key}) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {key} FROM {raw} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1)) AS repeated_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {raw})) AS extra_copies
+FROM {raw}"""
+
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(_duplicate_key_sql(t, k) for t, k in TABLE_KEYS.items())
+
+
+def _column_quality_sql() -> str:
+    from tillroll.sources.tables import RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            c = f.name
+            text = isinstance(f.dataType, StringType)
+            na = q.is_na(c) if text else "FALSE"
+            bad = f"({c} IS NOT NULL AND NOT {na} AND NOT {q.is_number(c)})" if text and c in NUMERIC_TEXT_COLUMNS else "FALSE"
+            pad = f"({c} IS NOT NULL AND NOT {na} AND {q.strip(c)} <> {c})" if text else "FALSE"
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f"count(*) - count({c}) AS nulls, count(CASE WHEN {na} THEN 1 END) AS na_tokens, "
+                f"count(CASE WHEN {bad} THEN 1 END) AS unparsable, count(CASE WHEN {pad} THEN 1 END) AS padded "
+                f"FROM shop_{table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_QUALITY_REPORT_SQL = _column_quality_sql()
+
+QUARANTINE_BAD_ORDERS_SQL = f"""
+SELECT order_id, customer_id, total_amount AS raw_total_amount, {q.na('updated_at')} AS updated_at, reason
+FROM (SELECT o.*, CASE
+        WHEN o.order_id IS NULL THEN 'null_order_id'
+        WHEN o.total_amount IS NOT NULL AND NOT {q.is_na('o.total_amount')} AND NOT {q.is_number('o.total_amount')} THEN 'bad_amount'
+        WHEN {q.na('o.order_date')} IS NULL THEN 'missing_date'
+        WHEN o.customer_id IS NULL OR NOT EXISTS (SELECT 1 FROM shop_customers c WHERE c.customer_id = o.customer_id)
+             THEN 'unknown_customer' END AS reason
+      FROM shop_orders o)
+WHERE reason IS NOT NULL
+"""
+
+QUARANTINE_BAD_ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id, product_id, quantity AS raw_quantity, unit_price AS raw_unit_price, reason
+FROM (SELECT i.*, CASE
+        WHEN i.quantity IS NOT NULL AND NOT {q.is_na('i.quantity')} AND NOT {q.is_number('i.quantity')} THEN 'bad_quantity'
+        WHEN i.unit_price IS NOT NULL AND NOT {q.is_na('i.unit_price')} AND NOT {q.is_number('i.unit_price')} THEN 'bad_unit_price'
+        WHEN i.order_id IS NULL THEN 'null_order_id'
+        WHEN i.product_id IS NULL THEN 'null_product_id'
+        WHEN NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = i.order_id) THEN 'unknown_order'
+        WHEN NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = i.product_id) THEN 'unknown_product'
+        END AS reason
+      FROM shop_order_items i)
+WHERE reason IS NOT NULL
+"""
+
+
+def _email_domain_sql() -> str:
+    from tillroll.operators.reference_sql import with_views
+
+    return with_views("""
+SELECT CASE WHEN strpos(email, '@') > 0 AND split_part(email, '@', -1) <> '' THEN split_part(email, '@', -1) END AS domain,
+       count(*) AS customers
+FROM customers_dedup GROUP BY 1
+""", "customers_dedup")
+
+
+EMAIL_DOMAIN_COUNTS_SQL = _email_domain_sql()
+
+
+def _age_band_sql() -> str:
+    from tillroll.operators.reference_sql import with_views
+
+    return with_views("""
+SELECT age_group, count(*) AS customers, count(*) / sum(count(*)) OVER () AS share,
+       min(age) AS min_age, max(age) AS max_age
+FROM customers_dedup GROUP BY age_group
+""", "customers_dedup")
+
+
+AGE_BAND_PROFILE_SQL = _age_band_sql()

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum_decimal, order_value_band, round_money
+from tillroll.functions import sql as q
 from tillroll.operators.ranking import count_smaller
+from tillroll.operators.reference_sql import with_views
 
 
 def _dated(orders: DataFrame) -> DataFrame:
@@ -158,3 +160,88 @@ def order_amount_percentiles(orders_latest: DataFrame, probs: tuple[float, ...]
         F.min("total_amount").alias("min_amount"), F.max("total_amount").alias("max_amount"),
     )
     return out
+
+
+# Reference SQL (DuckDB).
+
+MONTHLY_SALES_CURRENT_ORDERS_SQL = with_views(f"""
+SELECT order_year, order_month, {q.money_sum('total_amount')} AS total_revenue, count(*) AS order_count,
+       count(CASE WHEN status = 'cancelled' THEN 1 END) AS cancelled_count
+FROM orders_latest WHERE order_date IS NOT NULL GROUP BY order_year, order_month
+""", "orders_latest")
+
+ORDER_STATUS_FUNNEL_SQL = with_views(f"""
+SELECT order_year, order_month, status, orders, revenue,
+       orders / sum(orders) OVER (PARTITION BY order_year, order_month) AS share
+FROM (SELECT order_year, order_month, status, count(*) AS orders, {q.money_sum('total_amount')} AS revenue
+      FROM orders_latest WHERE order_date IS NOT NULL GROUP BY order_year, order_month, status)
+""", "orders_latest")
+
+MONTHLY_REVENUE_TREND_SQL = with_views(f"""
+SELECT order_year, order_month, total_revenue,
+       {q.round_even('sum(CAST(total_revenue AS DECIMAL(38,6))) OVER (ORDER BY order_year, order_month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)')} AS cumulative_revenue,
+       lag(total_revenue) OVER (ORDER BY order_year, order_month) AS prev_revenue,
+       CASE WHEN lag(total_revenue) OVER (ORDER BY order_year, order_month) <> 0
+            THEN (total_revenue - lag(total_revenue) OVER (ORDER BY order_year, order_month))
+                 / lag(total_revenue) OVER (ORDER BY order_year, order_month) END AS growth
+FROM monthly_sales
+""", "monthly_sales")
+
+SALES_ROLLUP_SQL = with_views(f"""
+SELECT CASE grouping(order_year, order_month) WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END AS level,
+       order_year, order_month, count(*) AS order_rows, {q.money_sum('total_amount')} AS revenue
+FROM orders_clean WHERE order_date IS NOT NULL
+GROUP BY ROLLUP (order_year, order_month)
+""", "orders_clean")
+
+ENRICHED_ORDER_LINES_SQL_BODY = """
+SELECT l.order_item_id, l.order_id, l.product_id, l.quantity, l.unit_price, l.total_price,
+       o.order_date, o.customer_id, o.status, p.product_name, p.category, p.price_category, c.age_group
+FROM order_items_dedup l
+LEFT JOIN orders_latest o ON o.order_id = l.order_id
+LEFT JOIN first_catalogue_row p ON p.product_id = l.product_id
+LEFT JOIN customers_dedup c ON c.customer_id = o.customer_id
+"""
+
+ENRICHED_ORDER_LINES_SQL = with_views(
+    ENRICHED_ORDER_LINES_SQL_BODY, "order_items_dedup", "orders_latest", "first_catalogue_row", "customers_dedup"
+)
+
+CATEGORY_MONTH_REVENUE_SQL = with_views(f"""
+SELECT category, CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+       count(*) AS lines, {q.money_sum('quantity')} AS units, {q.money_sum('total_price')} AS revenue
+FROM ({ENRICHED_ORDER_LINES_SQL_BODY}) WHERE order_date IS NOT NULL
+GROUP BY category, year(order_date), month(order_date)
+""", "order_items_dedup", "orders_latest", "first_catalogue_row", "customers_dedup")
+
+BASKET_SIZE_BY_MONTH_SQL = with_views(f"""
+SELECT o.order_year, o.order_month, count(*) AS orders, CAST(sum(l.n) AS BIGINT) AS lines,
+       CAST(sum(l.u) AS DOUBLE) AS units, sum(l.n) / count(*) AS avg_lines, CAST(sum(l.u) AS DOUBLE) / count(*) AS avg_units
+FROM orders_latest o
+JOIN (SELECT order_id, count(*) AS n, {q.exact_sum('quantity')} AS u FROM order_items_dedup
+      WHERE order_id IS NOT NULL GROUP BY order_id) l ON l.order_id = o.order_id
+WHERE o.order_date IS NOT NULL
+GROUP BY o.order_year, o.order_month
+""", "orders_latest", "order_items_dedup")
+
+ORDER_VALUE_BANDS_SQL = with_views(f"""
+SELECT order_year, band, count(*) AS orders, {q.money_sum('total_amount')} AS revenue
+FROM (SELECT *, CASE WHEN total_amount IS NULL THEN 'unknown' WHEN total_amount < 0 THEN 'refund'
+                     WHEN total_amount < 25 THEN '0-25' WHEN total_amount < 50 THEN '25-50'
+                     WHEN total_amount < 100 THEN '50-100' WHEN total_amount < 250 THEN '100-250'
+                     ELSE '250+' END AS band
+      FROM orders_latest WHERE order_date IS NOT NULL)
+GROUP BY order_year, band
+""", "orders_latest")
+
+ORDER_AMOUNT_PERCENTILES_SQL = with_views("""
+SELECT order_year, count(*) AS orders,
+       min(CASE WHEN rn = CAST(ceil(0.5 * n) AS BIGINT) THEN total_amount END) AS p50,
+       min(CASE WHEN rn = CAST(ceil(0.9 * n) AS BIGINT) THEN total_amount END) AS p90,
+       min(CASE WHEN rn = CAST(ceil(0.99 * n) AS BIGINT) THEN total_amount END) AS p99,
+       min(total_amount) AS min_amount, max(total_amount) AS max_amount
+FROM (SELECT order_year, total_amount, row_number() OVER (PARTITION BY order_year ORDER BY total_amount) AS rn,
+             count(*) OVER (PARTITION BY order_year) AS n
+      FROM orders_latest WHERE order_date IS NOT NULL AND total_amount IS NOT NULL)
+GROUP BY order_year
+""", "orders_latest")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import with_clean_views
+
 # Relative standard deviation of the distinct-count sketch; three standard
 # deviations stay well inside a 5% error budget.
 DISTINCT_RSD = 0.01
@@ -70,3 +72,13 @@ def stratified_order_sample(orders_latest: DataFrame, fraction: float = 0.01, se
     return df.where(keep_with_probability(F.col("order_id"), fraction, seed)).select(
         "order_id", "customer_id", "order_date", "total_amount", "status", "order_year", "order_month"
     )
+
+
+# Reference SQL (DuckDB): the exact answer, which the estimates must approach.
+
+HEAVY_HITTER_PRODUCTS_SQL = with_clean_views("""
+SELECT product_id, count(*) AS approx_lines, count(*) / (SELECT count(*) FROM order_items_clean WHERE product_id IS NOT NULL) AS share
+FROM order_items_clean WHERE product_id IS NOT NULL
+GROUP BY product_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_items_clean WHERE product_id IS NOT NULL)
+""", "order_items_clean")
