@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import (
     baskets,
     cleaning,
+    compare,
     customers,
     dedup,
     metrics,
@@ -23,7 +24,9 @@ from tillroll.operators import (
     sales,
     sketches,
 )
-from tillroll.sources import load_shop_exports, read_export
+from tillroll.plans import refresh
+from tillroll.session import scratch_path
+from tillroll.sources import landing, load_shop_exports, read_export, read_listing
 
 
 def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -271,3 +274,46 @@ def association_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_products_by_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.similar_products_by_buyers(order_items_dedup(spark, folder), orders_latest(spark, folder))
+
+
+# Refresh runs. Outputs go to a fresh folder under the session's shared
+# checkpoint folder; callers with a lake use tillroll.plans.refresh directly.
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    run = refresh.refresh(spark, load_shop_exports(spark, folder), scratch_path(spark, "lake"))
+    return run.report(spark)
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.row_counts(load_shop_exports(spark, folder))
+
+
+def load_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.loaded_counts(load_shop_exports(spark, folder))
+
+
+def processed_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_shop_exports(spark, folder)
+    root = scratch_path(spark, "csv-lake")
+    run = refresh.refresh(spark, raw, root, fmt="csv")
+    sources = refresh.build_outputs(raw)
+    rows = []
+    for res in run.results:
+        back = refresh.read_outputs(spark, root, [res.table_name], "csv", {res.table_name: sources[res.table_name].schema})
+        m = compare.matching_rows(sources[res.table_name], back[res.table_name]).first()
+        rows.append((res.table_name, res.row_count, m["rows_matching"]))
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_matching bigint")
+
+
+# Raw zone listing.
+
+def raw_zone_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.raw_zone_inventory(read_listing(spark, folder))
+
+
+def raw_zone_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.raw_zone_totals(read_listing(spark, folder))
+
+
+def raw_zone_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.raw_zone_by_table(read_listing(spark, folder))
