@@ -22,11 +22,13 @@ from tillroll.operators import (
     products,
     quality,
     sales,
+    sessions,
     sketches,
 )
-from tillroll.plans import refresh
+from tillroll.plans import refresh, upsert
 from tillroll.session import scratch_path
-from tillroll.sources import landing, load_shop_exports, read_export, read_listing
+from tillroll.sources import landing, load_shop_exports, read_export, read_listing, with_arrival_order
+from tillroll.streaming import maintained
 
 
 def _clean(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -317,3 +319,72 @@ def raw_zone_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_zone_by_table(spark: SparkSession, folder: str) -> DataFrame:
     return landing.raw_zone_by_table(read_listing(spark, folder))
+
+
+# Streaming upkeep: the export folder is read as a stream of files; results
+# and checkpoints go to fresh folders under the shared checkpoint folder.
+
+def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    return maintained.read_stream(spark, folder, table, file_glob=f"shop_{table}.parquet")
+
+
+def _places(spark: SparkSession, label: str) -> tuple[str, str]:
+    base = scratch_path(spark, label)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def monthly_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "monthly-sales-stream")
+    maintained.maintain_monthly_sales(_stream(spark, folder, "orders"), table, ckpt)
+    return maintained.read_monthly_sales(spark, table)
+
+
+def customer_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "customer-metrics-stream")
+    maintained.maintain_customer_metrics(_stream(spark, folder, "orders"), table, ckpt)
+    return maintained.read_customer_metrics(spark, table, customers_clean(spark, folder))
+
+
+def product_metrics_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "product-metrics-stream")
+    maintained.maintain_product_metrics(_stream(spark, folder, "order_items"), table, ckpt)
+    return maintained.read_product_metrics(spark, table, products_clean(spark, folder))
+
+
+def rating_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "rating-counts-stream")
+    maintained.maintain_rating_counts(_stream(spark, folder, "reviews"), table, ckpt)
+    return maintained.read_rating_counts(spark, table)
+
+
+def weekly_revenue_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "weekly-revenue")
+    maintained.maintain_weekly_revenue(_stream(spark, folder, "orders"), table, ckpt)
+    return maintained.read_weekly_revenue(spark, table)
+
+
+def daily_revenue_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "daily-revenue")
+    maintained.append_daily_revenue(_stream(spark, folder, "orders"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def orders_clean_stream(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "orders-clean-stream")
+    maintained.append_clean_orders(_stream(spark, folder, "orders"), table, ckpt)
+    return spark.read.parquet(table)
+
+
+def orders_latest_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    table, ckpt = _places(spark, "orders-latest-stream")
+    maintained.upsert_latest_orders(_stream(spark, folder, "orders"), table, ckpt)
+    return upsert.read_latest_orders(spark, table)
+
+
+def customer_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions over the cleaned order rows as landed by the order stream."""
+    return sessions.order_sessions(orders_clean_stream(spark, folder))
+
+
+def late_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.late_order_rows(with_arrival_order(read_export(spark, folder, "orders")))
