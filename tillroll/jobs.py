@@ -18,6 +18,7 @@ from tillroll.operators import (
     compare,
     customers,
     dedup,
+    learning,
     metrics,
     products,
     quality,
@@ -388,3 +389,37 @@ def customer_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.late_order_rows(with_arrival_order(read_export(spark, folder, "orders")))
+
+
+# Learned models.
+
+def rating_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    examples = learning.rating_examples(
+        dedup.reviews_once(reviews_clean(spark, folder)),
+        dedup.first_catalogue_row(products_clean(spark, folder)),
+        customers_dedup(spark, folder),
+    )
+    return learning.rating_prediction(examples)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    strength = learning.purchase_strength(
+        order_items_dedup(spark, folder), orders_latest(spark, folder), dedup.reviews_once(reviews_clean(spark, folder))
+    )
+    return learning.product_recommendations(strength)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.customer_segments(customers.one_row_per_customer(customer_metrics(spark, folder)))
+
+
+def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.monthly_revenue_forecast(monthly_sales(spark, folder))
+
+
+def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.customer_history(customers_clean_in_arrival(spark, folder))
+
+
+def customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_customers(with_arrival_order(read_export(spark, folder, "customers")))
