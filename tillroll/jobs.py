@@ -423,3 +423,7 @@ def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 
 def customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_customers(with_arrival_order(read_export(spark, folder, "customers")))
+
+
+def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.segment_profile(customer_segments(spark, folder))
