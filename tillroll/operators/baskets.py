@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import count_smaller
 from tillroll.operators.reference_sql import with_views
+from tillroll.session import materialize
 
 
 def basket_lines(order_items_dedup: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def similar_products_by_buyers(
     """Pairs of products whose buyer sets have Jaccard similarity >= threshold."""
     pb = product_buyers(order_items_dedup, orders_latest)
     sizes = pb.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_buyers)
-    pb = pb.join(sizes, "product_id")
+    pb = materialize(pb.join(sizes, "product_id"))
     freq = pb.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_f"))
     # Token order: rarest buyer first; the hash fraction breaks most ties.
     frac = (F.abs(F.xxhash64("customer_id") % F.lit(1 << 20)).cast("double")) / F.lit(float(1 << 21))

@@ -23,6 +23,7 @@ from tillroll.functions import (
 from tillroll.functions import sql as q
 from tillroll.operators.ranking import count_smaller
 from tillroll.operators.reference_sql import with_views
+from tillroll.session import materialize
 
 
 def metrics_once(customer_metrics: DataFrame) -> DataFrame:
@@ -95,6 +96,7 @@ def rfm_scores(customer_metrics: DataFrame, as_of: dt.datetime | None = None) ->
         "customer_id", "order_count", "total_spent",
         whole_days_between(F.col("last_order"), as_of_literal(as_of)).cast("int").alias("recency_days"),
     )
+    df = materialize(df)
     n = df.agg(F.count(F.lit(1))).scalar()
     df = count_smaller(df, "order_count", "_f")
     df = count_smaller(df, "total_spent", "_m")

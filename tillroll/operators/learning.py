@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import as_of_literal, whole_days_between
-from tillroll.session import checkpoint_root
+from tillroll.session import checkpoint_root, materialize
 
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 17
@@ -50,24 +50,62 @@ def rating_examples(reviews_once: DataFrame, first_catalogue_row: DataFrame, cus
     )
 
 
-def rating_prediction(examples: DataFrame, reg_param: float = 0.5) -> DataFrame:
-    """Fit a ridge regression on one-hot features of the training reviews
-    and predict the held-out ones (clipped to 1..5).
+# Candidate ridge penalties, tried against the plain training mean.
+RIDGE_GRID: tuple[float, ...] = (0.01, 0.1, 1.0)
+CV_FOLDS = 3
 
-    The strong L2 penalty shrinks sparse per-product effects toward the
-    training mean, so rarely reviewed products fall back to the mean.
+
+def _fold(key: str, folds: int, seed: int):
+    return F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), F.lit(folds)).cast("int")
+
+
+def _sse(pred: DataFrame, label: str = "rating", col: str = "prediction") -> float:
+    clipped = F.least(F.greatest(F.col(col), F.lit(1.0)), F.lit(5.0))
+    return float(pred.agg(F.sum((clipped - F.col(label)) ** 2)).first()[0] or 0.0)
+
+
+def rating_prediction(examples: DataFrame, grid: tuple[float, ...] = RIDGE_GRID, folds: int = CV_FOLDS) -> DataFrame:
+    """Predict the held-out reviews' ratings from one-hot features.
+
+    Ridge regressions with several penalties and the plain training mean are
+    compared by k-fold cross-validation on the training reviews; the winner
+    is refitted on all training reviews. When the features carry no signal
+    the mean wins, and predictions fall back to it. Predictions are clipped
+    to 1..5.
     """
     cats = ["product", "category", "price_band", "age_group"]
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="rating", regParam=reg_param, elasticNetParam=0.0, maxIter=50)
     flagged = examples.withColumn("_held_out", holdout_flag("review_id"))
     train = flagged.where(~F.col("_held_out"))
     test = flagged.where(F.col("_held_out"))
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = model.transform(test)
+    featurizer = Pipeline(stages=[*indexers, encoder, assembler]).fit(train)
+    train_f = materialize(
+        featurizer.transform(train).select("review_id", "rating", "features", _fold("review_id", folds, SPLIT_SEED).alias("_fold"))
+    )
+
+    def ridge(r: float) -> LinearRegression:
+        return LinearRegression(featuresCol="features", labelCol="rating", regParam=r, elasticNetParam=0.0,
+                                standardization=False, maxIter=100)
+
+    sse_mean, sse = 0.0, {r: 0.0 for r in grid}
+    for k in range(folds):
+        fit_part = train_f.where(F.col("_fold") != k)
+        check = train_f.where(F.col("_fold") == k)
+        mu = fit_part.agg(F.avg("rating")).first()[0]
+        if mu is None:
+            continue
+        sse_mean += _sse(check.withColumn("prediction", F.lit(float(mu))))
+        for r in grid:
+            sse[r] += _sse(ridge(r).fit(fit_part).transform(check))
+    best = min(grid, key=lambda r: sse[r])
     predicted = F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))
+    if sse[best] < sse_mean:
+        scored = ridge(best).fit(train_f).transform(featurizer.transform(test))
+    else:
+        mean = train.agg(F.avg("rating")).first()[0]
+        scored = test.withColumn("prediction", F.lit(float(mean)))
     return scored.select("review_id", "rating", predicted.alias("predicted"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import exact_sum_decimal, order_value_band, round_money
 from tillroll.functions import sql as q
-from tillroll.operators.ranking import count_smaller
+from tillroll.operators.ranking import value_ranks
 from tillroll.operators.reference_sql import with_views
 
 
@@ -143,11 +143,10 @@ def order_amount_percentiles(orders_latest: DataFrame, probs: tuple[float, ...]
     range-split windows; the final pick is a per-year aggregation.
     """
     df = _dated(orders_latest).where(F.col("total_amount").isNotNull()).select("order_year", "total_amount")
-    ranked = count_smaller(df, "total_amount", "_before", groups=["order_year"])
-    per_value = ranked.groupBy("order_year", "total_amount").agg(
-        F.first("_before").alias("_before"), F.count(F.lit(1)).alias("_n")
+    per_value = value_ranks(df, "total_amount", ["order_year"]).select(
+        "order_year", F.col("_v").alias("total_amount"), "_n", "_before"
     )
-    sizes = df.groupBy("order_year").agg(F.count(F.lit(1)).alias("orders"))
+    sizes = per_value.groupBy("order_year").agg(F.sum("_n").cast("long").alias("orders"))
     j = per_value.join(sizes, "order_year", "inner")
     picks = []
     for p in probs:

@@ -56,3 +56,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tillroll-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from there.
+
+    Used for intermediates that several later steps read: they are computed
+    once, and the lineage behind them is cut, so a lost executor costs a
+    re-read of the checkpoint rather than a recomputation from the raw data.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
