@@ -2,8 +2,8 @@
 
 Per-customer work is keyed by customer id, and one customer (guest checkout)
 can own a large share of all orders. Aggregations therefore combine
-map-side, and orderings within a customer are split by calendar day and
-stitched with small per-day summaries instead of one window per customer.
+map-side, and orderings within a customer are split by hour slot and
+stitched with small per-slot summaries instead of one window per customer.
 """
 
 from __future__ import annotations
@@ -117,25 +117,25 @@ def rfm_scores(customer_metrics: DataFrame, as_of: dt.datetime | None = None) ->
     return out.withColumn("segment", segment)
 
 
-def _day_split_gaps(orders: DataFrame) -> DataFrame:
+def _slot_split_gaps(orders: DataFrame) -> DataFrame:
     """Per (customer, order row): the order date of the previous row by date.
 
-    Rows are split by calendar day: within a day a window orders the rows;
-    the first row of a day takes the last date of the customer's previous
-    active day from a per-day summary, which is small even for a customer
+    Rows are split by hour slot: within a slot a window orders the rows;
+    the first row of a slot takes the last date of the customer's previous
+    active slot from a per-slot summary, which is small even for a customer
     owning a large share of all orders.
     """
-    df = orders.withColumn("_day", F.to_date("order_date"))
-    days = df.groupBy("customer_id", "_day").agg(F.max("order_date").alias("_day_last"))
-    prev_day = days.select(
-        "customer_id", "_day",
-        F.lag("_day_last").over(Window.partitionBy("customer_id").orderBy("_day")).alias("_prev_day_last"),
+    df = orders.withColumn("_slot", F.date_trunc("hour", "order_date"))
+    slots = df.groupBy("customer_id", "_slot").agg(F.max("order_date").alias("_slot_last"))
+    prev_slot = slots.select(
+        "customer_id", "_slot",
+        F.lag("_slot_last").over(Window.partitionBy("customer_id").orderBy("_slot")).alias("_prev_slot_last"),
     )
-    within = Window.partitionBy("customer_id", "_day").orderBy("order_date")
-    df = df.withColumn("_prev_in_day", F.lag("order_date").over(within))
-    df = df.join(prev_day, ["customer_id", "_day"], "inner")
-    return df.withColumn("prev_order_date", F.coalesce("_prev_in_day", "_prev_day_last")).drop(
-        "_prev_in_day", "_prev_day_last"
+    within = Window.partitionBy("customer_id", "_slot").orderBy("order_date")
+    df = df.withColumn("_prev_in_slot", F.lag("order_date").over(within))
+    df = df.join(prev_slot, ["customer_id", "_slot"], "inner")
+    return df.withColumn("prev_order_date", F.coalesce("_prev_in_slot", "_prev_slot_last")).drop(
+        "_prev_in_slot", "_prev_slot_last"
     )
 
 
@@ -144,7 +144,7 @@ def days_between_orders(orders_latest: DataFrame) -> DataFrame:
     df = orders_latest.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select(
         "customer_id", "order_date"
     )
-    gaps = _day_split_gaps(df)
+    gaps = _slot_split_gaps(df)
     gap = fractional_days_between(F.col("prev_order_date"), F.col("order_date"))
     agg = gaps.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
