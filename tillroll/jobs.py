@@ -102,9 +102,8 @@ def column_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     flagged = quality.quarantine_orders(read_export(spark, folder, "orders"), read_export(spark, folder, "customers"))
-    return flagged.where(F.col("reason").isNotNull()).select(
-        "order_id", "customer_id", "raw_total_amount", "updated_at", "reason"
-    )
+    _, quarantined = quality.write_quarantine(flagged, scratch_path(spark, "orders-quarantine"))
+    return spark.read.parquet(quarantined).select("order_id", "customer_id", "raw_total_amount", "updated_at", "reason")
 
 
 def quarantine_bad_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +112,8 @@ def quarantine_bad_order_items(spark: SparkSession, folder: str) -> DataFrame:
         read_export(spark, folder, "orders"),
         read_export(spark, folder, "products"),
     )
-    return flagged.where(F.col("reason").isNotNull()).select(
+    _, quarantined = quality.write_quarantine(flagged, scratch_path(spark, "order-items-quarantine"))
+    return spark.read.parquet(quarantined).select(
         "order_item_id", "order_id", "product_id", "raw_quantity", "raw_unit_price", "reason"
     )
 
@@ -219,6 +219,12 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    path = scratch_path(spark, "enriched-order-lines")
+    sales.write_enriched_order_lines(enriched_order_lines_plan(spark, folder), path)
+    return spark.read.parquet(path).drop("order_year", "order_month")
+
+
+def enriched_order_lines_plan(spark: SparkSession, folder: str) -> DataFrame:
     return sales.enriched_order_lines(
         order_items_dedup(spark, folder),
         orders_latest(spark, folder),
@@ -228,7 +234,7 @@ def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.category_month_revenue(enriched_order_lines(spark, folder))
+    return sales.category_month_revenue(enriched_order_lines_plan(spark, folder))
 
 
 def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,29 +182,46 @@ def orphan_order_items(order_items_clean: DataFrame, orders: DataFrame, products
 
 
 def orphan_orders(orders_clean: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buyers in orders absent from the customer table, with rows and spend."""
+    """Buyers in orders absent from the customer table, with rows and spend.
+
+    Orders are first aggregated per customer (map-side combined, so a buyer
+    owning a large share of all orders is one partial row per partition);
+    only the per-customer totals meet the customer table.
+    """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
-    orphans = orders_clean.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_anti")
-    return orphans.groupBy("customer_id").agg(
+    per_buyer = orders_clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_rows"),
-        round_money(exact_sum_decimal("total_amount")).alias("spend"),
+        exact_sum_decimal("total_amount").alias("_spend"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+    return per_buyer.join(known, "customer_id", "left_anti").select(
+        "customer_id", "order_rows", round_money(F.col("_spend")).alias("spend"), "first_order", "last_order"
+    )
 
 
 def revenue_reconciliation(orders_clean: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per month: all revenue split into known, unknown and null buyers."""
+    """Per month: all revenue split into known, unknown and null buyers.
+
+    Orders are pre-aggregated per (month, customer) before they meet the
+    customer table, so the join sees one row per buyer and month.
+    """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
-    df = orders_clean.where(F.col("order_date").isNotNull()).select(
-        "order_year", "order_month", "customer_id", "total_amount"
-    ).join(known, "customer_id", "left")
-    amt = F.col("total_amount")
+    per_buyer = orders_clean.where(F.col("order_date").isNotNull()).groupBy(
+        "order_year", "order_month", "customer_id"
+    ).agg(exact_sum_decimal("total_amount").alias("_amt"))
+    df = per_buyer.join(known, "customer_id", "left")
+    amt = F.col("_amt")
+    zero = F.lit(0).cast("decimal(38,6)")
+
+    def total(cond):
+        return round_money(F.coalesce(F.sum(F.when(cond, amt)), zero).cast("decimal(38,6)"))
+
     return df.groupBy("order_year", "order_month").agg(
-        round_money(exact_sum_decimal(amt)).alias("all_revenue"),
-        round_money(exact_sum_decimal(F.when(F.col("_known"), amt))).alias("known_revenue"),
-        round_money(exact_sum_decimal(F.when(F.col("customer_id").isNotNull() & F.col("_known").isNull(), amt))).alias("unknown_revenue"),
-        round_money(exact_sum_decimal(F.when(F.col("customer_id").isNull(), amt))).alias("null_customer_revenue"),
+        round_money(F.sum(amt).cast("decimal(38,6)")).alias("all_revenue"),
+        total(F.col("_known").isNotNull()).alias("known_revenue"),
+        total(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("unknown_revenue"),
+        total(F.col("customer_id").isNull()).alias("null_customer_revenue"),
     )
 
 
@@ -408,3 +425,12 @@ FROM customers_dedup GROUP BY age_group
 
 
 AGE_BAND_PROFILE_SQL = _age_band_sql()
+
+
+def write_quarantine(flagged: DataFrame, path: str) -> tuple[str, str]:
+    """Write flagged rows once, split into ``status=accepted`` and
+    ``status=quarantined`` folders; returns the two table paths."""
+    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
+    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    base = path.rstrip("/")
+    return f"{base}/status=accepted", f"{base}/status=quarantined"

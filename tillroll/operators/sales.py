@@ -93,6 +93,15 @@ def enriched_order_lines(
     )
 
 
+def write_enriched_order_lines(enriched: DataFrame, path: str) -> None:
+    """Write the fact table partitioned by order year and month (undated
+    lines land in the null partition), so month filters prune files."""
+    (
+        enriched.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+        .write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
+    )
+
+
 def category_month_revenue(enriched_order_lines: DataFrame) -> DataFrame:
     """Lines, units and revenue per category and month."""
     df = enriched_order_lines.where(F.col("order_date").isNotNull()).select(

@@ -23,7 +23,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,11 +135,18 @@ def validate(raw: Mapping[str, DataFrame]) -> dict[str, int]:
         raise NoInputsError("no raw tables to refresh")
     for table, df in raw.items():
         cleaning.require_columns(df, table)
-    counts = {}
-    for table, df in raw.items():
-        row = cleaning.date_check(table, df).first()
-        counts[table] = int(row["rows"])
-    return counts
+    checks = {table: cleaning.date_check(table, df) for table, df in raw.items()}
+    rows = _in_parallel({t: (lambda d=d: d.first()) for t, d in checks.items()})
+    return {t: int(r["rows"]) for t, r in rows.items()}
+
+
+def _in_parallel(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several threads, so small tables
+    share the cluster instead of queueing; results keep the input order.
+    The first error is raised after all tasks finish."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def destination(lake_root: str, name: str, destinations: Mapping[str, str] | None = None) -> str:
@@ -202,33 +210,34 @@ def refresh(
     clean = clean_all(raw, as_of)
     staged: dict[str, str] = {}
 
-    def stage(name: str, df: DataFrame) -> None:
+    def stage(name: str, df: DataFrame) -> OutputResult:
         dest = destination(lake_root, name, destinations)
         tmp = _hidden_sibling(dest, f"staging-{run_id}")
         try:
             rows = _write(df, tmp, fmt)
             staged[name] = tmp
-            run.results.append(OutputResult(name, ZONES[name], rows, True))
+            return OutputResult(name, ZONES[name], rows, True)
         except Exception as err:  # a failed write is reported, the run goes on
             lake_fs.delete(spark, tmp)
             try:
                 rows = df.count()
             except Exception:
                 rows = None
-            run.results.append(OutputResult(name, ZONES[name], rows, False, str(err)[:500]))
+            return OutputResult(name, ZONES[name], rows, False, str(err)[:500])
 
-    for name in CLEAN_OUTPUTS:
-        if name in clean:
-            stage(name, clean[name])
+    cleaned = _in_parallel({n: (lambda n=n: stage(n, clean[n])) for n in CLEAN_OUTPUTS if n in clean})
+    run.results.extend(cleaned.values())
 
     # Derive metrics from the staged cleaned tables: one read of the raw data.
     from_stage = {
         name: _read_back(spark, staged[name], fmt, clean[name].schema) if name in staged else df
         for name, df in clean.items()
     }
-    for name, df in derive_metrics(from_stage).items():
-        keys = metrics.METRIC_SORT_KEYS[name]
-        stage(name, df.orderBy(*keys))
+    derived = derive_metrics(from_stage)
+    written = _in_parallel({
+        n: (lambda n=n, df=df: stage(n, df.orderBy(*metrics.METRIC_SORT_KEYS[n]))) for n, df in derived.items()
+    })
+    run.results.extend(written.values())
 
     for res in run.results:
         if not res.ok:
