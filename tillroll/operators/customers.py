@@ -178,29 +178,33 @@ def registration_cohort_retention(customers_dedup: DataFrame, orders_latest: Dat
 
 
 def monthly_active_customers(orders_clean: DataFrame) -> DataFrame:
-    """Distinct buyers per month and how many of them buy for the first time."""
+    """Distinct buyers per month and how many of them buy for the first time.
+
+    One scan: rows collapse to (customer, month) first, then a window over
+    each customer's months (at most one row per calendar month, so even the
+    busiest customer's window stays small) finds the first buying month.
+    """
     df = orders_clean.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    months = df.select("customer_id", "order_year", "order_month").distinct()
-    first = df.groupBy("customer_id").agg(F.min("order_date").alias("_first")).select(
-        "customer_id", F.year("_first").alias("_fy"), F.month("_first").alias("_fm")
-    )
-    joined = months.join(first, "customer_id", "inner")
-    is_new = (F.col("_fy") == F.col("order_year")) & (F.col("_fm") == F.col("order_month"))
-    return joined.groupBy("order_year", "order_month").agg(
+    months = df.groupBy("customer_id", "order_year", "order_month").agg(F.min("order_date").alias("_m_first"))
+    first = F.min("_m_first").over(Window.partitionBy("customer_id"))
+    flagged = months.withColumn("_new", F.col("_m_first") == first)
+    return flagged.groupBy("order_year", "order_month").agg(
         F.count(F.lit(1)).alias("active_customers"),
-        F.count(F.when(is_new, True)).alias("new_customers"),
+        F.count(F.when(F.col("_new"), True)).alias("new_customers"),
     )
 
 
 def repeat_purchase_rate(orders_latest: DataFrame) -> DataFrame:
     """Share of each month's buyers who already bought in an earlier month."""
     df = orders_latest.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
-    months = df.select("customer_id", (F.col("order_year") * 12 + F.col("order_month")).alias("_m"), "order_year", "order_month").distinct()
-    first = months.groupBy("customer_id").agg(F.min("_m").alias("_first_m"))
-    joined = months.join(first, "customer_id", "inner")
-    agg = joined.groupBy("order_year", "order_month").agg(
+    months = df.select(
+        "customer_id", "order_year", "order_month", (F.col("order_year") * 12 + F.col("order_month")).alias("_m")
+    ).distinct()
+    first = F.min("_m").over(Window.partitionBy("customer_id"))
+    flagged = months.withColumn("_repeat", F.col("_m") > first)
+    agg = flagged.groupBy("order_year", "order_month").agg(
         F.count(F.lit(1)).alias("buyers"),
-        F.count(F.when(F.col("_m") > F.col("_first_m"), True)).alias("repeat_buyers"),
+        F.count(F.when(F.col("_repeat"), True)).alias("repeat_buyers"),
     )
     return agg.withColumn("repeat_rate", F.col("repeat_buyers") / F.col("buyers"))
 
