@@ -220,11 +220,11 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "enriched-order-lines")
-    sales.write_enriched_order_lines(enriched_order_lines_plan(spark, folder), path)
+    sales.write_enriched_order_lines(_enriched_order_lines_plan(spark, folder), path)
     return spark.read.parquet(path).drop("order_year", "order_month")
 
 
-def enriched_order_lines_plan(spark: SparkSession, folder: str) -> DataFrame:
+def _enriched_order_lines_plan(spark: SparkSession, folder: str) -> DataFrame:
     return sales.enriched_order_lines(
         order_items_dedup(spark, folder),
         orders_latest(spark, folder),
@@ -234,7 +234,7 @@ def enriched_order_lines_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.category_month_revenue(enriched_order_lines_plan(spark, folder))
+    return sales.category_month_revenue(_enriched_order_lines_plan(spark, folder))
 
 
 def basket_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -424,10 +424,10 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.customer_history(customers_clean_in_arrival(spark, folder))
+    return learning.customer_history(_customers_clean_in_arrival(spark, folder))
 
 
-def customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
+def _customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_customers(with_arrival_order(read_export(spark, folder, "customers")))
 
 

@@ -178,7 +178,7 @@ PRODUCTS_CLEAN_SQL = f"""
 SELECT product_id, {q.na('sku')} AS sku, {q.strip(q.na('product_name'))} AS product_name,
        {q.na('category')} AS category, {q.na('brand')} AS brand,
        {q.number(q.na('price'))} AS price,
-       CASE WHEN isnan(weight_kg) THEN NULL ELSE weight_kg END AS weight_kg,
+       weight_kg,
        {q.na('description')} AS description,
        {q.price_category(q.number(q.na('price')))} AS price_category
 FROM shop_products

@@ -234,7 +234,9 @@ def order_total_vs_lines(orders_latest: DataFrame, order_items_dedup: DataFrame)
     df = orders_latest.select("order_id", "total_amount").join(lines, "order_id", "left")
     line_count = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
     lines_total = F.coalesce(F.col("_lines"), F.lit(0).cast("decimal(38,6)"))
-    diff = F.abs(F.col("total_amount").cast("decimal(38,6)") - lines_total)
+    # Compared in exact decimals against the reported (rounded) lines total,
+    # so a difference of exactly one cent is a match whatever the values.
+    diff = F.abs(F.col("total_amount").cast("decimal(38,6)") - F.bround(lines_total, 2))
     status = (
         F.when(line_count == 0, "no_lines")
         .when(F.col("total_amount").isNull(), "no_amount")
@@ -326,7 +328,7 @@ lines AS (SELECT order_id, {q.exact_sum('total_price')} AS lt, count(*) AS n
 SELECT o.order_id, o.total_amount, {q.round_even('coalesce(l.lt, 0)')} AS lines_total,
        coalesce(l.n, 0) AS line_count,
        CASE WHEN coalesce(l.n, 0) = 0 THEN 'no_lines' WHEN o.total_amount IS NULL THEN 'no_amount'
-            WHEN abs(CAST(o.total_amount AS DECIMAL(38,6)) - coalesce(l.lt, 0)) <= 0.01 THEN 'match'
+            WHEN abs(CAST(o.total_amount AS DECIMAL(38,6)) - CAST({q.round_even('coalesce(l.lt, 0)')} AS DECIMAL(38,6))) <= 0.01 THEN 'match'
             ELSE 'mismatch' END AS status
 FROM orders_latest o LEFT JOIN lines l ON l.order_id = o.order_id
 """.lstrip(), "orders_clean", "order_items_clean").replace("\n, orders_latest", ", orders_latest", 1)
