@@ -203,3 +203,14 @@ def test_forecast_covers_the_next_twelve_months(spark, sf001):
     f = jobs.monthly_revenue_forecast(spark, sf001).orderBy("order_year", "order_month").collect()
     assert [(r[0], r[1]) for r in f] == [(2025, m) for m in range(1, 13)]
     assert all(r[2] > 0 for r in f)
+
+
+@pytest.mark.parametrize("hot", [1, 3, 10])
+def test_similar_products_with_hot_buyers_counted_by_lookup(spark, sf001, hot):
+    from oracle import assert_same_rows
+    from tillroll.operators import baskets
+
+    got = baskets.similar_products_by_buyers(
+        jobs.order_items_dedup(spark, sf001), jobs.orders_latest(spark, sf001), hot_buyer_products=hot
+    )
+    assert_same_rows(got, baskets.SIMILAR_PRODUCTS_BY_BUYERS_SQL, sf001)

@@ -101,42 +101,74 @@ def product_buyers(order_items_dedup: DataFrame, orders_latest: DataFrame) -> Da
     return lines.join(orders, "order_id").select("product_id", "customer_id").distinct()
 
 
+# Buyers of more products than this are "hot": their pairs are never
+# enumerated; their contribution to candidate pairs is counted by lookup.
+HOT_BUYER_PRODUCTS = 1000
+
+
 def similar_products_by_buyers(
     order_items_dedup: DataFrame,
     orders_latest: DataFrame,
     min_buyers: int = 20,
     threshold: float = 0.2,
+    hot_buyer_products: int = HOT_BUYER_PRODUCTS,
 ) -> DataFrame:
-    """Pairs of products whose buyer sets have Jaccard similarity >= threshold."""
+    """Pairs of products whose buyer sets have Jaccard similarity >= threshold.
+
+    Candidates come from prefix filtering (rarest buyers first), which
+    misses no qualifying pair and keeps the most active buyers out of
+    candidate generation. Shared buyers of each candidate are then counted
+    exactly in two parts: pairs formed within each ordinary buyer's products
+    (at most ``hot_buyer_products`` of them, so each buyer emits a bounded
+    number of pairs), plus a membership lookup for each hot buyer.
+    """
+    t = F.lit(threshold).cast("decimal(10,6)")
     pb = product_buyers(order_items_dedup, orders_latest)
     sizes = pb.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_buyers)
-    pb = materialize(pb.join(sizes, "product_id"))
-    freq = pb.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_f"))
-    # Token order: rarest buyer first; the hash fraction breaks most ties.
+    freq = pb.join(sizes, "product_id", "left_semi").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_f"))
+    pb = materialize(pb.join(sizes, "product_id").join(freq, "customer_id"))
+
+    # Candidate pairs: a shared buyer within both prefixes, sizes compatible.
     frac = (F.abs(F.xxhash64("customer_id") % F.lit(1 << 20)).cast("double")) / F.lit(float(1 << 21))
-    tokens = pb.join(freq, "customer_id").withColumn("_tok", F.col("_f") + frac)
-    tokens = count_smaller(tokens, "_tok", "_pos", groups=["product_id"])
-    prefix_len = F.col("_n") - F.ceil(F.lit(threshold).cast("decimal(10,6)") * F.col("_n")) + 1
-    prefix = tokens.where(F.col("_pos") < prefix_len).select("customer_id", "product_id", "_n")
-    a = prefix.select("customer_id", F.col("product_id").alias("product_a"), F.col("_n").alias("n_a"))
-    b = prefix.select("customer_id", F.col("product_id").alias("product_b"), F.col("_n").alias("n_b"))
-    cand = (
-        a.join(b, "customer_id")
-        .where(
+    tokens = count_smaller(pb.withColumn("_tok", F.col("_f") + frac), "_tok", "_pos", groups=["product_id"])
+    prefix = tokens.where(F.col("_pos") < F.col("_n") - F.ceil(t * F.col("_n")) + 1)
+
+    def sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        a = df.select("customer_id", F.col("product_id").alias("product_a"), F.col("_n").alias("n_a"))
+        b = df.select("customer_id", F.col("product_id").alias("product_b"), F.col("_n").alias("n_b"))
+        return a, b
+
+    def compatible(pairs: DataFrame) -> DataFrame:
+        return pairs.where(
             (F.col("product_a") < F.col("product_b"))
-            & (F.col("n_b") >= F.lit(threshold) * F.col("n_a"))
-            & (F.col("n_a") >= F.lit(threshold) * F.col("n_b"))
+            & (F.col("n_b") >= t * F.col("n_a"))
+            & (F.col("n_a") >= t * F.col("n_b"))
         )
-        .select("product_a", "product_b", "n_a", "n_b")
-        .distinct()
+
+    pa, pb_side = sides(prefix)
+    cand = materialize(
+        compatible(pa.join(pb_side, "customer_id")).select("product_a", "product_b", "n_a", "n_b").distinct()
+    )
+
+    # Shared ordinary buyers: pairs within each ordinary buyer's products.
+    na, nb = sides(pb.where(F.col("_f") <= hot_buyer_products))
+    ordinary = (
+        compatible(na.join(nb, "customer_id"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_ordinary"))
+    )
+    # Shared hot buyers: look up each hot buyer's membership per candidate.
+    hot = pb.where(F.col("_f") > hot_buyer_products)
+    hot_a = hot.select(F.col("product_id").alias("product_a"), "customer_id")
+    hot_b = hot.select(F.col("product_id").alias("product_b"), "customer_id")
+    hot_shared = (
+        cand.select("product_a", "product_b").join(hot_a, "product_a")
+        .join(hot_b, ["product_b", "customer_id"], "left_semi")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_hot"))
     )
-    members_a = pb.select(F.col("product_id").alias("product_a"), "customer_id")
-    members_b = pb.select(F.col("product_id").alias("product_b"), "customer_id")
     shared = (
-        cand.join(members_a, "product_a")
-        .join(members_b, ["product_b", "customer_id"], "left_semi")
-        .groupBy("product_a", "product_b", "n_a", "n_b")
-        .agg(F.count(F.lit(1)).alias("shared_buyers"))
+        cand.join(ordinary, ["product_a", "product_b"], "left")
+        .join(hot_shared, ["product_a", "product_b"], "left")
+        .withColumn("shared_buyers", (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long"))
     )
     jac = F.col("shared_buyers") / (F.col("n_a") + F.col("n_b") - F.col("shared_buyers"))
     return shared.select("product_a", "product_b", "shared_buyers", jac.alias("jaccard")).where(
@@ -144,7 +176,6 @@ def similar_products_by_buyers(
     )
 
 
-
 # Reference SQL (DuckDB), by brute force over all pairs.
 
 PRODUCT_PAIRS_SQL = with_views("""
