@@ -26,6 +26,14 @@ from tillroll.operators import (
     sessions,
     sketches,
 )
+from tillroll.functions import (
+    exact_sum_decimal,
+    na_to_null,
+    parse_iso_timestamp,
+    parse_number,
+    round_money,
+    strip,
+)
 from tillroll.plans import refresh, upsert
 from tillroll.session import scratch_path
 from tillroll.sources import landing, load_shop_exports, read_export, read_listing, with_arrival_order
@@ -433,3 +441,92 @@ def _customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
     return learning.segment_profile(customer_segments(spark, folder))
+
+
+# Single steps of the refresh, one job each: the raw column beside the
+# cleaned one, or the intermediate table a metric is built from.
+
+def normalize_email(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_export(spark, folder, "customers")
+    return raw.select("customer_id", F.col("email").alias("raw_email"), strip(F.lower(na_to_null("email"))).alias("email"))
+
+
+def strip_text(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_export(spark, folder, "products")
+    return raw.select("product_id", F.col("product_name").alias("raw_product_name"),
+                      strip(na_to_null("product_name")).alias("product_name"))
+
+
+def parse_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_export(spark, folder, "orders")
+    return raw.select("order_id", F.col("order_date").alias("raw_order_date"),
+                      parse_iso_timestamp(na_to_null("order_date"), "order_date").alias("order_date"))
+
+
+def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    raw = read_export(spark, folder, "orders")
+    return raw.select("order_id", F.col("total_amount").alias("raw_total_amount"),
+                      parse_number(na_to_null("total_amount")).alias("total_amount"))
+
+
+def customer_age(spark: SparkSession, folder: str) -> DataFrame:
+    return customers_clean(spark, folder).select("customer_id", "date_of_birth", "age")
+
+
+def age_group(spark: SparkSession, folder: str) -> DataFrame:
+    return customers_clean(spark, folder).select("customer_id", "age", "age_group")
+
+
+def price_category(spark: SparkSession, folder: str) -> DataFrame:
+    return products_clean(spark, folder).select("product_id", "price", "price_category")
+
+
+def order_calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return orders_clean(spark, folder).select("order_id", "order_date", "order_month", "order_year")
+
+
+def line_total(spark: SparkSession, folder: str) -> DataFrame:
+    return order_items_clean(spark, folder).select("order_item_id", "quantity", "unit_price", "total_price")
+
+
+def rating_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews_clean(spark, folder).select("review_id", "rating", "rating_category")
+
+
+def round_metric(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue as the exact decimal sum beside its half-to-even cents."""
+    df = orders_clean(spark, folder).where(F.col("order_year").isNotNull())
+    return df.groupBy("order_year", "order_month").agg(exact_sum_decimal("total_amount").alias("exact_revenue")).select(
+        "order_year", "order_month", F.col("exact_revenue").cast("string").alias("exact_revenue"),
+        round_money(F.col("exact_revenue")).alias("total_revenue"),
+    )
+
+
+def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows that can be grouped by customer (null customer ids dropped)."""
+    return orders_clean(spark, folder).where(F.col("customer_id").isNotNull())
+
+
+def customer_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.customer_order_totals(orders_clean(spark, folder))
+
+
+def product_sales_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.product_sales_totals(order_items_clean(spark, folder))
+
+
+def sort_by_group_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer metrics in ascending key order, as the metric sink writes them."""
+    return customer_metrics(spark, folder).orderBy(*metrics.METRIC_SORT_KEYS["customer_metrics"])
+
+
+def write_clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_shop_exports(spark, folder)
+    run = refresh.refresh(spark, raw, scratch_path(spark, "lake"), only=refresh.CLEAN_OUTPUTS)
+    return run.report(spark)
+
+
+def write_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
+    raw = load_shop_exports(spark, folder)
+    run = refresh.refresh(spark, raw, scratch_path(spark, "lake"), only=refresh.METRIC_OUTPUTS)
+    return run.report(spark)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -196,12 +196,15 @@ def refresh(
     fmt: str = "parquet",
     destinations: Mapping[str, str] | None = None,
     raise_on_failure: bool = True,
+    only: Iterable[str] | None = None,
 ) -> RefreshRun:
     """Refresh every output buildable from ``raw`` under ``lake_root``.
 
     ``raw`` maps raw table names (customers, products, orders, order_items,
     reviews) to DataFrames; absent names are skipped. ``destinations``
-    overrides the folder of individual outputs. Returns the run with one
+    overrides the folder of individual outputs; ``only`` limits the outputs
+    written (metric tables are then derived from the cleaned plans). Returns
+    the run with one
     result per output; raises ``RefreshFailed`` (carrying the run) when any
     write failed and ``raise_on_failure`` is set.
     """
@@ -225,7 +228,10 @@ def refresh(
                 rows = None
             return OutputResult(name, ZONES[name], rows, False, str(err)[:500])
 
-    cleaned = _in_parallel({n: (lambda n=n: stage(n, clean[n])) for n in CLEAN_OUTPUTS if n in clean})
+    wanted = set(only) if only is not None else set(CLEAN_OUTPUTS) | set(METRIC_OUTPUTS)
+    cleaned = _in_parallel({
+        n: (lambda n=n: stage(n, clean[n])) for n in CLEAN_OUTPUTS if n in clean and n in wanted
+    })
     run.results.extend(cleaned.values())
 
     # Derive metrics from the staged cleaned tables: one read of the raw data.
@@ -233,7 +239,7 @@ def refresh(
         name: _read_back(spark, staged[name], fmt, clean[name].schema) if name in staged else df
         for name, df in clean.items()
     }
-    derived = derive_metrics(from_stage)
+    derived = {n: df for n, df in derive_metrics(from_stage).items() if n in wanted}
     written = _in_parallel({
         n: (lambda n=n, df=df: stage(n, df.orderBy(*metrics.METRIC_SORT_KEYS[n]))) for n, df in derived.items()
     })
