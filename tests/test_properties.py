@@ -214,3 +214,12 @@ def test_similar_products_with_hot_buyers_counted_by_lookup(spark, sf001, hot):
         jobs.order_items_dedup(spark, sf001), jobs.orders_latest(spark, sf001), hot_buyer_products=hot
     )
     assert_same_rows(got, baskets.SIMILAR_PRODUCTS_BY_BUYERS_SQL, sf001)
+
+
+@pytest.mark.parametrize("hot", [1, 2, 4])
+def test_product_pairs_with_hot_orders_counted_by_lookup(spark, sf001, hot):
+    from oracle import assert_same_rows
+    from tillroll.operators import baskets
+
+    got = baskets.product_pairs(jobs.order_items_dedup(spark, sf001), hot_order_products=hot)
+    assert_same_rows(got, baskets.PRODUCT_PAIRS_SQL, sf001)

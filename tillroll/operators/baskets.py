@@ -30,24 +30,57 @@ def basket_lines(order_items_dedup: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2) -> DataFrame:
+# Orders with more distinct products than this are "hot": their pairs are
+# never enumerated per order; they are counted by lookup instead.
+HOT_ORDER_PRODUCTS = 1000
+
+
+def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2, hot_order_products: int = HOT_ORDER_PRODUCTS) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` orders, with lift.
 
-    Pairs are formed within each order (a self-join on the order id) and
-    counted with map-side combining; only products that are themselves in
-    at least ``min_orders`` orders can form such a pair, so the others are
-    dropped before pairing.
+    Ordinary orders (at most ``hot_order_products`` distinct products) form
+    their pairs by a self-join on the order id, a bounded number per order,
+    counted with map-side combining. Hot orders never enumerate their own
+    pairs: their count for a pair is a membership lookup, and pairs that only
+    hot orders share come from the intersections of pairs of hot orders.
+    Products in fewer than ``min_orders`` orders are dropped before pairing.
     """
     lines = basket_lines(order_items_dedup)
     total = lines.agg(F.count_distinct("order_id")).scalar()
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.where(F.col("_orders") >= min_orders).select("product_id")
-    kept = lines.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
-    together = together.where(F.col("orders_together") >= min_orders)
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+    kept = materialize(lines.join(frequent, "product_id", "left_semi").join(sizes, "order_id"))
+    ordinary = kept.where(F.col("_k") <= hot_order_products)
+    hot = kept.where(F.col("_k") > hot_order_products).select("order_id", "product_id")
+
+    def pairs_within(df: DataFrame, key: list[str]) -> DataFrame:
+        a = df.select(*key, F.col("product_id").alias("product_a"))
+        b = df.select(*key, F.col("product_id").alias("product_b"))
+        return a.join(b, key).where(F.col("product_a") < F.col("product_b"))
+
+    ordinary_counts = pairs_within(ordinary, ["order_id"]).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("_ordinary")
+    )
+    # Pairs inside at least two hot orders: pairs within each intersection.
+    h1 = hot.select(F.col("order_id").alias("_h1"), "product_id")
+    h2 = hot.select(F.col("order_id").alias("_h2"), "product_id")
+    shared_by_hot = h1.join(h2, "product_id").where(F.col("_h1") < F.col("_h2"))
+    hot_only = pairs_within(shared_by_hot, ["_h1", "_h2"]).select("product_a", "product_b").distinct()
+    candidates = ordinary_counts.select("product_a", "product_b").unionByName(hot_only).distinct()
+    hot_a = hot.select(F.col("product_id").alias("product_a"), "order_id")
+    hot_b = hot.select(F.col("product_id").alias("product_b"), "order_id")
+    hot_counts = (
+        candidates.join(hot_a, "product_a").join(hot_b, ["product_b", "order_id"], "left_semi")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_hot"))
+    )
+    together = (
+        candidates.join(ordinary_counts, ["product_a", "product_b"], "left")
+        .join(hot_counts, ["product_a", "product_b"], "left")
+        .select("product_a", "product_b",
+                (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long").alias("orders_together"))
+        .where(F.col("orders_together") >= min_orders)
+    )
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
     out = together.join(pa, "product_a").join(pb, "product_b")
