@@ -146,3 +146,31 @@ def test_incremental_monthly_sales_rewrites_only_touched_months(spark, odd_dir,
     untouched = os.path.join(table, "order_year=2021")
     assert os.path.isdir(untouched)
     assert before["order_year=2021"] == os.path.getmtime(untouched)
+
+
+def test_daily_revenue_emits_each_day_once(spark, scratch_dir):
+    # Made-up order rows in three drops: Jan 1-10; a late Jan 1 row with a
+    # Jan 20 row; then a Jan 2 row arriving after Jan 2 was emitted.
+    schema = "order_id long, customer_id long, order_date string, total_amount string, status string, payment_method string, updated_at string"
+    drops = [
+        [(i, 1, f"2024-01-{d:02d} 10:00:00", "10.00", "pending", "card", "x") for i, d in enumerate(range(1, 11))],
+        [(100, 1, "2024-01-01 12:00:00", "99.00", "pending", "card", "x"),
+         (101, 1, "2024-01-20 12:00:00", "5.00", "pending", "card", "x")],
+        [(102, 1, "2024-01-02 12:00:00", "7.00", "pending", "card", "x")],
+    ]
+    flat = os.path.join(scratch_dir, "flat")
+    os.makedirs(flat)
+    for i, rows in enumerate(drops):
+        tmp = os.path.join(scratch_dir, f"tmp-{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+        part = next(f for f in os.listdir(tmp) if f.endswith(".parquet"))
+        os.replace(os.path.join(tmp, part), os.path.join(flat, f"drop-{i}.parquet"))
+        os.utime(os.path.join(flat, f"drop-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    table, ckpt = os.path.join(scratch_dir, "daily"), os.path.join(scratch_dir, "ckpt")
+    stream = maintained.read_stream(spark, flat, "orders", files_per_trigger=1)
+    maintained.append_daily_revenue(stream, table, ckpt)
+    days = [(r["day_start"].day, r["order_rows"]) for r in spark.read.parquet(table).collect()]
+    assert len(days) == len({d for d, _ in days})  # every day emitted once
+    emitted = dict(days)
+    assert set(emitted) == set(range(1, 11))  # Jan 20 is still inside the watermark
+    assert emitted[2] == 1  # the Jan 2 row arrived after its day was final

@@ -213,10 +213,10 @@ def read_weekly_revenue(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def daily_revenue_with_watermark(raw_orders: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Revenue in tumbling one-day windows; rows later than the watermark
-    (the newest order date seen minus ``lateness``) are dropped, and each
-    day is emitted once, when the watermark passes its end (or the input
-    ends)."""
+    """Revenue in tumbling one-day windows with a watermark of the newest
+    order date seen minus ``lateness``. Each day is emitted once, when the
+    watermark passes its end; rows for a day that was already emitted are
+    dropped, and days still inside the watermark wait for later input."""
     clean = cleaning.clean_orders(raw_orders).where(F.col("order_date").isNotNull())
     return (
         clean.withColumn("_event", _as_instant(F.col("order_date")))
