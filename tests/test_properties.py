@@ -223,3 +223,28 @@ def test_product_pairs_with_hot_orders_counted_by_lookup(spark, sf001, hot):
 
     got = baskets.product_pairs(jobs.order_items_dedup(spark, sf001), hot_order_products=hot)
     assert_same_rows(got, baskets.PRODUCT_PAIRS_SQL, sf001)
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 1 << 16])
+def test_customer_history_matches_a_sequential_scan(spark, odd_dir, chunk):
+    from tillroll.operators import learning
+
+    arrival = cleaning.clean_customers(with_arrival_order(read_export(spark, odd_dir, "customers")))
+    tracked = ("email", "city", "country_code")
+    rows = arrival.select("customer_id", "_row", *tracked).toPandas().sort_values("_row")
+    expected = []
+    for cid, g in rows.groupby("customer_id", sort=False):
+        prev, versions = None, []
+        for r in g.itertuples():
+            key = tuple(None if pd.isna(getattr(r, c)) else getattr(r, c) for c in tracked)
+            if prev is None or key != prev:
+                versions.append(r._2)
+            prev = key
+        for i, pos in enumerate(versions):
+            nxt = versions[i + 1] if i + 1 < len(versions) else None
+            expected.append((cid, i + 1, pos, nxt))
+    got = learning.customer_history(arrival, tracked, chunk_rows=chunk).select(
+        "customer_id", "version", "valid_from_position", "valid_to_position"
+    ).collect()
+    norm = lambda rs: sorted((int(a), int(b), int(c), -1 if d is None or pd.isna(d) else int(d)) for a, b, c, d in rs)
+    assert norm(got) == norm(expected)

@@ -218,30 +218,64 @@ def monthly_revenue_forecast(monthly_sales: DataFrame, horizon: int = 12) -> Dat
     )
 
 
-def customer_history(customers_in_arrival: DataFrame, tracked: tuple[str, ...] = ("email", "city", "country_code")) -> DataFrame:
+# Records per arrival chunk when ordering one customer's records.
+HISTORY_CHUNK_ROWS = 1 << 16
+
+
+def customer_history(
+    customers_in_arrival: DataFrame,
+    tracked: tuple[str, ...] = ("email", "city", "country_code"),
+    chunk_rows: int = HISTORY_CHUNK_ROWS,
+) -> DataFrame:
     """Slowly changing history of customer records (type 2).
 
-    Records of one customer are ordered by arrival; a record starts a new
-    version when any tracked column differs (nulls compared as values) from
-    the previous record. Each version is valid from its first arrival
-    position up to the next version's, the last one being current.
+    Records of one customer are ordered by arrival (file, row); a record
+    starts a new version when any tracked column differs (nulls compared as
+    values) from the customer's previous record. Each version is valid from
+    its arrival position up to the next version's; the last one is current.
+
+    Orderings are cut into arrival chunks per customer: windows run within
+    a (customer, chunk), and each chunk's last record, change count and
+    first change are carried across chunks from a small per-chunk summary,
+    so a customer id re-exported very many times never fills one window.
     """
-    order = Window.partitionBy("customer_id").orderBy("_file", "_row")
-    prev = [F.lag(F.col(c)).over(order) for c in tracked]
+    df = customers_in_arrival.withColumn("_chunk", F.floor(F.col("_row") / F.lit(chunk_rows)))
+    chunk_key = ["customer_id", "_file", "_chunk"]
+    in_chunk = Window.partitionBy(*chunk_key).orderBy("_row")
+    by_chunk = Window.partitionBy("customer_id").orderBy("_file", "_chunk")
+
+    last = df.groupBy(*chunk_key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in tracked]), F.col("_row")).alias("_last")
+    )
+    last = last.withColumn("_prev_chunk_last", F.lag("_last").over(by_chunk)).drop("_last")
+    df = df.join(last, chunk_key)
+    prev_in_chunk = [F.lag(F.col(c)).over(in_chunk) for c in tracked]
+    first_in_chunk = F.row_number().over(in_chunk) == 1
     changed = None
-    for c, p in zip(tracked, prev):
-        term = ~F.col(c).eqNullSafe(p)
+    for c, p in zip(tracked, prev_in_chunk):
+        prev = F.when(first_in_chunk, F.col(f"_prev_chunk_last.{c}")).otherwise(p)
+        term = ~F.col(c).eqNullSafe(prev)
         changed = term if changed is None else changed | term
-    first = F.row_number().over(order) == 1
-    df = customers_in_arrival.withColumn("_new", first | changed)
-    df = df.where(F.col("_new"))
-    vorder = Window.partitionBy("customer_id").orderBy("_file", "_row")
-    out = df.select(
+    starts_history = first_in_chunk & F.col("_prev_chunk_last").isNull()
+    df = df.withColumn("_new", starts_history | changed).drop("_prev_chunk_last")
+    versions = df.where(F.col("_new"))
+
+    # Version numbers and the next version's position, carried across chunks.
+    summary = versions.groupBy(*chunk_key).agg(
+        F.count(F.lit(1)).alias("_changes"), F.min("_row").alias("_first_change")
+    )
+    carried = F.coalesce(F.sum("_changes").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    summary = summary.select(
+        *chunk_key, carried.alias("_before"), F.lead("_first_change").over(by_chunk).alias("_next_chunk_change")
+    )
+    versions = versions.join(summary, chunk_key)
+    vorder = Window.partitionBy(*chunk_key).orderBy("_row")
+    keep = [c for c in customers_in_arrival.columns if c not in ("customer_id", "_file", "_row")]
+    out = versions.select(
         "customer_id",
-        F.row_number().over(vorder).cast("int").alias("version"),
-        *[c for c in customers_in_arrival.columns if c not in ("customer_id", "_file", "_row")],
+        (F.col("_before") + F.row_number().over(vorder)).cast("int").alias("version"),
+        *keep,
         F.col("_row").alias("valid_from_position"),
-        F.lead("_row").over(vorder).alias("valid_to_position"),
+        F.coalesce(F.lead("_row").over(vorder), F.col("_next_chunk_change")).alias("valid_to_position"),
     )
     return out.withColumn("is_current", F.col("valid_to_position").isNull())
-
