@@ -174,3 +174,17 @@ def test_daily_revenue_emits_each_day_once(spark, scratch_dir):
     emitted = dict(days)
     assert set(emitted) == set(range(1, 11))  # Jan 20 is still inside the watermark
     assert emitted[2] == 1  # the Jan 2 row arrived after its day was final
+
+
+def test_command_line_refresh_over_a_csv_raw_zone(spark, sf001, scratch_dir):
+    from tillroll.__main__ import main
+    from tillroll.sources import load_shop_exports
+
+    lake = os.path.join(scratch_dir, "lake")
+    for name, df in load_shop_exports(spark, sf001).items():
+        csv_writer(df).save(os.path.join(lake, "raw-data", f"{name}.csv"))
+    assert main(["refresh", "--lake", lake]) == 0
+    back = spark.read.parquet(os.path.join(lake, "processed", "metrics", "monthly_sales"))
+    assert same_rows(jobs.monthly_sales(spark, sf001), back)
+    cm = spark.read.parquet(os.path.join(lake, "processed", "metrics", "customer_metrics"))
+    assert same_rows(jobs.customer_metrics(spark, sf001), cm)
