@@ -530,3 +530,11 @@ def write_metric_tables(spark: SparkSession, folder: str) -> DataFrame:
     raw = load_shop_exports(spark, folder)
     run = refresh.refresh(spark, raw, scratch_path(spark, "lake"), only=refresh.METRIC_OUTPUTS)
     return run.report(spark)
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.product_return_rates(order_items_dedup(spark, folder), orders_latest(spark, folder))
+
+
+def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.payment_method_mix(orders_latest(spark, folder))

@@ -170,6 +170,36 @@ def order_amount_percentiles(orders_latest: DataFrame, probs: tuple[float, ...]
     return out
 
 
+def product_return_rates(order_items_dedup: DataFrame, orders_latest: DataFrame) -> DataFrame:
+    """Per product: lines sold, lines in returned and cancelled orders, and
+    the return rate, by each order's current status."""
+    lines = order_items_dedup.where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull()).select(
+        "order_id", "product_id", "total_price"
+    )
+    df = lines.join(orders_latest.select("order_id", "status"), "order_id", "inner")
+    agg = df.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("status") == "returned", True)).alias("returned_lines"),
+        F.count(F.when(F.col("status") == "cancelled", True)).alias("cancelled_lines"),
+        round_money(exact_sum_decimal(F.when(F.col("status") == "returned", F.col("total_price")))).alias("returned_revenue"),
+    )
+    return agg.withColumn("return_rate", F.col("returned_lines") / F.col("lines"))
+
+
+def payment_method_mix(orders_latest: DataFrame) -> DataFrame:
+    """Orders and revenue per month and payment method (case folded, missing
+    as 'unknown'), with the method's share of the month's orders."""
+    method = F.coalesce(F.lower(F.col("payment_method")), F.lit("unknown"))
+    per = _dated(orders_latest).withColumn("payment_method", method).groupBy(
+        "order_year", "order_month", "payment_method"
+    ).agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_money(exact_sum_decimal("total_amount")).alias("revenue"),
+    )
+    month = Window.partitionBy("order_year", "order_month")
+    return per.withColumn("share", F.col("orders") / F.sum("orders").over(month))
+
+
 # Reference SQL (DuckDB).
 
 MONTHLY_SALES_CURRENT_ORDERS_SQL = with_views(f"""
@@ -253,3 +283,22 @@ FROM (SELECT order_year, total_amount, row_number() OVER (PARTITION BY order_yea
       FROM orders_latest WHERE order_date IS NOT NULL AND total_amount IS NOT NULL)
 GROUP BY order_year
 """, "orders_latest")
+
+PRODUCT_RETURN_RATES_SQL = with_views(f"""
+SELECT l.product_id, count(*) AS lines,
+       count(CASE WHEN o.status = 'returned' THEN 1 END) AS returned_lines,
+       count(CASE WHEN o.status = 'cancelled' THEN 1 END) AS cancelled_lines,
+       {q.money_sum("CASE WHEN o.status = 'returned' THEN l.total_price END")} AS returned_revenue,
+       count(CASE WHEN o.status = 'returned' THEN 1 END) / count(*) AS return_rate
+FROM order_items_dedup l JOIN orders_latest o ON o.order_id = l.order_id
+WHERE l.product_id IS NOT NULL
+GROUP BY l.product_id
+""", "order_items_dedup", "orders_latest")
+
+PAYMENT_METHOD_MIX_SQL = with_views(f"""
+SELECT order_year, order_month, payment_method, orders, revenue,
+       orders / sum(orders) OVER (PARTITION BY order_year, order_month) AS share
+FROM (SELECT order_year, order_month, coalesce(lower(payment_method), 'unknown') AS payment_method,
+             count(*) AS orders, {q.money_sum('total_amount')} AS revenue
+      FROM orders_latest WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
+""", "orders_latest")
