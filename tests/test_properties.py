@@ -248,3 +248,18 @@ def test_customer_history_matches_a_sequential_scan(spark, odd_dir, chunk):
     ).collect()
     norm = lambda rs: sorted((int(a), int(b), int(c), -1 if d is None or pd.isna(d) else int(d)) for a, b, c, d in rs)
     assert norm(got) == norm(expected)
+
+
+def test_similar_products_with_many_hot_buyers_uses_prefix_candidates(spark, sf001):
+    from oracle import assert_same_rows
+    from tillroll.operators import baskets
+
+    # A low bar for "hot" makes most buyers hot, so candidates must come
+    # from prefix filtering; a low size bar keeps enough products in play.
+    for hot, min_buyers in [(1, 5), (2, 8)]:
+        got = baskets.similar_products_by_buyers(
+            jobs.order_items_dedup(spark, sf001), jobs.orders_latest(spark, sf001),
+            min_buyers=min_buyers, hot_buyer_products=hot,
+        )
+        sql = baskets.SIMILAR_PRODUCTS_BY_BUYERS_SQL.replace("HAVING count(*) >= 20", f"HAVING count(*) >= {min_buyers}")
+        assert_same_rows(got, sql, sf001)

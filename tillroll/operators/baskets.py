@@ -3,15 +3,18 @@ products with overlapping buyers.
 
 Frequent itemsets and rules use Spark's parallel FP-growth, which mines
 conditional trees per item group instead of enumerating subsets of every
-basket. Buyer overlap uses an exact prefix-filtered similarity join: buyers
-are ordered rarest first, and two products whose buyer sets have Jaccard
-similarity at least t must share a buyer among the first n - ceil(t n) + 1
-of either set, so the most active buyers (such as guest checkout) never
-generate candidate pairs; every candidate is then verified exactly.
+basket. Pair counts never enumerate the pairs of a hot group (a giant
+order, or a buyer such as guest checkout who bought most of the catalogue):
+ordinary groups form their bounded pairs, hot groups are counted by
+membership lookups, and where hot groups alone could make a pair qualify,
+candidates come from prefix filtering (rarest buyers first), which is exact.
 """
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +65,11 @@ def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2, hot_order_p
     ordinary_counts = pairs_within(ordinary, ["order_id"]).groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("_ordinary")
     )
+    if not hot.take(1):
+        together = ordinary_counts.where(F.col("_ordinary") >= min_orders).select(
+            "product_a", "product_b", F.col("_ordinary").cast("long").alias("orders_together")
+        )
+        return _with_lift(together, per_product, total)
     # Pairs inside at least two hot orders: pairs within each intersection.
     h1 = hot.select(F.col("order_id").alias("_h1"), "product_id")
     h2 = hot.select(F.col("order_id").alias("_h2"), "product_id")
@@ -81,6 +89,10 @@ def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2, hot_order_p
                 (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long").alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
     )
+    return _with_lift(together, per_product, total)
+
+
+def _with_lift(together: DataFrame, per_product: DataFrame, total) -> DataFrame:
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("_orders").alias("orders_a"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("_orders").alias("orders_b"))
     out = together.join(pa, "product_a").join(pb, "product_b")
@@ -148,12 +160,16 @@ def similar_products_by_buyers(
 ) -> DataFrame:
     """Pairs of products whose buyer sets have Jaccard similarity >= threshold.
 
-    Candidates come from prefix filtering (rarest buyers first), which
+    Shared buyers are counted exactly in two parts: pairs formed within each
+    ordinary buyer's products (at most ``hot_buyer_products`` of them, so each
+    buyer emits a bounded number of pairs), plus a membership lookup per hot
+    buyer for each candidate pair. A qualifying pair needs at least
+    ceil(2 t m / (1 + t)) shared buyers (m = ``min_buyers``); when there are
+    fewer hot buyers than that, every qualifying pair shares an ordinary
+    buyer and the ordinary pairs are the candidates. Otherwise candidates
+    also come from prefix filtering (buyers ordered rarest first), which
     misses no qualifying pair and keeps the most active buyers out of
-    candidate generation. Shared buyers of each candidate are then counted
-    exactly in two parts: pairs formed within each ordinary buyer's products
-    (at most ``hot_buyer_products`` of them, so each buyer emits a bounded
-    number of pairs), plus a membership lookup for each hot buyer.
+    candidate generation.
     """
     t = F.lit(threshold).cast("decimal(10,6)")
     pb = product_buyers(order_items_dedup, orders_latest)
@@ -161,11 +177,6 @@ def similar_products_by_buyers(
     freq = pb.join(sizes, "product_id", "left_semi").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_f"))
     pb = materialize(pb.join(sizes, "product_id").join(freq, "customer_id"))
 
-    # Candidate pairs: a shared buyer within both prefixes, sizes compatible.
-    frac = (F.abs(F.xxhash64("customer_id") % F.lit(1 << 20)).cast("double")) / F.lit(float(1 << 21))
-    tokens = count_smaller(pb.withColumn("_tok", F.col("_f") + frac), "_tok", "_pos", groups=["product_id"])
-    prefix = tokens.where(F.col("_pos") < F.col("_n") - F.ceil(t * F.col("_n")) + 1)
-
     def sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         a = df.select("customer_id", F.col("product_id").alias("product_a"), F.col("_n").alias("n_a"))
         b = df.select("customer_id", F.col("product_id").alias("product_b"), F.col("_n").alias("n_b"))
@@ -178,31 +189,40 @@ def similar_products_by_buyers(
             & (F.col("n_a") >= t * F.col("n_b"))
         )
 
-    pa, pb_side = sides(prefix)
-    cand = materialize(
-        compatible(pa.join(pb_side, "customer_id")).select("product_a", "product_b", "n_a", "n_b").distinct()
-    )
-
     # Shared ordinary buyers: pairs within each ordinary buyer's products.
     na, nb = sides(pb.where(F.col("_f") <= hot_buyer_products))
-    ordinary = (
+    ordinary = materialize(
         compatible(na.join(nb, "customer_id"))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_ordinary"))
+        .groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("_ordinary"))
     )
-    # Shared hot buyers: look up each hot buyer's membership per candidate.
     hot = pb.where(F.col("_f") > hot_buyer_products)
-    hot_a = hot.select(F.col("product_id").alias("product_a"), "customer_id")
-    hot_b = hot.select(F.col("product_id").alias("product_b"), "customer_id")
-    hot_shared = (
-        cand.select("product_a", "product_b").join(hot_a, "product_a")
-        .join(hot_b, ["product_b", "customer_id"], "left_semi")
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_hot"))
-    )
-    shared = (
-        cand.join(ordinary, ["product_a", "product_b"], "left")
-        .join(hot_shared, ["product_a", "product_b"], "left")
-        .withColumn("shared_buyers", (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long"))
-    )
+    hot_buyers = hot.select("customer_id").distinct().count()
+    ratio = Fraction(str(threshold))
+    needed = math.ceil(2 * ratio * min_buyers / (1 + ratio))
+
+    if hot_buyers == 0:
+        shared = ordinary.withColumn("shared_buyers", F.col("_ordinary").cast("long"))
+    else:
+        cand = ordinary.select("product_a", "product_b", "n_a", "n_b")
+        if hot_buyers >= needed:
+            frac = (F.abs(F.xxhash64("customer_id") % F.lit(1 << 20)).cast("double")) / F.lit(float(1 << 21))
+            tokens = count_smaller(pb.withColumn("_tok", F.col("_f") + frac), "_tok", "_pos", groups=["product_id"])
+            prefix = tokens.where(F.col("_pos") < F.col("_n") - F.ceil(t * F.col("_n")) + 1)
+            pa, pb_side = sides(prefix)
+            from_prefix = compatible(pa.join(pb_side, "customer_id")).select("product_a", "product_b", "n_a", "n_b")
+            cand = cand.unionByName(from_prefix).distinct()
+        hot_a = hot.select(F.col("product_id").alias("product_a"), "customer_id")
+        hot_b = hot.select(F.col("product_id").alias("product_b"), "customer_id")
+        hot_shared = (
+            cand.select("product_a", "product_b").join(hot_a, "product_a")
+            .join(hot_b, ["product_b", "customer_id"], "left_semi")
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_hot"))
+        )
+        shared = (
+            cand.join(ordinary.select("product_a", "product_b", "_ordinary"), ["product_a", "product_b"], "left")
+            .join(hot_shared, ["product_a", "product_b"], "left")
+            .withColumn("shared_buyers", (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long"))
+        )
     jac = F.col("shared_buyers") / (F.col("n_a") + F.col("n_b") - F.col("shared_buyers"))
     return shared.select("product_a", "product_b", "shared_buyers", jac.alias("jaccard")).where(
         F.col("jaccard") >= F.lit(threshold)
