@@ -93,11 +93,20 @@ def enriched_order_lines(
     )
 
 
-def write_enriched_order_lines(enriched: DataFrame, path: str) -> None:
+def write_enriched_order_lines(enriched: DataFrame, path: str, tasks: int | None = None) -> None:
     """Write the fact table partitioned by order year and month (undated
-    lines land in the null partition), so month filters prune files."""
+    lines land in the null partition), so month filters prune files.
+
+    Rows are range-partitioned on (year, month, line id) first: each task
+    then writes one or two month folders, a busy month spreads over several
+    tasks, and the file count stays near the task count instead of tasks
+    times months.
+    """
+    spark = enriched.sparkSession
+    n = tasks or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     (
         enriched.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+        .repartitionByRange(n, "order_year", "order_month", "order_item_id")
         .write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
     )
 
