@@ -51,6 +51,7 @@ def _drop(scratch_dir, files):
 
 
 def test_landing_keeps_text_and_reports_each_file(spark, scratch_dir):
+    # Made-up drop files for the test, with padding, NA tokens and a line break.
     drop = _drop(scratch_dir, {
         "customers.csv": 'customer_id,email\n1," A@B.C "\n2,NA\n2,NA\n3,"line\nbreak"\n',
         "orders.csv": "order_id,total_amount\n10,$5\n",
@@ -64,6 +65,7 @@ def test_landing_keeps_text_and_reports_each_file(spark, scratch_dir):
 
 
 def test_landing_reports_a_bad_file_and_fails(spark, scratch_dir):
+    # Made-up files; the second is deliberately malformed.
     drop = _drop(scratch_dir, {
         "good.csv": "a,b\n1,2\n",
         "bad.csv": "a,b\n1,2,3\n",  # a record longer than its header
