@@ -89,26 +89,34 @@ def top_customers(customer_metrics: DataFrame, n: int = 100) -> DataFrame:
 def rfm_scores(customer_metrics: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Recency, frequency and monetary scores (1-5) and their segment code.
 
-    A score is 1 + floor(5 * rows ranked before / n), with ties sharing a
-    score; ranks come from range-split windows, never a global window.
+    A score is 1 + floor(5 * customers ranked before / n), with ties sharing
+    a score (recency ranks larger gaps first). The three measures are
+    stacked into one long table and ranked together, per measure, with
+    range-split windows, never a global window.
     """
-    df = one_row_per_customer(customer_metrics).select(
+    df = materialize(one_row_per_customer(customer_metrics).select(
         "customer_id", "order_count", "total_spent",
         whole_days_between(F.col("last_order"), as_of_literal(as_of)).cast("int").alias("recency_days"),
-    )
-    df = materialize(df)
+    ))
     n = df.agg(F.count(F.lit(1))).scalar()
-    df = count_smaller(df, "order_count", "_f")
-    df = count_smaller(df, "total_spent", "_m")
-    df = count_smaller(df, "recency_days", "_r", descending=True)
+    measures = F.explode(F.array(
+        F.struct(F.lit("f").alias("k"), F.col("order_count").cast("double").alias("v")),
+        F.struct(F.lit("m").alias("k"), F.col("total_spent").cast("double").alias("v")),
+        F.struct(F.lit("r").alias("k"), (-F.col("recency_days")).cast("double").alias("v")),
+    ))
+    stacked = df.select("customer_id", measures.alias("_m")).select("customer_id", "_m.k", "_m.v")
+    ranked = count_smaller(stacked, "v", "_before", groups=["k"])
+    before = ranked.groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("k") == k, F.col("_before"))).alias(f"_{k}") for k in ("f", "m", "r")]
+    )
 
     def score(c: str):
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / n)).cast("int")
 
-    r = F.when(F.col("recency_days").isNotNull(), score("_r"))
-    out = df.select(
+    out = df.join(before, "customer_id").select(
         "customer_id", "recency_days", "order_count", "total_spent",
-        r.alias("r_score"), score("_f").alias("f_score"), score("_m").alias("m_score"),
+        F.when(F.col("recency_days").isNotNull(), score("_r")).alias("r_score"),
+        score("_f").alias("f_score"), score("_m").alias("m_score"),
     )
     segment = F.when(
         F.col("r_score").isNotNull(),
