@@ -52,10 +52,15 @@ def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2, hot_order_p
     total = lines.agg(F.count_distinct("order_id")).scalar()
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = per_product.where(F.col("_orders") >= min_orders).select("product_id")
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    kept = materialize(lines.join(frequent, "product_id", "left_semi").join(sizes, "order_id"))
-    ordinary = kept.where(F.col("_k") <= hot_order_products)
-    hot = kept.where(F.col("_k") > hot_order_products).select("order_id", "product_id")
+    kept = lines.join(frequent, "product_id", "left_semi")
+    hot_orders = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > hot_order_products)
+    has_hot = bool(hot_orders.take(1))
+    if has_hot:
+        kept = materialize(kept.join(hot_orders.select("order_id", F.lit(True).alias("_hot")), "order_id", "left"))
+        ordinary = kept.where(F.col("_hot").isNull())
+        hot = kept.where(F.col("_hot")).select("order_id", "product_id")
+    else:
+        ordinary = kept
 
     def pairs_within(df: DataFrame, key: list[str]) -> DataFrame:
         a = df.select(*key, F.col("product_id").alias("product_a"))
@@ -65,7 +70,7 @@ def product_pairs(order_items_dedup: DataFrame, min_orders: int = 2, hot_order_p
     ordinary_counts = pairs_within(ordinary, ["order_id"]).groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("_ordinary")
     )
-    if not hot.take(1):
+    if not has_hot:
         together = ordinary_counts.where(F.col("_ordinary") >= min_orders).select(
             "product_a", "product_b", F.col("_ordinary").cast("long").alias("orders_together")
         )
