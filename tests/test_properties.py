@@ -263,3 +263,19 @@ def test_similar_products_with_many_hot_buyers_uses_prefix_candidates(spark, sf0
         )
         sql = baskets.SIMILAR_PRODUCTS_BY_BUYERS_SQL.replace("HAVING count(*) >= 20", f"HAVING count(*) >= {min_buyers}")
         assert_same_rows(got, sql, sf001)
+
+
+def test_recommendations_with_ids_wider_than_32_bits(spark, sf001):
+    from tillroll.operators import learning
+
+    strength = learning.purchase_strength(
+        jobs.order_items_dedup(spark, sf001), jobs.orders_latest(spark, sf001),
+        dedup.reviews_once(jobs.reviews_clean(spark, sf001)),
+    )
+    shift = 1 << 40
+    wide = strength.withColumns({"customer_id": F.col("customer_id") + shift, "product_id": F.col("product_id") + shift})
+    recs = learning.product_recommendations(wide)
+    ids = recs.agg(F.min("customer_id"), F.min("product_id")).first()
+    assert ids[0] > shift and ids[1] > shift
+    known = {r[0] for r in wide.select("product_id").distinct().collect()}
+    assert {r[0] for r in recs.select("product_id").distinct().collect()} <= known

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import as_of_literal, whole_days_between
+from tillroll.operators.ranking import count_smaller
 from tillroll.session import checkpoint_root, materialize
 
 HOLDOUT_FRACTION = 0.2
@@ -127,27 +128,40 @@ def purchase_strength(order_items_dedup: DataFrame, orders_latest: DataFrame, re
     return both.select("customer_id", "product_id", F.greatest(strength, F.lit(0.1)).alias("strength"))
 
 
+_INT_MAX = 2**31 - 1
+
+
+def _dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Map ``col`` to ``out``: the id itself when it fits 32 bits, else its
+    dense rank among distinct ids (computed with range-split windows)."""
+    bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    if bounds["lo"] is not None and bounds["lo"] >= 0 and bounds["hi"] <= _INT_MAX:
+        return df.withColumn(out, F.col(col).cast("int"))
+    ranks = count_smaller(df.select(col).distinct(), col, out, distinct=True)
+    return df.join(ranks.withColumn(out, F.col(out).cast("int")), col)
+
+
 def product_recommendations(strength: DataFrame, n: int = 10, rank: int = 16, seed: int = 7) -> DataFrame:
     """Top ``n`` products per customer from an implicit-feedback ALS model.
 
-    Ids must fit in 32 bits, as ALS requires.
+    ALS needs 32-bit ids; wider ids are mapped to dense ranks and back.
     """
     checkpoint_root(strength.sparkSession)
-    data = strength.select(
-        F.col("customer_id").cast("int").alias("user"), F.col("product_id").cast("int").alias("item"), "strength"
-    )
+    data = _dense_ids(_dense_ids(strength, "customer_id", "user"), "product_id", "item")
+    users = data.select("user", "customer_id").distinct()
+    items = data.select("item", "product_id").distinct()
     als = ALS(
         userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=rank,
         regParam=0.05, alpha=10.0, maxIter=10, seed=seed, coldStartStrategy="drop",
         checkpointInterval=5,
     )
-    model = als.fit(data)
+    model = als.fit(data.select("user", "item", "strength"))
     recs = model.recommendForAllUsers(n)
-    exploded = recs.select(F.col("user").cast("long").alias("customer_id"), F.posexplode("recommendations").alias("pos", "r"))
-    return exploded.select(
+    exploded = recs.select("user", F.posexplode("recommendations").alias("pos", "r"))
+    return exploded.join(users, "user").join(items, exploded["r.item"] == items["item"]).select(
         "customer_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("r.item").cast("long").alias("product_id"),
+        "product_id",
         F.col("r.rating").cast("double").alias("score"),
     )
 
