@@ -279,3 +279,15 @@ def test_recommendations_with_ids_wider_than_32_bits(spark, sf001):
     assert ids[0] > shift and ids[1] > shift
     known = {r[0] for r in wide.select("product_id").distinct().collect()}
     assert {r[0] for r in recs.select("product_id").distinct().collect()} <= known
+
+
+def test_hit_rates_on_hand_made_rows(spark):
+    from tillroll.operators import learning
+
+    recs = spark.createDataFrame([(1, 10), (1, 11), (2, 12), (3, 10)], "customer_id long, product_id long")
+    later = spark.createDataFrame([(1, 11), (2, 99), (2, 10), (4, 10)], "customer_id long, product_id long")
+    popular = spark.createDataFrame([(10,)], "product_id long")
+    r = learning.hit_rates(recs, later, popular).first()
+    # customers 1 and 2 have recommendations and later purchases; 1 bought a
+    # recommended product, 2 bought the popular one.
+    assert (r["customers_evaluated"], r["model_hit_rate"], r["popular_hit_rate"]) == (2, 0.5, 0.5)

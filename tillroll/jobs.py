@@ -538,3 +538,9 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, folder: str) -> DataFrame:
     return sales.payment_method_mix(orders_latest(spark, folder))
+
+
+def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.recommendation_hit_rate(
+        order_items_dedup(spark, folder), orders_latest(spark, folder), dedup.reviews_once(reviews_clean(spark, folder))
+    )

@@ -293,3 +293,49 @@ def customer_history(
         F.coalesce(F.lead("_row").over(vorder), F.col("_next_chunk_change")).alias("valid_to_position"),
     )
     return out.withColumn("is_current", F.col("valid_to_position").isNull())
+
+
+def recommendation_hit_rate(
+    order_items_dedup: DataFrame,
+    orders_latest: DataFrame,
+    reviews_once: DataFrame,
+    cut: dt.datetime = dt.datetime(2024, 7, 1),
+    n: int = 10,
+) -> DataFrame:
+    """Held-out check of the factor model: fit on purchases and reviews
+    before ``cut``, recommend ``n`` products per customer, and measure how
+    many customers buy a recommended product on or after ``cut``; the same
+    measure for the ``n`` best sellers before ``cut`` is the baseline."""
+    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    dated = orders_latest.where(F.col("order_date").isNotNull())
+    before = dated.where(F.col("order_date") < cut_lit)
+    after = dated.where(F.col("order_date") >= cut_lit)
+    reviews_before = reviews_once.where(F.col("review_date") < cut_lit)
+    recs = product_recommendations(purchase_strength(order_items_dedup, before, reviews_before), n=n)
+    lines = order_items_dedup.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    bought_after = (
+        lines.join(after.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id"), "order_id")
+        .select("customer_id", "product_id").distinct()
+    )
+    popular = (
+        lines.join(before.select("order_id"), "order_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
+        .orderBy(F.col("_lines").desc(), F.col("product_id")).limit(n).select("product_id")
+    )
+    return hit_rates(recs, bought_after, popular).select(F.lit(cut).cast("timestamp_ntz").alias("cut"), "*")
+
+
+def hit_rates(recs: DataFrame, bought_after: DataFrame, popular: DataFrame) -> DataFrame:
+    """One row: customers with recommendations who bought anything later,
+    and the shares of them who bought a recommended / a popular product."""
+    evaluated = recs.select("customer_id").distinct().join(bought_after.select("customer_id").distinct(), "customer_id")
+    model_hits = recs.join(bought_after, ["customer_id", "product_id"]).select("customer_id").distinct()
+    popular_hits = bought_after.join(popular, "product_id").select("customer_id").distinct()
+    flags = (
+        evaluated.join(model_hits.withColumn("_m", F.lit(1)), "customer_id", "left")
+        .join(popular_hits.withColumn("_p", F.lit(1)), "customer_id", "left")
+    )
+    return flags.agg(
+        F.count(F.lit(1)).alias("customers_evaluated"),
+        (F.count("_m") / F.count(F.lit(1))).alias("model_hit_rate"),
+        (F.count("_p") / F.count(F.lit(1))).alias("popular_hit_rate"),
+    )
