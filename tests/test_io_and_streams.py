@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import dedup, metrics
+from tillroll.operators import metrics
 from tillroll.operators.cleaning import clean_orders
 from tillroll.operators.compare import matching_rows, same_rows
 from tillroll.plans import upsert
