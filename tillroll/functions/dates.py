@@ -40,9 +40,15 @@ def parse_iso_timestamp(c: Column | str, name: str | None = None) -> Column:
     )
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal, whatever the session and
+    process time zones (built from text, not from a zoned instant)."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def as_of_literal(as_of: dt.datetime | None = None) -> Column:
     """The reporting instant as a ``timestamp_ntz`` literal."""
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")
+    return ntz_literal(as_of or DEFAULT_AS_OF)
 
 
 def whole_days_between(start: Column, end: Column) -> Column:

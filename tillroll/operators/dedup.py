@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import ntz_literal
 from tillroll.operators.cleaning import with_clean_views
 
 ORDER_COLUMNS = (
@@ -35,7 +36,7 @@ def version_order(df: DataFrame) -> list[Column]:
     """Newest ``updated_at`` first, then status, payment method, amount,
     customer and order date ascending (nulls first)."""
     updated = F.to_timestamp_ntz(F.col("updated_at"))
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = ntz_literal(dt.datetime(1970, 1, 1))
     return [
         F.timestamp_diff("MICROSECOND", updated, epoch).alias("_newest"),
         F.col("status"), F.col("payment_method"), F.col("total_amount"),

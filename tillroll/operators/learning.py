@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import as_of_literal, whole_days_between
+from tillroll.functions.dates import ntz_literal
 from tillroll.operators.ranking import count_smaller
 from tillroll.session import checkpoint_root, materialize
 
@@ -306,7 +307,7 @@ def recommendation_hit_rate(
     before ``cut``, recommend ``n`` products per customer, and measure how
     many customers buy a recommended product on or after ``cut``; the same
     measure for the ``n`` best sellers before ``cut`` is the baseline."""
-    cut_lit = F.lit(cut).cast("timestamp_ntz")
+    cut_lit = ntz_literal(cut)
     dated = orders_latest.where(F.col("order_date").isNotNull())
     before = dated.where(F.col("order_date") < cut_lit)
     after = dated.where(F.col("order_date") >= cut_lit)
@@ -321,7 +322,7 @@ def recommendation_hit_rate(
         lines.join(before.select("order_id"), "order_id").groupBy("product_id").agg(F.count(F.lit(1)).alias("_lines"))
         .orderBy(F.col("_lines").desc(), F.col("product_id")).limit(n).select("product_id")
     )
-    return hit_rates(recs, bought_after, popular).select(F.lit(cut).cast("timestamp_ntz").alias("cut"), "*")
+    return hit_rates(recs, bought_after, popular).select(ntz_literal(cut).alias("cut"), "*")
 
 
 def hit_rates(recs: DataFrame, bought_after: DataFrame, popular: DataFrame) -> DataFrame:
