@@ -108,3 +108,23 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
         total = total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
         total ^= total >> np.uint64(29)
     return mix(total)
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Runs of equal ``key`` from batches sorted by it, one table per run, across batch borders."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key)
+        cuts = np.flatnonzero(pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)).to_numpy(zero_copy_only=False)) + 1
+        if held and held[-1].column(key)[-1].as_py() != keys[0].as_py():
+            yield pa.Table.from_batches(held)
+            held = []
+        for start, end in zip([0, *cuts], [*cuts, len(keys)]):
+            held.append(batch.slice(start, end - start))
+            if end < len(keys):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)

@@ -106,8 +106,9 @@ def drop_repeated_lines(
         part = per_doc if cut is None else per_doc.filter(F.col("doc") > cut)
         runs.add(part if above is None else part.filter(F.col("doc") <= above))
         above = cut if cut is not None else above
+    runs.settled().write.parquet(f"{folder}/settled")
     drops = (
-        held.join(runs.settled(), "key")
+        held.join(spark.read.parquet(f"{folder}/settled"), "key")
         .filter(F.col("doc") < F.col("last_doc"))
         .groupBy("doc")
         .agg(F.collect_set("key").alias("_dropped_keys"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_runs, toxicity
+from tillroll.llm import language, line_runs, near_duplicates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs.join(labels.filter(~held_out), "doc_id"))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by at least 75 % shared five-word shingles; the smallest id of a group is kept."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
