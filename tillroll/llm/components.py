@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillroll.session import scratch_path
@@ -20,9 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     folder, step, before = scratch_path(spark, "components"), 0, None
     stars = edges.filter("a <> b").select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
     while True:
-        stars.write.parquet(f"{folder}/{step}")
-        stars = spark.read.parquet(f"{folder}/{step}")
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        seen = Observation()
+        total = F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")).alias("total")
+        stars.observe(seen, F.count(F.lit(1)).alias("edges"), total).write.parquet(f"{folder}/{step}")
+        stars, now = spark.read.parquet(f"{folder}/{step}"), seen.get
         if now == before:
             break
         before, step = now, step + 1

@@ -8,10 +8,10 @@ over the whole signature and drops it below a threshold that similar sets
 practically never miss. What is left is confirmed on the full shingle sets.
 
 A posting list may hold a third of all documents, so pairs are not listed within
-it. In each of a few rounds a set is compared only with one centre of its lists,
-and what has been joined into one group is skipped from then on. The last
-round compares all pairs that are still in different groups, block by block, so
-no link is lost.
+it. A set is first compared only with two centres of its lists, and what this
+joins into one group is skipped from then on. A second round compares what is
+still in different groups, block by block, so no link is lost; it reports only
+as many links as connect a group.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from tillroll.session import scratch_path
 COORDINATES = 64
 PREFIX = 12
 SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1, 1)
-BLOCK = 1024
+BLOCK = 512
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -106,8 +106,6 @@ class _Search:
         postings = self.nodes.select("node", F.explode("posts").alias("post"))
         shared = self.table(postings.groupBy("post").count().filter("count > 1").select("post"))
         self.postings = self.table(postings.join(shared, "post"))
-        self.links: list[DataFrame] = []
-        self.tested: list[DataFrame] = []
         self.texts: list[DataFrame] = []
         self.groups: DataFrame | None = None
 
@@ -116,54 +114,83 @@ class _Search:
         df.write.parquet(path := f"{self.folder}/{self.tables}")
         return self.spark.read.parquet(path)
 
-    def members(self) -> DataFrame:
-        """Postings with the group that each node is in so far."""
-        if self.groups is None:
-            return self.postings.withColumn("root", F.col("node"))
-        return self.postings.join(self.groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-
     def open_members(self) -> DataFrame:
-        """Postings whose list still spans several groups."""
-        members = self.table(self.members())
+        """Postings whose list still spans several groups, with the group that each node is in so far."""
+        members = self.postings.withColumn("root", F.col("node"))
+        if self.groups is not None:
+            members = self.table(self.postings.join(self.groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
         lists = members.groupBy("post").agg(F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("size"))
         return members.join(self.table(lists.filter("a <> b").select("post", "size")), "post")
 
-    def star_pairs(self, turn: int) -> DataFrame:
-        """Each node with the one centre it meets most often, where they are not in one group yet."""
-        members = self.table(self.open_members())
-        centre = F.min_by(F.struct("node", "root"), F.xxhash64("node", F.lit(turn))).alias("centre")
-        centres = self.table(members.groupBy("post").agg(centre))
-        met = members.join(centres, "post").filter(F.col("root") != F.col("centre.root"))
-        met = met.groupBy(F.col("node").alias("b"), F.col("centre.node").alias("a")).count()
-        return self.alike(met.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")))
-
-    def all_pairs(self) -> DataFrame:
-        """All pairs that share a list but no group, with enough matching coordinates."""
-        members = self.open_members().join(self.nodes.select("node", "marks"), "node")
+    def star_pairs(self) -> DataFrame:
+        """Each node with the two centres (first and last of a list) that it meets most often."""
+        ends = self.postings.groupBy("post").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
+        met = self.postings.join(self.table(ends), "post").select("node", F.posexplode("ends").alias("side", "a")).filter("a <> node")
+        met = met.groupBy("node", "side", "a").count().groupBy("node", "side").agg(F.max_by("a", F.struct("count", "a")).alias("a"))
+        return self.alike(met.select("a", F.col("node").alias("b")))
+
+    def compared_lists(self) -> DataFrame:
+        """Links between all sets that share a list but no group yet; as few as connect what is linked.
+
+        A list is cut into blocks, and each pair of blocks is one piece of work.
+        Signatures first show which sets have a possible partner there (a pair
+        counts only in the first list that it shares); only their texts follow.
+        """
+        members = self.open_members().join(self.nodes.select("node", "marks", "posts"), "node")
         blocks = F.ceil(F.col("size") / BLOCK)
         own = F.pmod(F.xxhash64("node"), blocks)
-        each = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))))
-        members = members.withColumn("own", own).withColumn("at", each).withColumn("task", F.xxhash64("post", "at.i", "at.j"))
-        members = members.select("task", "own", "at.i", "at.j", "node", "root", "marks").repartition("task").sortWithinPartitions("task")
-        least = self.least
+        ends = lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))
+        members = members.withColumn("at", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), ends)))
+        members = members.withColumn("task", F.xxhash64("post", "at.i", "at.j"))
+        members = members.select("task", "post", "node", "root", "marks", "posts").repartition("task").sortWithinPartitions("task")
+        least, width, percent = self.least, self.width, self.percent
 
-        def pairs(batches):
+        def promising(batches):
             for group in sorted_groups(batches, "task"):
-                roots, names = (np.array(group.column(c).to_pylist(), object) for c in ("root", "node"))
+                roots = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
                 if (roots == roots[0]).all():
                     continue
                 marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint16).reshape(-1, COORDINATES)
-                own = group.column("own").to_numpy()
-                same = group.column("i")[0].as_py() == group.column("j")[0].as_py()
-                for k in range(len(names)):
-                    rest = np.arange(k + 1, len(names))
-                    rest = rest[(roots[rest] != roots[k]) & (same | (own[rest] != own[k]))]
-                    near = rest[(marks[rest] == marks[k]).sum(axis=1) >= least]
-                    if len(near):
-                        low, high = np.minimum(names[near], names[k]), np.maximum(names[near], names[k])
-                        yield pa.RecordBatch.from_arrays([pa.array(low, pa.binary()), pa.array(high, pa.binary())], names=["a", "b"])
-
-        return members.mapInArrow(pairs, "a binary, b binary").distinct()
+                posts = group.column("posts").combine_chunks().flatten().to_numpy().reshape(-1, PREFIX)
+                place = int(np.argmax(posts[0] == group.column("post")[0].as_py()))
+                found = np.zeros(len(roots), bool)
+                for k in range(len(roots) - 1):
+                    near = (roots[k + 1 :] != roots[k]) & ((marks[k + 1 :] == marks[k]).sum(axis=1) >= least)
+                    if place:
+                        near &= ~(posts[k + 1 :, :place] == posts[k, :place]).any(axis=1)
+                    found[k] |= near.any()
+                    found[k + 1 :] |= near
+                if found.any():
+                    yield from group.select(["task", "node", "root"]).filter(pa.array(found)).to_batches()
+
+        found = self.table(members.mapInArrow(promising, "task long, node binary, root binary"))
+        texts = self.texts_of(found.select("node").distinct())
+        work = found.join(texts, "node").repartition("task").sortWithinPartitions("task")
+
+        def linked(batches):
+            for group in sorted_groups(batches, "task"):
+                names = group.column("node").to_pylist()
+                roots = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+                sets = shingle_sets(group.column("text").combine_chunks(), width)
+                sizes = np.array([len(x) for x in sets])
+                starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                distinct, members = np.unique(np.concatenate(sets), return_inverse=True)
+                held, links = np.zeros(len(distinct), np.int64), []
+                for k in range(len(names) - 1):
+                    if (roots[k + 1 :] == roots[k]).all():
+                        continue
+                    own = members[starts[k] : starts[k] + sizes[k]]
+                    held[own] = 1
+                    shared = np.add.reduceat(held[members[starts[k + 1] :]], starts[k + 1 :] - starts[k + 1])
+                    held[own] = 0
+                    for other in np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[k + 1 :] - shared)) + k + 1:
+                        if roots[other] != roots[k]:
+                            roots[roots == roots[other]] = roots[k]
+                            links.append((names[k], names[other]))
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.binary()) for side in zip(*links)], names=["a", "b"])
+
+        return self.table(work.select("task", "node", "root", "text").mapInArrow(linked, "a binary, b binary"))
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """Pairs with enough matching coordinates."""
@@ -178,22 +205,19 @@ class _Search:
 
         return pairs.select("a", "b", "left", "right").mapInArrow(enough, "a binary, b binary")
 
-    def confirm(self, pairs: DataFrame) -> bool:
-        """Compare the full sets of new pairs and merge the groups of those that are linked; whether there were any."""
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        for tested in self.tested:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = self.table(pairs)
-        if pairs.isEmpty():
-            return False
-        self.tested.append(pairs)
-        ends = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
+    def texts_of(self, nodes: DataFrame) -> DataFrame:
+        """(node, text) of the given distinct nodes; texts fetched before are not fetched again."""
         for known in self.texts:
-            ends = ends.join(known.select("node"), "node", "left_anti")
-        wanted = self.table(ends.join(self.nodes, "node").select("node", "own.doc", "own.print"))
+            nodes = nodes.join(known.select("node"), "node", "left_anti")
+        wanted = self.table(nodes.join(self.nodes, "node").select("node", "own.doc", "own.print"))
         docs = self.docs.withColumn("print", F.xxhash64("text"))
         self.texts.append(self.table(docs.join(wanted, ["doc", "print"]).select("node", "text").dropDuplicates(["node"])))
-        texts = reduce(DataFrame.unionAll, self.texts)
+        return reduce(DataFrame.unionAll, self.texts)
+
+    def confirmed(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose full sets are similar enough."""
+        pairs = self.table(pairs)
+        texts = self.texts_of(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"))
         both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "text"), "b")
         width, percent = self.width, self.percent
 
@@ -204,15 +228,16 @@ class _Search:
                 found.append(100 * shared >= percent * (len(a) + len(b) - shared))
             return {"linked": pa.array(found, pa.bool_())}
 
-        links = self.table(map_text(both, {"linked": BooleanType()}, linked, keep=["a", "b"]).filter("linked").select("a", "b"))
+        return self.table(map_text(both, {"linked": BooleanType()}, linked, keep=["a", "b"]).filter("linked").select("a", "b"))
+
+    def merge(self, links: DataFrame) -> None:
+        """Merge the groups that the links connect."""
         if not links.isEmpty():
-            self.links.append(links)
             known = [] if self.groups is None else [self.groups.toDF("a", "b")]
             self.groups = connected_components(reduce(DataFrame.unionAll, [*known, links]))
-        return True
 
 
-def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, star_rounds: int = 4) -> DataFrame:
+def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
     Two documents are linked if their sets of ``width``-word shingles share at
@@ -223,10 +248,8 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75, st
     as null.
     """
     search = _Search(docs.select(document_key().alias("doc"), "text"), width, percent)
-    for turn in range(star_rounds):
-        if not search.confirm(search.star_pairs(turn)):
-            break
-    search.confirm(search.all_pairs())
+    search.merge(search.confirmed(search.star_pairs()))
+    search.merge(search.compared_lists())
     found = search.sketches.select("doc", "n_shingles", "node")
     if search.groups is not None:
         found = found.join(search.groups, "node", "left")
