@@ -128,3 +128,13 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
                 held = []
     if held:
         yield pa.Table.from_batches(held)
+
+
+def gather(codes: np.ndarray, starts: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit ids of all texts, and where each text's ids start, from the ids (as bytes) of each distinct part."""
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
+    own = sizes[codes]
+    ends = np.concatenate([[0], np.cumsum(own)])
+    flat = np.frombuffer(b"".join(pieces), np.int32)
+    first = np.concatenate([[0], np.cumsum(sizes)[:-1]]) if len(sizes) else sizes
+    return flat[np.repeat(first[codes] - ends[:-1], own) + np.arange(ends[-1])], ends[starts]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_runs, near_duplicates, toxicity
+from tillroll.llm import byte_pairs, language, line_runs, near_duplicates, packing, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +48,27 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by at least 75 % shared five-word shingles; the smallest id of a group is kept."""
     return near_duplicates.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def code_byte_pairs(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Every document encoded with a byte-pair vocabulary and decoded again; both results as digests.
+
+    ``ranks`` is a rank file; by default the English one of the folder TOKENIZER_DIR.
+    """
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    coded = byte_pairs.encode_and_decode(_table(spark, folder, "documents").select("doc_id", "text"), byte_pairs.read_ranks(path))
+    digest = F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = None, docs: DataFrame | None = None) -> DataFrame:
+    """Documents as token pieces packed into sequences of 4096; the ids of each piece as a checksum.
+
+    ``vocabulary`` is a tokenizer's JSON file; by default the word vocabulary of the folder TOKENIZER_DIR.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = _table(spark, folder, "documents") if docs is None else docs
+    with open(path, encoding="utf-8") as file:
+        pieces = packing.token_pieces(docs, file.read())
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
