@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, language, line_runs, near_duplicates, packing, toxicity
+from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, toxicity, vector_graph
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,13 @@ def pack_documents(spark: SparkSession, folder: str, vocabulary: str | None = No
         pieces = packing.token_pieces(docs, file.read())
     packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors for every hundredth one, through the graph index."""
+    return vector_graph.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest whole-number inner products for every fiftieth vector, exactly."""
+    return cover_tree.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
