@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, toxicity, vector_graph
+from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, substrings, toxicity, vector_graph
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,9 @@ def find_nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest whole-number inner products for every fiftieth vector, exactly."""
     return cover_tree.top_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without passages of 35 words or more that occur anywhere else; the kept words as a digest."""
+    kept = substrings.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), width=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
