@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import language, line_runs, queries
+from tillroll.llm import language, line_runs, near_duplicates, queries, substrings
+from tillroll.llm.batches import document_key
 from tillroll.session import scratch_path
 
 
@@ -30,9 +31,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _with_text(line_runs.drop_repeated_lines(docs), docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates: one row that bears the group's smallest id."""
+    grouped = near_duplicates.group_near_duplicates(docs)
+    kept = grouped.filter("kept").select(document_key().alias("_doc")).distinct()
+    return docs.withColumn("_doc", document_key()).join(kept, "_doc").dropDuplicates(["_doc"]).select(docs.columns)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur more than once; texts without any stay as they are."""
+    changed = substrings.remove_repeated_passages(docs.withColumn("_text", F.col("text")))
+    text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_text"))
+    return _with_text(changed.withColumn("text", text), docs)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut documents into token pieces and pack these into sequences."""
+    return queries.pack_documents(spark, sf_dir, docs=docs)
+
+
 STAGES = [
     ("language", keep_known_languages),
     ("lines", drop_repeated_lines),
+    ("near_duplicates", drop_near_duplicates),
+    ("passages", drop_repeated_passages),
+    ("packing", pack_sequences),
 ]
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, substrings, toxicity, vector_graph
+from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, quality, substrings, toxicity, vector_graph
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 35 words or more that occur anywhere else; the kept words as a digest."""
     kept = substrings.remove_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), width=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, co-trained on labels of four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source", "n_chars")
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    held_out = fold(5) == 0
+    model = quality.co_train(docs.filter(~held_out).join(labels, "doc_id", "left"))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
