@@ -112,7 +112,8 @@ def learn_toxicity(
     known = labelled.filter(F.col("toxic").isNotNull()).count()
     if known > sample_rows:
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * sample_rows / known))
-    groups = {term: [t for t in row if t != term] for row in identity_terms for term in row}
+    stems = [tuple(dict.fromkeys(t[:STEM] + "~" for t in row if len(t) > STEM)) for row in identity_terms]
+    groups = {term: [t for t in row if t != term] for row in (*identity_terms, *stems) for term in row}
 
     def words_of(wanted: set[str] | None):
         def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
