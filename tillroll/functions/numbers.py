@@ -43,26 +43,34 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def _finite(c: Column) -> Column:
-    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+def _fits(c: Column) -> Column:
+    """Whether a value is small enough to be summed exactly with any number of others."""
+    return F.abs(c) < F.lit(1e18)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Decimal sum of the non-null values, 0 when there are none.
-
-    Infinite values propagate as they would in a floating-point sum.
-    Returns ``decimal(38,6)``; round with :func:`round_money` or cast.
-    """
+def exact_sum_decimal(c: Column | str) -> Column:
+    """Decimal sum of the values below 1e18 (0 when there are none); :func:`outlier_sum` has the others."""
     c = _col(c).cast("double")
-    dec = F.coalesce(F.sum(_finite(c).cast(MONEY_DECIMAL)), F.lit(0).cast(MONEY_DECIMAL))
-    odd = F.sum(F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), c))
-    return F.when(odd.isNull(), dec.cast("double")).otherwise(odd)
+    return F.coalesce(F.sum(F.when(_fits(c), c).cast(MONEY_DECIMAL)), F.lit(0).cast(MONEY_DECIMAL))
 
 
-def exact_sum_decimal(c: Column | str) -> Column:
-    """Decimal sum of finite non-null values (0 when none), kept as decimal."""
+def outlier_sum(c: Column | str) -> Column:
+    """Floating-point sum of infinite and oversized values; null when there are none."""
     c = _col(c).cast("double")
-    return F.coalesce(F.sum(_finite(c).cast(MONEY_DECIMAL)), F.lit(0).cast(MONEY_DECIMAL))
+    return F.sum(F.when(~_fits(c) & ~F.isnan(c), c))
+
+
+def round_total(exact: Column | str, outliers: Column | str) -> Column:
+    """A total in cents from its exact part and its outliers, as double."""
+    exact, outliers = _col(exact), _col(outliers)
+    return F.when(outliers.isNull(), F.bround(exact, 2).cast("double")).otherwise(exact.cast("double") + outliers)
+
+
+def round_mean(exact: Column | str, outliers: Column | str, count: Column | str) -> Column:
+    """A mean in cents, rounded once; null when the count is 0."""
+    exact, outliers, some = _col(exact), _col(outliers), F.when(_col(count) != 0, _col(count))
+    mean = exact.cast("decimal(38,12)") / some.cast("decimal(20,0)")
+    return F.when(outliers.isNull(), F.bround(mean, 2).cast("double")).otherwise((exact.cast("double") + outliers) / some)
 
 
 def round_money(c: Column | str) -> Column:
@@ -79,11 +87,5 @@ def round_money(c: Column | str) -> Column:
 
 
 def exact_money_sum(c: Column | str) -> Column:
-    """Exact decimal sum rounded half to even at two places, as double."""
-    return round_money(exact_sum(c))
-
-
-def exact_mean(total: Column, count: Column) -> Column:
-    """Mean from an exact decimal total and a count; null when count is 0."""
-    q = total.cast("decimal(38,12)") / F.when(count != 0, count).cast("decimal(20,0)")
-    return q
+    """Exact sum rounded half to even at two places; infinite and oversized values count as in floating point."""
+    return round_total(exact_sum_decimal(c), outlier_sum(c))

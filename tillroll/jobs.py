@@ -26,14 +26,7 @@ from tillroll.operators import (
     sessions,
     sketches,
 )
-from tillroll.functions import (
-    exact_sum_decimal,
-    na_to_null,
-    parse_iso_timestamp,
-    parse_number,
-    round_money,
-    strip,
-)
+from tillroll.functions import exact_sum_decimal, na_to_null, parse_iso_timestamp, parse_number, round_money, strip
 from tillroll.plans import refresh, upsert
 from tillroll.session import scratch_path
 from tillroll.sources import landing, load_shop_exports, read_export, read_listing, with_arrival_order
@@ -111,7 +104,7 @@ def column_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
     flagged = quality.quarantine_orders(read_export(spark, folder, "orders"), read_export(spark, folder, "customers"))
     _, quarantined = quality.write_quarantine(flagged, scratch_path(spark, "orders-quarantine"))
-    return spark.read.parquet(quarantined).select("order_id", "customer_id", "raw_total_amount", "updated_at", "reason")
+    return quarantined.select("order_id", "customer_id", "raw_total_amount", "updated_at", "reason")
 
 
 def quarantine_bad_order_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +114,7 @@ def quarantine_bad_order_items(spark: SparkSession, folder: str) -> DataFrame:
         read_export(spark, folder, "products"),
     )
     _, quarantined = quality.write_quarantine(flagged, scratch_path(spark, "order-items-quarantine"))
-    return spark.read.parquet(quarantined).select(
+    return quarantined.select(
         "order_item_id", "order_id", "product_id", "raw_quantity", "raw_unit_price", "reason"
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_sum_decimal, round_money
+from tillroll.functions import exact_money_sum, exact_sum_decimal, outlier_sum, round_mean, round_total
 from tillroll.functions import sql as q
 from tillroll.operators.cleaning import with_clean_views
 
@@ -35,25 +35,22 @@ METRIC_SORT_KEYS: dict[str, tuple[str, ...]] = {
 
 def customer_order_totals(orders_clean: DataFrame) -> DataFrame:
     """Per customer: exact spend, amount count, mean, first and last order."""
-    spent = exact_sum_decimal("total_amount")
     n = F.count("total_amount")
     return (
         orders_clean.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            spent.alias("_spent"),
+            exact_sum_decimal("total_amount").alias("_spent"),
+            outlier_sum("total_amount").alias("_outliers"),
             n.alias("order_count"),
             F.min("order_date").alias("first_order"),
             F.max("order_date").alias("last_order"),
         )
         .select(
             "customer_id",
-            round_money(F.col("_spent")).alias("total_spent"),
+            round_total("_spent", "_outliers").alias("total_spent"),
             "order_count",
-            round_money(
-                F.col("_spent").cast("decimal(38,12)")
-                / F.when(F.col("order_count") != 0, F.col("order_count")).cast("decimal(20,0)")
-            ).alias("ave_order_value"),
+            round_mean("_spent", "_outliers", "order_count").alias("ave_order_value"),
             "first_order",
             "last_order",
         )
@@ -77,8 +74,8 @@ def product_sales_totals(order_items_clean: DataFrame) -> DataFrame:
         order_items_clean.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(
-            round_money(exact_sum_decimal("quantity")).alias("total_quantity_sold"),
-            round_money(exact_sum_decimal("total_price")).alias("total_revenue"),
+            exact_money_sum("quantity").alias("total_quantity_sold"),
+            exact_money_sum("total_price").alias("total_revenue"),
             F.count("order_id").alias("number_of_orders"),
         )
     )
@@ -97,7 +94,7 @@ def monthly_sales(orders_clean: DataFrame) -> DataFrame:
         orders_clean.where(F.col("order_year").isNotNull() & F.col("order_month").isNotNull())
         .groupBy("order_year", "order_month")
         .agg(
-            round_money(exact_sum_decimal("total_amount")).alias("total_revenue"),
+            exact_money_sum("total_amount").alias("total_revenue"),
             F.count("order_id").alias("order_count"),
         )
         .select(*MONTHLY_SALES_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_sum_decimal, price_category, round_money
+from tillroll.functions import exact_money_sum, price_category
 from tillroll.functions import sql as q
 from tillroll.operators.reference_sql import with_views
 
@@ -19,8 +19,8 @@ def category_sales(product_metrics: DataFrame) -> DataFrame:
     """Products, units, revenue and lines per category as written."""
     return metrics_once(product_metrics).groupBy("category").agg(
         F.count_distinct("product_id").alias("products"),
-        round_money(exact_sum_decimal("total_quantity_sold")).alias("units"),
-        round_money(exact_sum_decimal("total_revenue")).alias("revenue"),
+        exact_money_sum("total_quantity_sold").alias("units"),
+        exact_money_sum("total_revenue").alias("revenue"),
         F.sum("number_of_orders").cast("long").alias("lines"),
     )
 
@@ -30,8 +30,8 @@ def price_band_sales(product_metrics: DataFrame) -> DataFrame:
     df = metrics_once(product_metrics).withColumn("price_category", price_category(F.col("price")))
     return df.groupBy("price_category").agg(
         F.count_distinct("product_id").alias("products"),
-        round_money(exact_sum_decimal("total_quantity_sold")).alias("units"),
-        round_money(exact_sum_decimal("total_revenue")).alias("revenue"),
+        exact_money_sum("total_quantity_sold").alias("units"),
+        exact_money_sum("total_revenue").alias("revenue"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.functions import exact_sum_decimal, is_na_token, is_number_text, is_padded, round_money
+from tillroll.functions import exact_money_sum, exact_sum_decimal, is_na_token, is_number_text, is_padded, round_money
 from tillroll.functions import sql as q
 from tillroll.operators.cleaning import with_clean_views
 from tillroll.operators.dedup import ORDER_ITEMS_DEDUP_SQL_BODY, ORDERS_LATEST_SQL_BODY
@@ -177,7 +177,7 @@ def orphan_order_items(order_items_clean: DataFrame, orders: DataFrame, products
     return tagged.groupBy(F.col("t.kind").alias("kind")).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.count_distinct(F.col("t.id")).alias("distinct_ids"),
-        round_money(exact_sum_decimal("total_price")).alias("revenue"),
+        exact_money_sum("total_price").alias("revenue"),
     )
 
 
@@ -429,10 +429,13 @@ FROM customers_dedup GROUP BY age_group
 AGE_BAND_PROFILE_SQL = _age_band_sql()
 
 
-def write_quarantine(flagged: DataFrame, path: str) -> tuple[str, str]:
-    """Write flagged rows once, split into ``status=accepted`` and
-    ``status=quarantined`` folders; returns the two table paths."""
-    status = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    base = path.rstrip("/")
-    return f"{base}/status=accepted", f"{base}/status=quarantined"
+def write_quarantine(flagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write flagged rows once, split by whether they have a reason; returns the accepted and the quarantined table.
+
+    Either may be empty. All columns of the input come back, the order's own status included.
+    """
+    parted = flagged.withColumn("_verdict", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
+    parted.write.mode("overwrite").partitionBy("_verdict").parquet(path)
+    stored = flagged.sparkSession.read.schema(parted.schema).parquet(path)
+    accepted, quarantined = (stored.filter(F.col("_verdict") == v).drop("_verdict") for v in ("accepted", "quarantined"))
+    return accepted, quarantined

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_sum_decimal, order_value_band, round_money
+from tillroll.functions import exact_money_sum, exact_sum_decimal, order_value_band, round_money
 from tillroll.functions import sql as q
 from tillroll.operators.ranking import value_ranks
 from tillroll.operators.reference_sql import with_views
@@ -19,7 +19,7 @@ def _dated(orders: DataFrame) -> DataFrame:
 def monthly_sales_current_orders(orders_latest: DataFrame) -> DataFrame:
     """Monthly revenue counting each order once, by its latest version."""
     return _dated(orders_latest).groupBy("order_year", "order_month").agg(
-        round_money(exact_sum_decimal("total_amount")).alias("total_revenue"),
+        exact_money_sum("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).alias("order_count"),
         F.count(F.when(F.col("status") == "cancelled", True)).alias("cancelled_count"),
     )
@@ -29,7 +29,7 @@ def order_status_funnel(orders_latest: DataFrame) -> DataFrame:
     """Orders and revenue per month and current status, with the month share."""
     per = _dated(orders_latest).groupBy("order_year", "order_month", "status").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_money(exact_sum_decimal("total_amount")).alias("revenue"),
+        exact_money_sum("total_amount").alias("revenue"),
     )
     # The month total is a window over the aggregated (month, status) rows.
     month = Window.partitionBy("order_year", "order_month")
@@ -58,7 +58,7 @@ def sales_rollup(orders_clean: DataFrame) -> DataFrame:
     rolled = df.rollup("order_year", "order_month").agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("order_rows"),
-        round_money(exact_sum_decimal("total_amount")).alias("revenue"),
+        exact_money_sum("total_amount").alias("revenue"),
     )
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("all")
     return rolled.select(level.alias("level"), "order_year", "order_month", "order_rows", "revenue")
@@ -119,8 +119,8 @@ def category_month_revenue(enriched_order_lines: DataFrame) -> DataFrame:
     )
     return df.groupBy("category", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("lines"),
-        round_money(exact_sum_decimal("quantity")).alias("units"),
-        round_money(exact_sum_decimal("total_price")).alias("revenue"),
+        exact_money_sum("quantity").alias("units"),
+        exact_money_sum("total_price").alias("revenue"),
     )
 
 
@@ -149,7 +149,7 @@ def order_value_bands(orders_latest: DataFrame) -> DataFrame:
     df = _dated(orders_latest).withColumn("band", order_value_band(F.col("total_amount")))
     return df.groupBy("order_year", "band").agg(
         F.count(F.lit(1)).alias("orders"),
-        round_money(exact_sum_decimal("total_amount")).alias("revenue"),
+        exact_money_sum("total_amount").alias("revenue"),
     )
 
 
@@ -190,7 +190,7 @@ def product_return_rates(order_items_dedup: DataFrame, orders_latest: DataFrame)
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("status") == "returned", True)).alias("returned_lines"),
         F.count(F.when(F.col("status") == "cancelled", True)).alias("cancelled_lines"),
-        round_money(exact_sum_decimal(F.when(F.col("status") == "returned", F.col("total_price")))).alias("returned_revenue"),
+        exact_money_sum(F.when(F.col("status") == "returned", F.col("total_price"))).alias("returned_revenue"),
     )
     return agg.withColumn("return_rate", F.col("returned_lines") / F.col("lines"))
 
@@ -203,7 +203,7 @@ def payment_method_mix(orders_latest: DataFrame) -> DataFrame:
         "order_year", "order_month", "payment_method"
     ).agg(
         F.count(F.lit(1)).alias("orders"),
-        round_money(exact_sum_decimal("total_amount")).alias("revenue"),
+        exact_money_sum("total_amount").alias("revenue"),
     )
     month = Window.partitionBy("order_year", "order_month")
     return per.withColumn("share", F.col("orders") / F.sum("orders").over(month))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions import exact_sum_decimal, round_money
+from tillroll.functions import exact_sum_decimal, outlier_sum, round_mean, round_money, round_total
 from tillroll.operators import cleaning, metrics
 from tillroll.sources.tables import RAW_SCHEMAS
 from tillroll.streaming import keyed_table
@@ -73,6 +73,7 @@ def monthly_sales_changes(raw_orders: DataFrame) -> DataFrame:
     clean = cleaning.clean_orders(raw_orders).where(F.col("order_year").isNotNull())
     return clean.groupBy(*MONTH_KEYS).agg(
         exact_sum_decimal("total_amount").alias("revenue_exact"),
+        outlier_sum("total_amount").alias("revenue_outliers"),
         F.count("order_id").alias("order_count"),
     )
 
@@ -84,7 +85,7 @@ def maintain_monthly_sales(raw_orders: DataFrame, table_path: str, checkpoint: s
 def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
     t = keyed_table.read_latest(spark, table_path, MONTH_KEYS)
     return t.select(
-        "order_year", "order_month", round_money(F.col("revenue_exact")).alias("total_revenue"), "order_count"
+        "order_year", "order_month", round_total("revenue_exact", "revenue_outliers").alias("total_revenue"), "order_count"
     )
 
 
@@ -94,6 +95,7 @@ def customer_metrics_changes(raw_orders: DataFrame) -> DataFrame:
     clean = cleaning.clean_orders(raw_orders).where(F.col("customer_id").isNotNull())
     return clean.groupBy("customer_id").agg(
         exact_sum_decimal("total_amount").alias("spent_exact"),
+        outlier_sum("total_amount").alias("spent_outliers"),
         F.count("total_amount").alias("order_count"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
@@ -106,12 +108,11 @@ def maintain_customer_metrics(raw_orders: DataFrame, table_path: str, checkpoint
 
 def read_customer_metrics(spark: SparkSession, table_path: str, customers_clean: DataFrame) -> DataFrame:
     t = keyed_table.read_latest(spark, table_path, ("customer_id",))
-    avg = F.col("spent_exact").cast("decimal(38,12)") / F.when(F.col("order_count") != 0, F.col("order_count")).cast("decimal(20,0)")
     totals = t.select(
         "customer_id",
-        round_money(F.col("spent_exact")).alias("total_spent"),
+        round_total("spent_exact", "spent_outliers").alias("total_spent"),
         "order_count",
-        round_money(avg).alias("ave_order_value"),
+        round_mean("spent_exact", "spent_outliers", "order_count").alias("ave_order_value"),
         "first_order", "last_order",
     )
     dim = customers_clean.select("customer_id", "age_group")
@@ -124,7 +125,9 @@ def product_metrics_changes(raw_order_items: DataFrame) -> DataFrame:
     clean = cleaning.clean_order_items(raw_order_items).where(F.col("product_id").isNotNull())
     return clean.groupBy("product_id").agg(
         exact_sum_decimal("quantity").alias("quantity_exact"),
+        outlier_sum("quantity").alias("quantity_outliers"),
         exact_sum_decimal("total_price").alias("revenue_exact"),
+        outlier_sum("total_price").alias("revenue_outliers"),
         F.count("order_id").alias("number_of_orders"),
     )
 
@@ -137,8 +140,8 @@ def read_product_metrics(spark: SparkSession, table_path: str, products_clean: D
     t = keyed_table.read_latest(spark, table_path, ("product_id",))
     totals = t.select(
         "product_id",
-        round_money(F.col("quantity_exact")).alias("total_quantity_sold"),
-        round_money(F.col("revenue_exact")).alias("total_revenue"),
+        round_total("quantity_exact", "quantity_outliers").alias("total_quantity_sold"),
+        round_total("revenue_exact", "revenue_outliers").alias("total_revenue"),
         "number_of_orders",
     )
     dim = products_clean.select("product_id", "product_name", "category", "price")
