@@ -32,7 +32,7 @@ from tillroll.session import scratch_path
 COORDINATES = 64
 PREFIX = 12
 SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1, 1)
-BLOCK = 512
+BLOCK = 1024
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
