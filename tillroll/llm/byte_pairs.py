@@ -23,7 +23,7 @@ from tillroll.llm.batches import gather, map_text, mix
 # How the vocabulary's texts are split before merging, with Unicode white space spelled out.
 SPACE = r"\t-\r \x85\xa0  -     　"
 PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -181,11 +181,10 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
         coder = shared.value
         ids, starts = coder.encode(part.column("text"))
-        every = ids.tolist()
-        decoded = [coder.decode(every[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        decoded = [coder.decode(ids[a:b].tolist()) for a, b in zip(starts[:-1], starts[1:])]
         return {
             "ids": pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids)),
             "decoded": pa.array(decoded, pa.binary()),
         }
 
-    return map_text(docs, {"ids": ArrayType(IntegerType()), "decoded": BinaryType()}, work)
+    return map_text(docs, {"ids": ArrayType(IntegerType()), "decoded": BinaryType()}, work, max_bytes=16 << 20)
