@@ -40,7 +40,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = fold(5) == 0
-    model = toxicity.learn_toxicity(docs.join(labels.filter(~held_out), "doc_id"))
+    known = labels.filter(~held_out & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(toxicity.SAMPLE_ROWS)
+    model = toxicity.learn_toxicity(docs.join(F.broadcast(sample), "doc_id"))  # no more than SAMPLE_ROWS small rows
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
