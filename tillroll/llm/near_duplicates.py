@@ -6,6 +6,8 @@ to find candidates: two sets at the wanted similarity share a value in the
 prefix all but surely. Merging counts the matching coordinates of a candidate
 over the whole signature and drops it below a threshold that similar sets
 practically never miss. What is left is confirmed on the full shingle sets.
+Lists are kept apart by the size of the sets, as sets of very different sizes
+cannot be similar.
 
 A posting list may hold a third of all documents, so pairs are not listed within
 it. A set is first compared only with two centres of its lists, and what this
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType
 
 from tillroll.llm.batches import NULL_ID, Words, document_key, map_text, mix, sorted_groups, window_hashes
 from tillroll.llm.components import connected_components
@@ -60,33 +62,39 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return mix(least)
 
 
-def _sketch(docs: DataFrame, width: int) -> DataFrame:
+def size_classes(size: int, percent: int) -> list[int]:
+    """The classes (powers of two) from a set's own size to that of the largest set that can be ``percent`` % similar."""
+    return list(range(np.frexp(size)[1], np.frexp(size * 100 / percent)[1] + 1))
+
+
+def _sketch(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        sizes, keys, marks, posts = [], [], [], []
-        place = np.arange(PREFIX, dtype=np.uint64)
+        sizes, keys, marks, heads, classes = [], [], [], [], []
         for shingles in shingle_sets(part.column("text"), width):
             sizes.append(len(shingles))
             if not len(shingles):
-                keys.append(None), marks.append(None), posts.append(None)
+                keys.append(None), marks.append(None), heads.append(None), classes.append(None)
                 continue
             least = signature(shingles)
             keys.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-            marks.append(least.astype(np.uint16).tobytes())
-            posts.append(mix(least[:PREFIX] + place).view(np.int64))
+            marks.append(least.astype(np.uint8).tobytes())
+            heads.append(least[:PREFIX].view(np.int64))
+            classes.append(size_classes(len(shingles), percent))
         return {
             "n_shingles": pa.array(sizes, pa.int64()),
             "node": pa.array(keys, pa.binary()),
             "marks": pa.array(marks, pa.binary()),
-            "posts": pa.array(posts, pa.list_(pa.int64())),
+            "heads": pa.array(heads, pa.list_(pa.int64())),
+            "classes": pa.array(classes, pa.list_(pa.int32())),
         }
 
-    added = {"n_shingles": LongType(), "node": BinaryType(), "marks": BinaryType(), "posts": ArrayType(LongType())}
+    added = {"n_shingles": LongType(), "node": BinaryType(), "marks": BinaryType(), "heads": ArrayType(LongType()), "classes": ArrayType(IntegerType())}
     return map_text(docs.withColumn("print", F.xxhash64("text")), added, work, keep=["doc", "print"])
 
 
 def _matches(left: pa.Array, right: pa.Array) -> np.ndarray:
     """How many signature coordinates agree, row by row."""
-    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, COORDINATES) for x in (left, right))
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, COORDINATES) for x in (left, right))
     return (a == b).sum(axis=1)
 
 
@@ -98,12 +106,14 @@ class _Search:
         self.spark, self.folder, self.tables = docs.sparkSession, scratch_path(docs.sparkSession, "near"), 0
         share = percent / 100
         self.least = max(1, int(COORDINATES * share - 6 * (COORDINATES * share * (1 - share)) ** 0.5))
-        self.sketches = self.table(_sketch(docs, width))
+        self.sketches = self.table(_sketch(docs, width, percent))
         nodes = self.sketches.filter("node is not null").groupBy("node")
         self.nodes = self.table(
-            nodes.agg(F.min(F.struct("doc", "print")).alias("own"), F.first("marks").alias("marks"), F.first("posts").alias("posts"))
+            nodes.agg(F.min(F.struct("doc", "print")).alias("own"), *(F.first(c).alias(c) for c in ("marks", "heads", "classes")))
         )
-        postings = self.nodes.select("node", F.explode("posts").alias("post"))
+        postings = self.nodes.select("node", "heads", F.explode("classes").alias("class"))
+        postings = postings.select("node", "class", F.posexplode("heads").alias("place", "head"))
+        postings = postings.select("node", "place", F.xxhash64("place", "head", "class").alias("post"))
         shared = self.table(postings.groupBy("post").count().filter("count > 1").select("post"))
         self.postings = self.table(postings.join(shared, "post"))
         self.texts: list[DataFrame] = []
@@ -136,13 +146,14 @@ class _Search:
         Signatures first show which sets have a possible partner there (a pair
         counts only in the first list that it shares); only their texts follow.
         """
-        members = self.open_members().join(self.nodes.select("node", "marks", "posts"), "node")
+        heads = F.transform("heads", lambda head: head.bitwiseAND(2**31 - 1).cast("int")).alias("heads")
+        members = self.open_members().join(self.nodes.select("node", "marks", heads), "node")
         blocks = F.ceil(F.col("size") / BLOCK)
         own = F.pmod(F.xxhash64("node"), blocks)
         ends = lambda k: F.struct(F.least(own, k).alias("i"), F.greatest(own, k).alias("j"))
         members = members.withColumn("at", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), ends)))
         members = members.withColumn("task", F.xxhash64("post", "at.i", "at.j"))
-        members = members.select("task", "post", "node", "root", "marks", "posts").repartition("task").sortWithinPartitions("task")
+        members = members.select("task", "place", "node", "root", "marks", "heads").repartition("task").sortWithinPartitions("task")
         least, width, percent = self.least, self.width, self.percent
 
         def promising(batches):
@@ -150,14 +161,14 @@ class _Search:
                 roots = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
                 if (roots == roots[0]).all():
                     continue
-                marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint16).reshape(-1, COORDINATES)
-                posts = group.column("posts").combine_chunks().flatten().to_numpy().reshape(-1, PREFIX)
-                place = int(np.argmax(posts[0] == group.column("post")[0].as_py()))
+                marks = np.frombuffer(b"".join(group.column("marks").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+                heads = group.column("heads").combine_chunks().flatten().to_numpy().reshape(-1, PREFIX)
+                place = group.column("place")[0].as_py()
                 found = np.zeros(len(roots), bool)
                 for k in range(len(roots) - 1):
                     near = (roots[k + 1 :] != roots[k]) & ((marks[k + 1 :] == marks[k]).sum(axis=1) >= least)
                     if place:
-                        near &= ~(posts[k + 1 :, :place] == posts[k, :place]).any(axis=1)
+                        near &= ~(heads[k + 1 :, :place] == heads[k, :place]).any(axis=1)
                     found[k] |= near.any()
                     found[k + 1 :] |= near
                 if found.any():
