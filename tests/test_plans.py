@@ -39,6 +39,10 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
     plan = plan_of(jobs.customer_metrics(spark, sf001))
     for s in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert "first_name" not in s and "status" not in s and "phone" not in s
+    for name in ("product_rating_summary", "customer_review_activity", "category_month_revenue"):
+        schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(getattr(jobs, name)(spark, sf001)))
+        read = {column for s in schemas for column in re.findall(r"(\w+):", s)}
+        assert read and not read & {"review_text", "title", "description"}, name
 
 
 def test_metric_tables_are_written_in_key_order(spark, sf001, scratch_dir):

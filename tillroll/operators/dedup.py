@@ -88,18 +88,18 @@ def products_dedup(products_clean: DataFrame) -> DataFrame:
 
 
 def first_catalogue_row(products_clean: DataFrame) -> DataFrame:
-    """One catalogue row per product id: the first by sku, name, category."""
-    cols = products_clean.columns
+    """One catalogue row per product id, without its description: the first by sku, name, category."""
+    cols = [c for c in products_clean.columns if c != "description"]
     order = [F.col("sku"), F.col("product_name"), F.col("category")] + [
-        F.col(c) for c in cols if c not in ("product_id", "sku", "product_name", "category", "description")
+        F.col(c) for c in cols if c not in ("product_id", "sku", "product_name", "category")
     ]
     return _pick_first(products_clean.where(F.col("product_id").isNotNull()), "product_id", order, cols)
 
 
 def reviews_once(reviews_clean: DataFrame) -> DataFrame:
-    """Reviews kept once per review id (rows sharing an id are copies)."""
-    cols = reviews_clean.columns
-    order = [F.col(c) for c in cols if c not in ("review_id", "review_text", "title")]
+    """Reviews kept once per review id (rows sharing an id are copies), without their title and text."""
+    cols = [c for c in reviews_clean.columns if c not in ("review_text", "title")]
+    order = [F.col(c) for c in cols if c != "review_id"]
     return _pick_first(reviews_clean, "review_id", order, cols)
 
 
