@@ -33,6 +33,7 @@ COORDINATES = 64
 PREFIX = 12
 SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, -1, 1)
 BLOCK = 1024
+FILTER_WORDS = 1 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -90,6 +91,20 @@ def _matches(left: pa.Array, right: pa.Array) -> np.ndarray:
     return (a == b).sum(axis=1)
 
 
+def passing(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose keys may be among the wanted ones, found without a shuffle of ``rows``; a join on the keys must follow.
+
+    The wanted keys set bits in a map of at most ``FILTER_WORDS`` words of 64
+    bits, small enough to broadcast whatever the input. No wanted row is lost. Of
+    the others few pass up to some ten million wanted keys, and more beyond.
+    """
+    key = F.xxhash64(*keys)
+    word, bit = F.pmod(key, F.lit(FILTER_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(key, 32), F.lit(64)).cast("int"))
+    place = lambda df: df.withColumn("word", word).withColumn("bit", bit)
+    bits = place(wanted).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return place(rows).join(F.broadcast(bits), "word").filter(F.col("bits").bitwiseAND(F.col("bit")) != 0).drop("word", "bit", "bits")
+
+
 class _Search:
     """The rounds of one search; every intermediate is a table in a shared folder."""
 
@@ -105,7 +120,7 @@ class _Search:
         )
         postings = self.nodes.select("node", F.explode("posts").alias("post"))
         shared = self.table(postings.groupBy("post").count().filter("count > 1").select("post"))
-        self.postings = self.table(postings.join(shared, "post"))
+        self.postings = self.table(passing(postings, shared, "post").join(shared, "post"))
         self.texts: list[DataFrame] = []
         self.groups: DataFrame | None = None
 
@@ -210,25 +225,25 @@ class _Search:
         for known in self.texts:
             nodes = nodes.join(known.select("node"), "node", "left_anti")
         wanted = self.table(nodes.join(self.nodes, "node").select("node", "own.doc", "own.print"))
-        docs = self.docs.withColumn("print", F.xxhash64("text"))
-        self.texts.append(self.table(docs.join(wanted, ["doc", "print"]).select("node", "text").dropDuplicates(["node"])))
+        docs = passing(self.docs.withColumn("print", F.xxhash64("text")), wanted, "doc", "print")
+        self.texts.append(self.table(docs.join(wanted, ["doc", "print"]).dropDuplicates(["doc", "print"]).select("node", "text")))
         return reduce(DataFrame.unionAll, self.texts)
 
     def confirmed(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose full sets are similar enough."""
         pairs = self.table(pairs)
         texts = self.texts_of(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"))
-        both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "text"), "b")
+        both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
         width, percent = self.width, self.percent
 
         def linked(part: pa.RecordBatch) -> dict[str, pa.Array]:
             found = []
-            for a, b in zip(shingle_sets(part.column("left"), width), shingle_sets(part.column("text"), width)):
+            for a, b in zip(shingle_sets(part.column("left"), width), shingle_sets(part.column("right"), width)):
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(100 * shared >= percent * (len(a) + len(b) - shared))
             return {"linked": pa.array(found, pa.bool_())}
 
-        return self.table(map_text(both, {"linked": BooleanType()}, linked, keep=["a", "b"]).filter("linked").select("a", "b"))
+        return self.table(map_text(both, {"linked": BooleanType()}, linked, text="right", keep=["a", "b"]).filter("linked").select("a", "b"))
 
     def merge(self, links: DataFrame) -> None:
         """Merge the groups that the links connect."""
