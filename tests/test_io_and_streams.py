@@ -185,8 +185,34 @@ def test_command_line_refresh_over_a_csv_raw_zone(spark, sf001, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     for name, df in load_shop_exports(spark, sf001).items():
         csv_writer(df).save(os.path.join(lake, "raw-data", f"{name}.csv"))
-    assert main(["refresh", "--lake", lake]) == 0
+    assert main(["refresh", "--lake", lake, "--as-of", "2025-01-01"]) == 0
     back = spark.read.parquet(os.path.join(lake, "processed", "metrics", "monthly_sales"))
     assert same_rows(jobs.monthly_sales(spark, sf001), back)
     cm = spark.read.parquet(os.path.join(lake, "processed", "metrics", "customer_metrics"))
     assert same_rows(jobs.customer_metrics(spark, sf001), cm)
+
+
+def test_command_line_refresh_takes_a_reporting_date(spark, sf001, scratch_dir):
+    from tillroll.__main__ import main
+    from tillroll.sources import load_shop_exports
+
+    lake = os.path.join(scratch_dir, "dated-lake")
+    csv_writer(load_shop_exports(spark, sf001)["customers"]).save(os.path.join(lake, "raw-data", "customers.csv"))
+    oldest = []
+    for day in ("2025-01-01", "2035-01-01"):
+        main(["refresh", "--lake", lake, "--as-of", day])
+        clean = spark.read.parquet(os.path.join(lake, "processed", "customers_clean"))
+        oldest.append(clean.agg({"age": "max"}).first()[0])
+    assert oldest[1] == oldest[0] + 10
+
+
+def test_command_line_lands_dropped_files(spark, scratch_dir):
+    from tillroll.__main__ import main
+
+    drop, lake = os.path.join(scratch_dir, "drop"), os.path.join(scratch_dir, "landed-lake")
+    os.makedirs(drop)
+    with open(os.path.join(drop, "products.csv"), "w") as file:  # made up for the test
+        file.write("product_id,title\n1,Lamp\n2,\"Desk, oak\"\n")
+    assert main(["land", drop, "--lake", lake]) == 0
+    landed = spark.read.csv(os.path.join(lake, "raw-data", "products.csv"), header=True)
+    assert sorted(map(tuple, landed.collect())) == [("1", "Lamp"), ("2", "Desk, oak")]

@@ -1,12 +1,14 @@
-"""Command line: run the nightly refresh or any named job.
+"""Command line: land dropped files, run the nightly refresh or any named job.
 
-    python -m tillroll refresh --lake s3a://shop-lake [--raw-format csv] [--out-format parquet]
+    python -m tillroll land /data/drop --lake s3a://shop-lake
+    python -m tillroll refresh --lake s3a://shop-lake [--as-of 2025-01-31] [--raw-format csv] [--out-format parquet]
     python -m tillroll job customer_metrics /data/exports --out /data/reports/customer_metrics
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -14,7 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def _session(master: str | None) -> SparkSession:
-    builder = SparkSession.builder.appName("tillroll")
+    # ANSI mode makes a malformed date stop the refresh instead of becoming null
+    builder = SparkSession.builder.appName("tillroll").config("spark.sql.ansi.enabled", "true").config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -34,8 +37,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
 
+    land = sub.add_parser("land", help="copy the CSV files of a drop folder into the lake's raw zone")
+    land.add_argument("drop", help="folder with the CSV files")
+    land.add_argument("--lake", required=True, help="lake root; files go to its raw-data/")
+
     ref = sub.add_parser("refresh", help="clean, derive and publish the eight lake tables")
     ref.add_argument("--lake", required=True, help="lake root holding raw-data/ and processed/")
+    ref.add_argument("--as-of", type=dt.date.fromisoformat, help="reporting date for ages (default: today in UTC)")
     ref.add_argument("--raw-format", default="csv", choices=["csv", "parquet"])
     ref.add_argument("--out-format", default="parquet", choices=["csv", "parquet"])
 
@@ -46,14 +54,21 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = _session(args.master)
+    if args.command == "land":
+        from tillroll.sources.landing import land_csv_files
+
+        landed = land_csv_files(spark, args.drop, args.lake, raise_on_failure=False)
+        landed.report(spark).show(truncate=False)
+        return 0 if landed.ok else 1
     if args.command == "refresh":
         from tillroll.plans import refresh
         from tillroll.sources import load_tables, raw_zone_paths
 
         suffix = ".csv" if args.raw_format == "csv" else ".parquet"
         raw = load_tables(spark, raw_zone_paths(args.lake, suffix), args.raw_format)
+        as_of = dt.datetime.combine(args.as_of or dt.datetime.now(dt.timezone.utc).date(), dt.time())
         try:
-            run = refresh.refresh(spark, raw, args.lake, fmt=args.out_format)
+            run = refresh.refresh(spark, raw, args.lake, fmt=args.out_format, as_of=as_of)
         except refresh.RefreshFailed as failed:
             failed.run.report(spark).show(truncate=False)
             return 1
