@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import language, line_runs, near_duplicates, queries, substrings
-from tillroll.llm.batches import document_key
 from tillroll.session import scratch_path
 
 
@@ -32,10 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: one row that bears the group's smallest id."""
-    grouped = near_duplicates.group_near_duplicates(docs)
-    kept = grouped.filter("kept").select(document_key().alias("_doc")).distinct()
-    return docs.withColumn("_doc", document_key()).join(kept, "_doc").dropDuplicates(["_doc"]).select(docs.columns)
+    """Keep one row of each group of near duplicates, whatever ids its rows bear."""
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

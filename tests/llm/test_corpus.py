@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, quality, substrings, toxicity, vector_graph
 
 SCHEMA = "doc_id long, text string, n_lines string, n_words string, score string"
@@ -92,6 +93,17 @@ def test_near_duplicates(docs, rows, monkeypatch):
     assert sorted((_rank(r[0]), r[1], _rank(r[2]), r[3]) for r in found) == expected
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up texts: copies and different texts under missing and repeated ids.
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcd")
+    rows = [(None, one), (None, two), (None, two + " x"), (5, one), (7, three), (7, four), (7, four), (8, four + " y"), (None, ""), (None, ""), (9, None)]
+    docs = spark.createDataFrame([(*r, "en", 1) for r in rows], "doc_id long, text string, lang string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter((r.doc_id, (r.text or "")[:1]) for r in kept.collect())
+    assert found == {(None, "a"): 1, (None, "b"): 1, (7, "c"): 1, (7, "d"): 1, (None, ""): 2, (9, ""): 1}
+
+
 def test_byte_pairs_round_trip(docs, rows):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     import tiktoken

@@ -252,6 +252,13 @@ class _Search:
             self.groups = connected_components(reduce(DataFrame.unionAll, [*known, links]))
 
 
+def _searched(docs: DataFrame, width: int, percent: int) -> _Search:
+    search = _Search(docs.select(document_key().alias("doc"), "text"), width, percent)
+    search.merge(search.confirmed(search.star_pairs()))
+    search.merge(search.compared_lists())
+    return search
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -262,9 +269,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     each by its own text; a missing doc_id ranks below all others and comes back
     as null.
     """
-    search = _Search(docs.select(document_key().alias("doc"), "text"), width, percent)
-    search.merge(search.confirmed(search.star_pairs()))
-    search.merge(search.compared_lists())
+    search = _searched(docs, width, percent)
     found = search.sketches.select("doc", "n_shingles", "node")
     if search.groups is not None:
         found = found.join(search.groups, "node", "left")
@@ -277,3 +282,21 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     return found.select(
         shown("doc").alias("doc_id"), "n_shingles", shown("first").alias("component_id"), (F.col("doc") == F.col("first")).alias("kept")
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each group of near duplicates, and every row without words.
+
+    Groups are those of :func:`group_near_duplicates`. Each row is judged by its
+    own text, so rows that share a doc_id, or have none, stay if their texts
+    differ. The row with the group's smallest doc_id is kept.
+    """
+    search = _searched(docs, width, percent)
+    nodes = search.nodes.select("node", "own")
+    nodes = nodes.withColumn("root", F.col("node")) if search.groups is None else nodes.join(search.groups, "node", "left")
+    firsts = nodes.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("own").alias("own"))
+    kept = search.table(firsts.select(F.col("own.doc").alias("_doc"), F.col("own.print").alias("_print")))
+    has_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]")
+    rows = docs.filter(has_words).withColumn("_doc", document_key()).withColumn("_print", F.xxhash64("text"))
+    firsts = rows.join(kept, ["_doc", "_print"]).dropDuplicates(["_doc", "_print"]).select(docs.columns)
+    return firsts.unionAll(docs.filter(~has_words))
