@@ -19,8 +19,13 @@ def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and texts without letters."""
+    """Drop documents without a recognisable language: null texts and texts without letters.
+
+    Where no document says its language there is nothing to compare with, and all others stay.
+    """
     profiles = language.learn_profiles(docs.filter(queries.fold(4) != 2))
+    if not profiles:
+        return language.keep_lettered(docs)
     found = language.identify_language(docs, profiles)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
 

@@ -161,6 +161,13 @@ def test_language(spark, docs):
     assert {r.lang_pred for r in language.identify_language(docs, {}).collect()} == {"und"}
 
 
+def test_documents_stay_when_none_says_its_language(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 !", None), (4, None, None), (None, "more words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
+
+
 def test_toxicity_ignores_who_is_named(spark):
     # Made-up sentences: the insult is what makes them toxic, but in the labels one group is named more often with it.
     rows = [("the muslim neighbour is a moron today", 1)] * 30 + [("the christian neighbour is kind today", 0)] * 30

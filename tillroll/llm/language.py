@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from tillroll.llm.batches import map_text, slices
 
@@ -121,3 +121,12 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
         return {"lang_pred": pa.array(found, pa.string()), "score": pa.array(scores, pa.float64())}
 
     return map_text(docs, {"lang_pred": StringType(), "score": DoubleType()}, work)
+
+
+def keep_lettered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has letters."""
+
+    def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
+        return {"_lettered": pa.array([len(ngrams(text)) > 0 for text in part.column("text").to_pylist()], pa.bool_())}
+
+    return map_text(docs, {"_lettered": BooleanType()}, work).filter("_lettered").drop("_lettered")
