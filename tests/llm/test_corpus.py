@@ -185,6 +185,15 @@ def test_quality_learns_from_both_views(spark):
     assert all(r.predicted == (0 if r.text.startswith("BUY") else 1) for r in scored)
 
 
+def test_quality_sample_is_bounded_and_finds_rare_labels(spark):
+    # Made-up documents: many without a text, many with the same one, and few labels.
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id % 3 = 0, null, 'same') as text", "'en' as lang", "'s' as source", "4L as n_chars")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(5)], "doc_id long, quality int")
+    drawn = quality.draw_sample(docs.unionAll(docs.filter("doc_id < 100")), labels, sample_rows=50).collect()
+    assert sorted(r.quality for r in drawn if r.quality is not None) == [0, 0, 0, 1, 1]
+    assert len(drawn) == 55 and 5 < sum(r.text is None for r in drawn) < 30
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_runs.drop_repeated_lines(none).count() == 0

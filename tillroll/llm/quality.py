@@ -96,15 +96,34 @@ def _with_features(docs: DataFrame, keep: list[str]) -> DataFrame:
     return map_text(docs, {"text_view": ArrayType(DoubleType()), "record_view": ArrayType(DoubleType())}, work, keep=keep)
 
 
-def co_train(docs: DataFrame, rounds: int = 4, share: float = 0.1, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+def draw_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """At most ``sample_rows`` labelled and as many unlabelled rows of ``docs``, with their ``quality``.
+
+    Both kinds are drawn by a hash of doc_id before any text is read, so labelled
+    rows are found however few they are. Rows that share an id and a label count
+    as one; rows without an id are not drawn.
+    """
+    known = labels.filter("doc_id is not null and quality is not null").select("doc_id", "quality").distinct()
+    ids = docs.filter("doc_id is not null").select("doc_id").distinct().join(known, "doc_id", "left")
+    labelled = F.col("quality").isNotNull()
+    counts = {r["labelled"]: r["count"] for r in ids.groupBy(labelled.alias("labelled")).count().collect()}
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**31))
+    drawn = []
+    for kind, has_label in ((labelled, True), (~labelled, False)):
+        most = int(2**31 * min(1.0, (1.1 * sample_rows + 100) / max(1, counts.get(has_label, 0))))
+        drawn.append(ids.filter(kind & (place < most)).orderBy(place, "doc_id", "quality").limit(sample_rows))
+    sides = ["text", "lang", "source", "n_chars"]
+    rows = docs.select("doc_id", *sides).join(F.broadcast(drawn[0].unionAll(drawn[1])), "doc_id")  # no more than twice sample_rows small rows
+    return rows.groupBy("doc_id", "quality").agg(F.min(F.struct(*sides)).alias("row")).select("row.*", "quality")
+
+
+def co_train(docs: DataFrame, rounds: int = 4, share: float = 0.1) -> QualityModel:
     """Learn from ``docs`` (text, lang, source, n_chars, quality 0/1 or null for no label).
 
-    Uses about ``sample_rows`` rows chosen by hash. In each round each view
-    passes on the ``share`` of the unlabelled rows that it is surest about.
+    Uses every row, so a large table needs :func:`draw_sample` first. In each
+    round each view passes on the ``share`` of the unlabelled rows that it is
+    surest about.
     """
-    rows = docs.count()
-    if rows > sample_rows:
-        docs = docs.filter(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * sample_rows / rows))
     sample = _with_features(docs, keep=["quality"]).toPandas()
     y = sample["quality"].to_numpy(float, na_value=np.nan)
     known = np.flatnonzero(~np.isnan(y))

@@ -97,5 +97,5 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text", "lang", "source", "n_chars")
     labels = _table(spark, folder, "labels").select("doc_id", "quality")
     held_out = fold(5) == 0
-    model = quality.co_train(docs.filter(~held_out).join(labels, "doc_id", "left"))
+    model = quality.co_train(quality.draw_sample(docs.filter(~held_out), labels))
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
