@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tillroll.operators import metrics, quality, sessions
+from tillroll import jobs
+from tillroll.operators import customers, metrics, quality, sales, sessions
 
 DAY = dt.datetime(2024, 5, 1, 12)
 
@@ -25,6 +26,21 @@ def test_infinite_and_oversized_amounts_count(spark):
     }
 
 
+def test_reports_count_oversized_amounts(spark, monkeypatch):
+    orders = _orders(spark, [(1, 1e20, DAY), (2, 2.5, DAY), (None, 1.0, DAY)])
+    buyers = spark.createDataFrame([(2,)], "customer_id long")
+    assert tuple(quality.revenue_reconciliation(orders, buyers).first())[2:] == (1e20, 2.5, 1e20, 1.0)
+    assert quality.orphan_orders(orders, buyers).first().spend == 1e20
+    monkeypatch.setattr(jobs, "orders_clean", lambda spark, folder: orders)
+    assert tuple(jobs.round_metric(spark, "").first())[2:] == ("1.0E20", 1e20)
+    lines = spark.createDataFrame([(0, 1e20, 1e20), (1, 2.0, 2.5), (2, 1.0, 1e20)], "order_id long, quantity double, total_price double")
+    found = {r.order_id: (r.lines_total, r.status) for r in quality.order_total_vs_lines(orders, lines).collect()}
+    assert found == {0: (1e20, "match"), 1: (2.5, "match"), 2: (1e20, "mismatch")}
+    assert sales.basket_size_by_month(orders, lines).first().units == 1e20
+    spent = spark.createDataFrame([(1, "adult", 1e20, 2), (2, "adult", 2.0, 2)], "customer_id long, age_group string, total_spent double, order_count long")
+    assert tuple(customers.revenue_by_age_group(spent).first())[3:] == (1e20, 2.5e19)
+
+
 def test_sessions_with_repeated_rows_and_half_seconds(spark):
     half = dt.timedelta(minutes=30, milliseconds=500)
     orders = _orders(spark, [(1, 1.0, DAY), (1, 2.0, DAY), (1, 4.0, DAY + half), (1, 8.0, DAY + half + dt.timedelta(minutes=30))])

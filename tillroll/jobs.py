@@ -26,7 +26,7 @@ from tillroll.operators import (
     sessions,
     sketches,
 )
-from tillroll.functions import exact_sum_decimal, na_to_null, parse_iso_timestamp, parse_number, round_money, strip
+from tillroll.functions import exact_sum_decimal, na_to_null, outlier_sum, parse_iso_timestamp, parse_number, round_total, strip
 from tillroll.plans import refresh, upsert
 from tillroll.session import scratch_path
 from tillroll.sources import landing, load_shop_exports, read_export, read_listing, with_arrival_order
@@ -489,10 +489,10 @@ def rating_category(spark: SparkSession, folder: str) -> DataFrame:
 def round_metric(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue as the exact decimal sum beside its half-to-even cents."""
     df = orders_clean(spark, folder).where(F.col("order_year").isNotNull())
-    return df.groupBy("order_year", "order_month").agg(exact_sum_decimal("total_amount").alias("exact_revenue")).select(
-        "order_year", "order_month", F.col("exact_revenue").cast("string").alias("exact_revenue"),
-        round_money(F.col("exact_revenue")).alias("total_revenue"),
-    )
+    sums = df.groupBy("order_year", "order_month").agg(exact_sum_decimal("total_amount").alias("_exact"), outlier_sum("total_amount").alias("_outliers"))
+    total = round_total("_exact", "_outliers")
+    exact = F.when(F.col("_outliers").isNull(), F.col("_exact").cast("string")).otherwise(total.cast("string"))
+    return sums.select("order_year", "order_month", exact.alias("exact_revenue"), total.alias("total_revenue"))
 
 
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:

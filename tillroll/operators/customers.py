@@ -17,7 +17,9 @@ from tillroll.functions import (
     as_of_literal,
     exact_sum_decimal,
     fractional_days_between,
-    round_money,
+    outlier_sum,
+    round_mean,
+    round_total,
     whole_days_between,
 )
 from tillroll.functions import sql as q
@@ -48,12 +50,12 @@ def revenue_by_age_group(customer_metrics: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customers"),
         F.sum("order_count").cast("long").alias("orders"),
         exact_sum_decimal("total_spent").alias("_rev"),
+        outlier_sum("total_spent").alias("_outliers"),
     )
-    avg = F.col("_rev").cast("decimal(38,12)") / F.when(F.col("orders") != 0, F.col("orders")).cast("decimal(20,0)")
     return agg.select(
         "age_group", "customers", "orders",
-        round_money(F.col("_rev")).alias("revenue"),
-        round_money(avg).alias("avg_order_value"),
+        round_total("_rev", "_outliers").alias("revenue"),
+        round_mean("_rev", "_outliers", "orders").alias("avg_order_value"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillroll.functions import exact_money_sum, exact_sum_decimal, is_na_token, is_number_text, is_padded, round_money
+from tillroll.functions import exact_money_sum, exact_sum_decimal, is_na_token, is_number_text, is_padded, outlier_sum, round_total
 from tillroll.functions import sql as q
 from tillroll.operators.cleaning import with_clean_views
 from tillroll.operators.dedup import ORDER_ITEMS_DEDUP_SQL_BODY, ORDERS_LATEST_SQL_BODY
@@ -191,12 +191,12 @@ def orphan_orders(orders_clean: DataFrame, customers: DataFrame) -> DataFrame:
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     per_buyer = orders_clean.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_rows"),
-        exact_sum_decimal("total_amount").alias("_spend"),
+        exact_money_sum("total_amount").alias("spend"),
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
     return per_buyer.join(known, "customer_id", "left_anti").select(
-        "customer_id", "order_rows", round_money(F.col("_spend")).alias("spend"), "first_order", "last_order"
+        "customer_id", "order_rows", "spend", "first_order", "last_order"
     )
 
 
@@ -209,16 +209,16 @@ def revenue_reconciliation(orders_clean: DataFrame, customers: DataFrame) -> Dat
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct().withColumn("_known", F.lit(True))
     per_buyer = orders_clean.where(F.col("order_date").isNotNull()).groupBy(
         "order_year", "order_month", "customer_id"
-    ).agg(exact_sum_decimal("total_amount").alias("_amt"))
+    ).agg(exact_sum_decimal("total_amount").alias("_amt"), outlier_sum("total_amount").alias("_outliers"))
     df = per_buyer.join(known, "customer_id", "left")
-    amt = F.col("_amt")
     zero = F.lit(0).cast("decimal(38,6)")
 
     def total(cond):
-        return round_money(F.coalesce(F.sum(F.when(cond, amt)), zero).cast("decimal(38,6)"))
+        exact = F.coalesce(F.sum(F.when(cond, F.col("_amt"))), zero).cast("decimal(38,6)")
+        return round_total(exact, F.sum(F.when(cond, F.col("_outliers"))))
 
     return df.groupBy("order_year", "order_month").agg(
-        round_money(F.sum(amt).cast("decimal(38,6)")).alias("all_revenue"),
+        total(F.lit(True)).alias("all_revenue"),
         total(F.col("_known").isNotNull()).alias("known_revenue"),
         total(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("unknown_revenue"),
         total(F.col("customer_id").isNull()).alias("null_customer_revenue"),
@@ -229,22 +229,27 @@ def order_total_vs_lines(orders_latest: DataFrame, order_items_dedup: DataFrame)
     """Each order's stated total against the exact sum of its line totals."""
     lines = order_items_dedup.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         exact_sum_decimal("total_price").alias("_lines"),
+        outlier_sum("total_price").alias("_outliers"),
         F.count(F.lit(1)).alias("line_count"),
     )
     df = orders_latest.select("order_id", "total_amount").join(lines, "order_id", "left")
     line_count = F.coalesce(F.col("line_count"), F.lit(0)).cast("long")
-    lines_total = F.coalesce(F.col("_lines"), F.lit(0).cast("decimal(38,6)"))
+    exact = F.coalesce(F.col("_lines"), F.lit(0).cast("decimal(38,6)"))
+    lines_total = round_total(exact, "_outliers")
     # Compared in exact decimals against the reported (rounded) lines total,
     # so a difference of exactly one cent is a match whatever the values.
-    diff = F.abs(F.col("total_amount").cast("decimal(38,6)") - F.bround(lines_total, 2))
+    # Infinite and oversized totals match when they are equal as doubles.
+    ordinary = F.when(F.col("_outliers").isNull() & (F.abs("total_amount") < 1e18), F.col("total_amount"))
+    diff = F.abs(ordinary.cast("decimal(38,6)") - F.bround(exact, 2))
+    same = F.coalesce(diff <= F.lit(0.01).cast("decimal(38,6)"), F.col("total_amount") == lines_total)
     status = (
         F.when(line_count == 0, "no_lines")
         .when(F.col("total_amount").isNull(), "no_amount")
-        .when(diff <= F.lit(0.01).cast("decimal(38,6)"), "match")
+        .when(same, "match")
         .otherwise("mismatch")
     )
     return df.select(
-        "order_id", "total_amount", round_money(lines_total).alias("lines_total"),
+        "order_id", "total_amount", lines_total.alias("lines_total"),
         line_count.alias("line_count"), status.alias("status"),
     )
 

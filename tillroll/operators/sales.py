@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_money_sum, exact_sum_decimal, order_value_band, round_money
+from tillroll.functions import exact_money_sum, exact_sum_decimal, order_value_band, outlier_sum, round_money
 from tillroll.functions import sql as q
 from tillroll.operators.ranking import value_ranks
 from tillroll.operators.reference_sql import with_views
@@ -129,18 +129,19 @@ def basket_size_by_month(orders_latest: DataFrame, order_items_dedup: DataFrame)
     per_order = order_items_dedup.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_lines"),
         exact_sum_decimal("quantity").alias("_units"),
+        outlier_sum("quantity").alias("_outliers"),
     )
     df = _dated(orders_latest).select("order_id", "order_year", "order_month").join(per_order, "order_id", "inner")
     agg = df.groupBy("order_year", "order_month").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("_lines").cast("long").alias("lines"),
-        F.sum("_units").alias("_u"),
+        (F.sum("_units").cast("double") + F.coalesce(F.sum("_outliers"), F.lit(0.0))).alias("units"),
     )
     return agg.select(
         "order_year", "order_month", "orders", "lines",
-        F.col("_u").cast("double").alias("units"),
+        "units",
         (F.col("lines") / F.col("orders")).alias("avg_lines"),
-        (F.col("_u").cast("double") / F.col("orders")).alias("avg_units"),
+        (F.col("units") / F.col("orders")).alias("avg_units"),
     )
 
 
