@@ -168,6 +168,12 @@ def test_documents_stay_when_none_says_its_language(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
 
 
+def test_a_rare_language_has_a_profile(spark):
+    # Made-up words: one text in 30,000 is in the second language.
+    known = spark.range(30_000).selectExpr("if(id = 7, 'xyz zyx yxz', concat('abc cab ', id)) as text", "if(id = 7, 'xx', 'aa') as lang")
+    assert set(language.learn_profiles(known)) == {"aa", "xx"}
+
+
 def test_toxicity_ignores_who_is_named(spark):
     # Made-up sentences: the insult is what makes them toxic, but in the labels one group is named more often with it.
     rows = [("the muslim neighbour is a moron today", 1)] * 30 + [("the christian neighbour is kind today", 0)] * 30

@@ -21,7 +21,6 @@ from tillroll.llm.batches import map_text, slices
 
 UNKNOWN = "und"
 BLANK = 1
-SAMPLE_ROWS = 20_000
 
 
 @lru_cache(maxsize=1)
@@ -58,19 +57,15 @@ def ranked(text: str | None, size: int) -> np.ndarray:
     return grams[first[np.argsort(-counts, kind="stable")[:size]]]
 
 
-def learn_profiles(docs: DataFrame, size: int = 300, sample_rows: int = SAMPLE_ROWS) -> dict[str, list[int]]:
-    """Profiles of every language in ``docs`` (text, lang), from about ``sample_rows`` rows chosen by hash.
+def learn_profiles(docs: DataFrame, size: int = 300) -> dict[str, list[int]]:
+    """Profiles of every language in ``docs`` (text, lang), counted over all rows so that rare languages have one too.
 
     Rows without a language or a text teach nothing.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", F.col("lang").cast("string").alias("lang"))
-    rows = docs.filter(F.col("lang").isNotNull()).count()
-    if rows > sample_rows:
-        share = int(2**31 * sample_rows / rows)
-        known = known.filter(F.pmod(F.xxhash64("text"), F.lit(2**31)) < share)
 
     def counted(batches):
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", max_bytes=2 << 20):
             langs = np.array(part.column("lang").to_pylist(), dtype=object)
             texts = np.array(part.column("text").to_pylist(), dtype=object)
             for lang in set(langs):
