@@ -7,7 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_pairs, cover_tree, language, line_runs, near_duplicates, packing, quality, substrings, toxicity, vector_graph
+from tillroll.llm import (
+    byte_pairs,
+    conversations,
+    cover_tree,
+    fill_middle,
+    language,
+    licenses,
+    line_runs,
+    near_duplicates,
+    packing,
+    quality,
+    substrings,
+    toxicity,
+    vector_graph,
+)
+from tillroll.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +114,25 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(5) == 0
     model = quality.co_train(quality.draw_sample(docs.filter(~held_out), labels))
     return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and put together again; both texts as digests."""
+    made = fill_middle.move_middles(_table(spark, folder, "documents").select("doc_id", "text"))
+    digests = [F.sha2("text", 256).alias("output_sha256"), F.sha2(fill_middle.restored_text(), 256).alias("restored_sha256")]
+    return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that mend it, and the repaired transcript as a digest."""
+    folder = scratch_path(turns.sparkSession, "conversations")
+    conversations.review_conversations(turns).write.parquet(folder)
+    reviews = turns.sparkSession.read.parquet(folder)
+    digests = conversations.transcript_digests(conversations.repair_conversations(turns, reviews)).withColumnRenamed("conv_id", "own")
+    found = reviews.join(digests, F.col("conv_id").eqNullSafe(F.col("own")), "left").drop("own")
+    return found.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The license names and notices in every document."""
+    return licenses.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
