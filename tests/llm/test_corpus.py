@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,19 @@ def test_repeated_passages(docs, rows, monkeypatch):
         assert sorted((_rank(r[0]), *r[1:]) for r in found) == sorted(expected)
 
 
+def test_passages_with_different_words_stay(spark):
+    """Words whose hashes agree in their lower half are still different words."""
+    words = np.array([f"w{k}" for k in range(300_000)], dtype=object)
+    low = pd.util.hash_array(words, categorize=False).astype(np.uint32)
+    order = np.argsort(low, kind="stable")
+    k = int(np.flatnonzero(np.diff(low[order].astype(np.int64)) == 0)[0])
+    one, other = words[order[k]], words[order[k + 1]]
+    text = " ".join(f"t{k}" for k in range(34))
+    rows = [(1, f"{text} {one}"), (2, f"{text} {other}"), (3, f"{one} {text}"), (4, f"{other} {text}")]
+    kept = substrings.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text, r.n_removed) for r in kept} == {(*r, 0) for r in rows}
+
+
 def test_near_duplicates(docs, rows, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     sets = []

@@ -55,13 +55,18 @@ class FmIndex:
         return both[: len(low)] + shift, both[len(low) :] + shift
 
 
-def repeated_runs(pieces: list[np.ndarray], least: int, depth: int) -> list[list[tuple[int, int]]]:
+def repeated_runs(pieces: list[np.ndarray], least: int, depth: int, copied: np.ndarray | None = None) -> list[list[tuple[int, int]]]:
     """For each piece the runs (start, end) of at least ``least`` words that occur again anywhere in the pieces.
 
+    Pieces marked in ``copied`` stand for several equal ones: the index holds them twice, but they are searched once.
+
     Matching statistics from the right: the longest repeated run that ends at a
     word is found by extending it to the left until it occurs only once. All
     pieces are searched side by side. Runs longer than ``depth`` are reported in parts.
     """
+    if copied is not None:
+        pieces = pieces + [p for p, more in zip(pieces, copied) if more]
+    asked = len(pieces) - (0 if copied is None else int(copied.sum()))
     sizes = np.array([len(p) for p in pieces])
     starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
     text = np.zeros(int((sizes + 1).sum()), np.int64)
@@ -69,8 +74,8 @@ def repeated_runs(pieces: list[np.ndarray], least: int, depth: int) -> list[list
     inside[starts + sizes] = False
     text[inside] = np.unique(np.concatenate(pieces), return_inverse=True)[1] + 1
     index = FmIndex(text, depth)
-    found: list[list[tuple[int, int]]] = [[] for _ in pieces]
-    lane = np.flatnonzero(sizes >= least)
+    found: list[list[tuple[int, int]]] = [[] for _ in range(asked)]
+    lane = np.flatnonzero(sizes[:asked] >= least)
     end = sizes[lane] - 1
     at, low, high = end.copy(), np.zeros(len(lane), np.int64), np.full(len(lane), len(text))
     while len(lane):

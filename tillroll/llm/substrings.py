@@ -3,9 +3,9 @@
 Two equal windows of words also agree in the rarest-looking short run within
 them, their anchor. Neighbouring windows with one anchor form a segment, and only
 segments with equal anchors can hold equal windows. So each shard takes the
-segments of its anchors, whole copies of a segment counted once, builds a
-compressed index of them and streams them through it to find the repeated runs.
-Documents never meet the whole corpus, and anchors that occur once go nowhere.
+segments of its anchors, one for each distinct content and its number of copies,
+builds a compressed index of them and streams them through it to find the repeated
+runs. Documents never meet the whole corpus, and anchors that occur once go nowhere.
 """
 
 from __future__ import annotations
@@ -90,58 +90,58 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     shared = table(all_segments.join(repeated, "anchor"), "shared")
     one = F.min(F.struct("text_row", "first", "windows")).alias("one")
     distinct = table(shared.groupBy("anchor", "content").agg(F.count("*").alias("copies"), one), "distinct")
-    copied = table(distinct.filter("copies > 1").select("anchor", "content"), "copied")
-    spans = [shared.join(copied, ["anchor", "content"]).select("text_row", "first", (F.col("first") + F.col("windows") + width - 1).alias("end"))]
-
-    mixed = table(distinct.groupBy("anchor").agg(F.count("*").alias("contents"), F.min("copies").alias("fewest")).filter("contents > 1 and fewest = 1"), "mixed")
-    asked = distinct.join(mixed, "anchor").select("one.*", "anchor", "copies", "contents")
-    asked = table(asked.groupBy("text_row").agg(F.collect_list(F.struct("first", "windows", "anchor", "copies", "contents")).alias("asked")), "asked")
-    total = max(1, -(-(mixed.agg(F.sum("contents")).first()[0] or 0) // SHARD))
+    per_anchor = table(distinct.groupBy("anchor").agg(F.count("*").alias("contents")), "anchors")
+    asked = distinct.join(per_anchor, "anchor").select("one.*", "anchor", "content", "copies", "contents")
+    asked = table(asked.groupBy("text_row").agg(F.collect_list(F.struct("first", "windows", "anchor", "content", "copies", "contents")).alias("asked")), "asked")
+    total = max(1, -(-(per_anchor.agg(F.sum("contents")).first()[0] or 0) // SHARD))
+    names_held = ["anchor", "content", "copies", "contents", "words"]
 
     def contents(batches):
-        """The words of the wanted segments as 32-bit hashes."""
+        """The words of the wanted segments, as 64-bit hashes."""
         for part in slices(batches, "text"):
             words = Words(part.column("text"))
-            hashes = words.hashes().astype(np.uint32)
+            hashes = words.hashes()
             rows = []
-            for start, own, wanted in zip(words.starts, part.column("text_row").to_pylist(), part.column("asked").to_pylist()):
+            for start, wanted in zip(words.starts, part.column("asked").to_pylist()):
                 for s in wanted:
                     a = start + s["first"]
-                    rows.append((own, s["first"], s["anchor"], s["copies"], s["contents"], hashes[a : a + s["windows"] + width - 1].tobytes()))
+                    rows.append((s["anchor"], s["content"], s["copies"], s["contents"], hashes[a : a + s["windows"] + width - 1].tobytes()))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["text_row", "first", "anchor", "copies", "contents", "words"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names_held)
 
     with_text = docs.select(row, "text").join(asked, "text_row").dropDuplicates(["text_row"])
-    held = table(with_text.mapInArrow(contents, "text_row long, first long, anchor long, copies long, contents long, words binary"), "held")
+    held = table(with_text.mapInArrow(contents, "anchor long, content long, copies long, contents long, words binary"), "held")
+    span = "anchor long, content long, start long, end long"
 
     # An anchor with more contents than a shard holds is split further: its windows are counted one by one.
     def single(batches):
         for batch in batches:
-            for own, first, data in zip(*(batch.column(c).to_pylist() for c in ("text_row", "first", "words"))):
-                keys = window_hashes(np.frombuffer(data, np.uint32).astype(np.uint64), width).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([own] * len(keys)), pa.array(first + np.arange(len(keys))), pa.array(keys)], names=["text_row", "first", "key"])
-
-    if not (large := held.filter(F.col("contents") > SHARD)).isEmpty():
-        windows = table(large.select("text_row", "first", "words").mapInArrow(single, "text_row long, first long, key long"), "windows")
-        again = table(windows.groupBy("key").count().filter("count > 1").select("key"), "again")
-        spans.append(windows.join(again, "key").select("text_row", "first", (F.col("first") + width).alias("end")))
+            for anchor, content, copies, data in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "copies", "words"))):
+                keys = window_hashes(np.frombuffer(data, np.uint64), width).view(np.int64)
+                same = [pa.array([x] * len(keys), pa.int64()) for x in (anchor, content, copies)]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(np.arange(len(keys))), pa.array(keys)], names=["anchor", "content", "copies", "start", "key"])
 
     shards = held.filter(F.col("contents") <= SHARD).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(total)))
-    shards = shards.select("shard", "text_row", "first", "copies", "words").repartition(int(total), "shard").sortWithinPartitions("shard")
+    shards = shards.select("shard", "anchor", "content", "copies", "words").repartition(int(total), "shard").sortWithinPartitions("shard")
 
     def searched(batches):
         for group in sorted_groups(batches, "shard"):
-            pieces = [np.frombuffer(w, np.uint32) for w in group.column("words").to_pylist()]
-            runs = repeated_runs(pieces, width, 2 * width)
-            own, first = group.column("text_row").to_pylist(), group.column("first").to_pylist()
-            rows = [(own[k], first[k] + a, first[k] + b) for k, found in enumerate(runs) for a, b in found]
+            pieces = [np.frombuffer(w, np.uint64) for w in group.column("words").to_pylist()]
+            runs = repeated_runs(pieces, width, 2 * width, group.column("copies").to_numpy() > 1)
+            anchor, content = group.column("anchor").to_pylist(), group.column("content").to_pylist()
+            rows = [(anchor[k], content[k], a, b) for k, found in enumerate(runs) for a, b in found]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["text_row", "first", "end"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["anchor", "content", "start", "end"])
 
-    spans.append(shards.mapInArrow(searched, "text_row long, first long, end long"))
-    every = spans[0]
-    for other in spans[1:]:
-        every = every.unionAll(other)
+    found = shards.mapInArrow(searched, span)
+    if not (large := held.filter(F.col("contents") > SHARD)).isEmpty():
+        slim = large.select("anchor", "content", "copies", "words")
+        windows = table(slim.mapInArrow(single, "anchor long, content long, copies long, start long, key long"), "windows")
+        again = table(windows.groupBy("key").agg(F.sum("copies").alias("copies")).filter("copies > 1").select("key"), "again")
+        found = found.unionAll(windows.join(again, "key").select("anchor", "content", "start", (F.col("start") + width).alias("end")))
+    found = table(found, "found")
+    place = [(F.col("first") + F.col(c)).alias(name) for c, name in (("start", "first"), ("end", "end"))]
+    every = shared.join(found, ["anchor", "content"]).select("text_row", *place)
     every = every.groupBy("text_row").agg(F.collect_set(F.struct("first", "end")).alias("_spans")).withColumnRenamed("text_row", "_row")
 
     def without(part: pa.RecordBatch) -> dict[str, pa.Array]:
