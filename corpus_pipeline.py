@@ -13,9 +13,19 @@ from tillroll.llm import language, line_runs, near_duplicates, queries, substrin
 from tillroll.session import scratch_path
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all other columns out of the way of those that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("_record"))
+
+
+def _unwrapped(changed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` as they were, but for the text."""
+    return changed.select(*[c if c == "text" else F.col("_record")[c].alias(c) for c in docs.columns])
+
+
 def _with_text(changed: DataFrame, docs: DataFrame) -> DataFrame:
     """Documents with a new text: the same columns, ``n_chars`` counted again."""
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _unwrapped(changed, docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,13 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     profiles = language.learn_profiles(docs.filter(queries.fold(4) != 2))
     if not profiles:
         return language.keep_lettered(docs)
-    found = language.identify_language(docs, profiles)
-    return found.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    found = language.identify_language(_wrapped(docs), profiles)
+    return _unwrapped(found.filter(F.col("lang_pred") != language.UNKNOWN), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that three or more documents share only in the newest of them."""
-    return _with_text(line_runs.drop_repeated_lines(docs), docs)
+    return _with_text(line_runs.drop_repeated_lines(_wrapped(docs)), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages of 35 words or more that occur more than once; texts without any stay as they are."""
-    changed = substrings.remove_repeated_passages(docs.withColumn("_text", F.col("text")))
+    changed = substrings.remove_repeated_passages(_wrapped(docs).withColumn("_text", F.col("text")))
     text = F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("_text"))
     return _with_text(changed.withColumn("text", text), docs)
 
