@@ -182,6 +182,18 @@ def test_documents_stay_when_none_says_its_language(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, None}
 
 
+def test_stages_keep_columns_that_operators_also_use(spark, rows):
+    names = ["doc_id", "score", "lang_pred", "text", "n_lines", "n_dropped", "n_words", "n_removed", "lang", "n_chars"]
+    docs = spark.createDataFrame([(r[0], "s", 1, r[1], "l", 2, "w", 3, "xx", None) for r in rows], f"{names[0]} long, score string, lang_pred int, text string, n_lines string, n_dropped int, n_words string, n_removed int, lang string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == names and kept.dtypes == docs.dtypes, name
+        found = kept.collect()
+        assert found and {(r.score, r.lang_pred, r.n_lines, r.n_dropped, r.n_words, r.n_removed) for r in found} == {("s", 1, "l", 2, "w", 3)}
+        assert all(r.n_chars in (None, len(r.text)) for r in found)
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(rows)
+
+
 def test_a_rare_language_has_a_profile(spark):
     # Made-up words: one text in 30,000 is in the second language.
     known = spark.range(30_000).selectExpr("if(id = 7, 'xyz zyx yxz', concat('abc cab ', id)) as text", "if(id = 7, 'xx', 'aa') as lang")
