@@ -190,7 +190,7 @@ def test_stages_keep_columns_that_operators_also_use(spark, rows):
         assert kept.columns == names and kept.dtypes == docs.dtypes, name
         found = kept.collect()
         assert found and {(r.score, r.lang_pred, r.n_lines, r.n_dropped, r.n_words, r.n_removed) for r in found} == {("s", 1, "l", 2, "w", 3)}
-        assert all(r.n_chars in (None, len(r.text)) for r in found)
+        assert all(r.n_chars in (None, len(r.text or "")) for r in found)
     assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() >= len(rows)
 
 
