@@ -22,6 +22,7 @@ from tillroll.operators import (
     metrics,
     products,
     quality,
+    reviews,
     sales,
     sessions,
     sketches,
@@ -537,3 +538,23 @@ def recommendation_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return learning.recommendation_hit_rate(
         order_items_dedup(spark, folder), orders_latest(spark, folder), dedup.reviews_once(reviews_clean(spark, folder))
     )
+
+
+def linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.linked_customers(customers_clean(spark, folder))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.revenue_restatement(orders_clean(spark, folder))
+
+
+def missing_daily_drops(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.missing_daily_drops(read_listing(spark, folder))
+
+
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.complaint_words(reviews_clean(spark, folder), products_clean(spark, folder))
+
+
+def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return reviews.verified_reviews(dedup.reviews_once(reviews_clean(spark, folder)), orders_latest(spark, folder), order_items_dedup(spark, folder))

@@ -23,6 +23,8 @@ from tillroll.functions import (
     whole_days_between,
 )
 from tillroll.functions import sql as q
+from tillroll.functions import strip
+from tillroll.operators.components import connected_components
 from tillroll.operators.ranking import count_smaller
 from tillroll.operators.reference_sql import with_views
 from tillroll.session import materialize
@@ -244,6 +246,29 @@ _ONE_PER_CUSTOMER = """
    FROM customer_metrics) WHERE rn = 1)
 """
 
+def linked_customers(customers_clean: DataFrame) -> DataFrame:
+    """The person behind each account: accounts that share an email, or a name and birth date, belong together.
+
+    Every record of an account counts, and links carry over. Accounts that share
+    something are each linked with the smallest of them only, so an address on a
+    third of all records gives as many links as it has accounts. ``person_id`` is
+    the person's smallest customer_id, ``accounts`` how many they hold.
+    """
+    name = lambda c: F.when(strip(c) != "", F.lower(strip(c)))
+    email = F.when(F.col("email").rlike("(?s).@."), F.struct(F.lit("email").alias("kind"), F.col("email").alias("a"), F.lit("").alias("b"), F.lit(None).cast("timestamp_ntz").alias("born")))
+    identity = F.struct(F.lit("name").alias("kind"), name("first_name").alias("a"), name("last_name").alias("b"), F.col("date_of_birth").alias("born"))
+    identity = F.when(name("first_name").isNotNull() & name("last_name").isNotNull() & F.col("date_of_birth").isNotNull(), identity)
+    held = customers_clean.select("customer_id", F.explode(F.array(email, identity)).alias("shared")).where("shared IS NOT NULL").distinct()
+    held = materialize(held)
+    firsts = materialize(held.groupBy("shared").agg(F.min("customer_id").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    links = held.join(firsts, "shared").select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
+    people = connected_components(links).select(F.col("node").alias("customer_id"), F.col("root").alias("person_id"))
+    accounts = customers_clean.select("customer_id").distinct().join(people, "customer_id", "left")
+    accounts = accounts.withColumn("person_id", F.coalesce("person_id", "customer_id"))
+    sizes = people.groupBy("person_id").agg(F.count("*").alias("accounts"))
+    return accounts.join(sizes, "person_id", "left").select("customer_id", "person_id", F.coalesce("accounts", F.lit(1)).cast("long").alias("accounts"))
+
+
 REVENUE_BY_AGE_GROUP_SQL = with_views(f"""
 SELECT age_group, count(DISTINCT customer_id) AS customers, CAST(sum(order_count) AS BIGINT) AS orders,
        {q.money_sum('total_spent')} AS revenue,
@@ -330,3 +355,17 @@ LEFT JOIN (SELECT customer_id, count(*) AS reviews, avg(rating) AS avg_rating,
                   count(CASE WHEN rating_category = 'Poor' THEN 1 END) AS poor_reviews
            FROM reviews_once WHERE customer_id IS NOT NULL GROUP BY customer_id) r ON r.customer_id = c.customer_id
 """, "customer_metrics", "reviews_once")
+
+LINKED_CUSTOMERS_SQL = with_views(f"""
+SELECT * FROM (
+  WITH RECURSIVE named AS (
+    SELECT *, lower({q.strip('first_name')}) AS a, lower({q.strip('last_name')}) AS b FROM customers_clean),
+  held AS (
+    SELECT DISTINCT customer_id, 'e' || email AS shared FROM customers_clean WHERE regexp_matches(email, '(?s).@.')
+    UNION SELECT DISTINCT customer_id, 'n' || len(a) || ' ' || a || b || date_of_birth FROM named WHERE a <> '' AND b <> ''),
+  links AS (SELECT DISTINCT x.customer_id AS a, y.customer_id AS b FROM held x JOIN held y USING (shared)),
+  reached AS (
+    SELECT DISTINCT customer_id, customer_id AS other FROM customers_clean
+    UNION SELECT customer_id, b FROM reached JOIN links ON other = a)
+  SELECT customer_id, min(other) AS person_id, count(DISTINCT other) AS accounts FROM reached GROUP BY customer_id)
+""", "customers_clean")

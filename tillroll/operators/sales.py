@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import exact_money_sum, exact_sum_decimal, order_value_band, outlier_sum, round_money
 from tillroll.functions import sql as q
+from tillroll.operators import dedup
 from tillroll.operators.ranking import value_ranks
 from tillroll.operators.reference_sql import with_views
 
@@ -25,6 +26,36 @@ def monthly_sales_current_orders(orders_latest: DataFrame) -> DataFrame:
     )
 
 
+def revenue_restatement(orders_clean: DataFrame) -> DataFrame:
+    """Each month's net revenue as known at its end, beside what is known now.
+
+    Cancelled and returned orders bring nothing. What was known is each order's
+    latest version among the rows exported before the month was over. An order is
+    looked at again only for the months that any of its versions is dated in.
+    """
+    rows = orders_clean.where(F.col("order_id").isNotNull())
+    month = F.to_date(F.date_trunc("month", "order_date"))
+    versions = rows.select(*dedup.ORDER_COLUMNS, month.alias("month"))
+    months = versions.where(F.col("month").isNotNull()).select("order_id", F.col("month").alias("seen_in")).distinct()
+    early = F.to_timestamp_ntz(F.col("updated_at")) < F.add_months("seen_in", 1).cast("timestamp_ntz")
+    known = versions.join(months, "order_id").where(early).groupBy("order_id", "seen_in")
+    picked = F.min_by(F.struct("month", "total_amount", "status"), F.struct(*dedup.version_order(versions))).alias("v")
+    reported = known.agg(picked).where("v.month = seen_in").select("v.*", F.lit(True).alias("then"))
+    current = versions.groupBy("order_id").agg(picked).select("v.*", F.lit(False).alias("then")).where("month IS NOT NULL")
+    net = ~F.coalesce(F.col("status").isin("cancelled", "returned"), F.lit(False))
+    both = reported.unionAll(current).groupBy("month")
+    side = lambda then: F.when(net & (F.col("then") == then), F.col("total_amount"))
+    found = both.agg(
+        exact_money_sum(side(True)).alias("reported_revenue"), exact_money_sum(side(False)).alias("current_revenue"),
+        F.count_if(net & F.col("then")).alias("reported_orders"), F.count_if(net & ~F.col("then")).alias("current_orders"),
+    )
+    change = round_money(F.col("current_revenue") - F.col("reported_revenue"))
+    return found.select(
+        F.year("month").alias("order_year"), F.month("month").alias("order_month"),
+        "reported_revenue", "current_revenue", change.alias("change"), "reported_orders", "current_orders",
+    )
+
+
 def order_status_funnel(orders_latest: DataFrame) -> DataFrame:
     """Orders and revenue per month and current status, with the month share."""
     per = _dated(orders_latest).groupBy("order_year", "order_month", "status").agg(
@@ -312,3 +343,22 @@ FROM (SELECT order_year, order_month, coalesce(lower(payment_method), 'unknown')
              count(*) AS orders, {q.money_sum('total_amount')} AS revenue
       FROM orders_latest WHERE order_date IS NOT NULL GROUP BY 1, 2, 3)
 """, "orders_latest")
+
+REVENUE_RESTATEMENT_SQL = with_views(f"""
+SELECT * FROM (
+  WITH months AS (SELECT DISTINCT date_trunc('month', order_date) AS m FROM orders_clean WHERE order_date IS NOT NULL),
+  known AS (
+    SELECT m, o.*, row_number() OVER (PARTITION BY m, order_id ORDER BY CAST(updated_at AS TIMESTAMP) DESC,
+             status NULLS FIRST, payment_method NULLS FIRST, total_amount NULLS FIRST, customer_id NULLS FIRST, order_date NULLS FIRST) AS rn
+    FROM months JOIN orders_clean o ON CAST(o.updated_at AS TIMESTAMP) < m + INTERVAL 1 MONTH WHERE order_id IS NOT NULL),
+  views AS (
+    SELECT order_year, order_month, total_amount, status, true AS past FROM known WHERE rn = 1 AND date_trunc('month', order_date) = m
+    UNION ALL SELECT order_year, order_month, total_amount, status, false FROM orders_latest WHERE order_date IS NOT NULL),
+  net AS (SELECT *, status IS NULL OR status NOT IN ('cancelled', 'returned') AS counts FROM views)
+  SELECT order_year, order_month,
+         {q.money_sum('CASE WHEN past AND counts THEN total_amount END')} AS reported_revenue,
+         {q.money_sum('CASE WHEN NOT past AND counts THEN total_amount END')} AS current_revenue,
+         round(current_revenue - reported_revenue, 2) AS change,
+         count(*) FILTER (past AND counts) AS reported_orders, count(*) FILTER (NOT past AND counts) AS current_orders
+  FROM net GROUP BY order_year, order_month)
+""", "orders_latest")
