@@ -13,7 +13,7 @@ from tillroll.operators import metrics
 from tillroll.operators.cleaning import clean_orders
 from tillroll.operators.compare import matching_rows, same_rows
 from tillroll.plans import upsert
-from tillroll.sources import read_export, with_arrival_order
+from tillroll.sources import read_export, versions, with_arrival_order
 from tillroll.sources.csv_io import csv_writer, read_csv
 from tillroll.sources.landing import (
     LandingFailed,
@@ -60,7 +60,7 @@ def test_landing_keeps_text_and_reports_each_file(spark, scratch_dir):
     lake = os.path.join(scratch_dir, "lake")
     run = land_csv_files(spark, drop, lake)
     assert sorted(run.results) == [("customers.csv", 4, True), ("orders.csv", 1, True)]
-    landed = read_csv(spark, os.path.join(lake, "raw-data", "customers.csv"))
+    landed = read_csv(spark, versions.current_path(spark, os.path.join(lake, "raw-data", "customers.csv")))
     assert sorted(r["email"] for r in landed.collect()) == [" A@B.C ", "NA", "NA", "line\nbreak"]
 
 
@@ -186,9 +186,9 @@ def test_command_line_refresh_over_a_csv_raw_zone(spark, sf001, scratch_dir):
     for name, df in load_shop_exports(spark, sf001).items():
         csv_writer(df).save(os.path.join(lake, "raw-data", f"{name}.csv"))
     assert main(["refresh", "--lake", lake, "--as-of", "2025-01-01"]) == 0
-    back = spark.read.parquet(os.path.join(lake, "processed", "metrics", "monthly_sales"))
+    back = spark.read.parquet(versions.current_path(spark, os.path.join(lake, "processed", "metrics", "monthly_sales")))
     assert same_rows(jobs.monthly_sales(spark, sf001), back)
-    cm = spark.read.parquet(os.path.join(lake, "processed", "metrics", "customer_metrics"))
+    cm = spark.read.parquet(versions.current_path(spark, os.path.join(lake, "processed", "metrics", "customer_metrics")))
     assert same_rows(jobs.customer_metrics(spark, sf001), cm)
 
 
@@ -201,7 +201,7 @@ def test_command_line_refresh_takes_a_reporting_date(spark, sf001, scratch_dir):
     oldest = []
     for day in ("2025-01-01", "2035-01-01"):
         main(["refresh", "--lake", lake, "--as-of", day])
-        clean = spark.read.parquet(os.path.join(lake, "processed", "customers_clean"))
+        clean = spark.read.parquet(versions.current_path(spark, os.path.join(lake, "processed", "customers_clean")))
         oldest.append(clean.agg({"age": "max"}).first()[0])
     assert oldest[1] == oldest[0] + 10
 
@@ -214,5 +214,5 @@ def test_command_line_lands_dropped_files(spark, scratch_dir):
     with open(os.path.join(drop, "products.csv"), "w") as file:  # made up for the test
         file.write("product_id,title\n1,Lamp\n2,\"Desk, oak\"\n")
     assert main(["land", drop, "--lake", lake]) == 0
-    landed = spark.read.csv(os.path.join(lake, "raw-data", "products.csv"), header=True)
+    landed = spark.read.csv(versions.current_path(spark, os.path.join(lake, "raw-data", "products.csv")), header=True)
     assert sorted(map(tuple, landed.collect())) == [("1", "Lamp"), ("2", "Desk, oak")]

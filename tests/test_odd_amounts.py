@@ -6,6 +6,9 @@ import datetime as dt
 
 from tillroll import jobs
 from tillroll.operators import customers, metrics, quality, sales, sessions
+from tillroll.operators.compare import same_rows
+from tillroll.plans import upsert
+from tillroll.streaming import maintained
 
 DAY = dt.datetime(2024, 5, 1, 12)
 
@@ -53,3 +56,24 @@ def test_quarantine_keeps_every_column_and_may_be_empty(spark, scratch_dir):
     accepted, quarantined = quality.write_quarantine(flagged, f"{scratch_dir}/clean")
     assert sorted(map(tuple, accepted.collect())) == [(1, "shipped", None), (2, "pending", None)]
     assert quarantined.columns == flagged.columns and quarantined.count() == 0
+
+
+def test_stored_monthly_sales_count_each_batch_once(spark, scratch_dir):
+    table, later = f"{scratch_dir}/monthly", dt.datetime(2024, 5, 2)
+    first, second = _orders(spark, [(1, 1.005, DAY), (1, float("inf"), DAY)]), _orders(spark, [(2, 2.0, later), (None, 1e40, later)])
+    for batch in (first, second, second, first):
+        upsert.apply_monthly_sales_batch(spark, table, batch)
+    assert same_rows(metrics.monthly_sales(first.unionAll(second)), upsert.read_monthly_sales(spark, table))
+
+
+def test_window_streams_count_oversized_amounts(spark, scratch_dir):
+    rows = [(k, 1, f"2024-05-0{k} 10:00:00", amount, "pending", "card", "x") for k, amount in ((1, "1e40"), (2, "2.5"), (3, "inf"))]
+    rows.append((9, 1, "2024-06-09 10:00:00", "1", "pending", "card", "x"))
+    schema = "order_id long, customer_id long, order_date string, total_amount string, status string, payment_method string, updated_at string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/in")
+    read = lambda: maintained.read_stream(spark, f"{scratch_dir}/in", "orders")
+    maintained.maintain_weekly_revenue(read(), f"{scratch_dir}/week", f"{scratch_dir}/c1")
+    weeks = {r.window_start.isoformat()[:10]: r.revenue for r in maintained.read_weekly_revenue(spark, f"{scratch_dir}/week").collect()}
+    assert (weeks["2024-04-25"], weeks["2024-04-26"], weeks["2024-04-27"], weeks["2024-06-09"]) == (1e40, 1e40, float("inf"), 1.0)
+    maintained.append_daily_revenue(read(), f"{scratch_dir}/day", f"{scratch_dir}/c2")
+    assert {r.day_start.day: r.revenue for r in spark.read.parquet(f"{scratch_dir}/day").collect()} == {1: 1e40, 2: 2.5, 3: float("inf")}

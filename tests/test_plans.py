@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from tillroll import jobs
 from tillroll.plans import refresh
-from tillroll.sources import load_shop_exports
+from tillroll.sources import load_shop_exports, versions
 
 
 def plan_of(df) -> str:
@@ -49,7 +49,7 @@ def test_metric_tables_are_written_in_key_order(spark, sf001, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     refresh.refresh(spark, load_shop_exports(spark, sf001), root)
     for name, keys in (("customer_metrics", ["customer_id"]), ("monthly_sales", ["order_year", "order_month"])):
-        folder = os.path.join(root, "processed", "metrics", name)
+        folder = versions.current_path(spark, os.path.join(root, "processed", "metrics", name))
         parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
         rows = []
         for f in parts:

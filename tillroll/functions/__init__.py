@@ -12,6 +12,7 @@ from tillroll.functions.dates import (
     age_in_years,
     as_of_literal,
     fractional_days_between,
+    parse_dated,
     parse_iso_timestamp,
     whole_days_between,
 )
@@ -41,6 +42,6 @@ __all__ = [
     "age_group", "age_in_years", "as_of_literal", "exact_money_sum",
     "exact_sum_decimal", "fractional_days_between", "is_na_token",
     "is_number_text", "is_padded", "na_to_null", "nan_to_null", "nulls_for_na_tokens",
-    "order_value_band", "outlier_sum", "parse_iso_timestamp", "parse_number", "price_category",
+    "order_value_band", "outlier_sum", "parse_dated", "parse_iso_timestamp", "parse_number", "price_category",
     "rating_category", "right_closed_band", "round_mean", "round_money", "round_total", "strip", "whole_days_between",
 ]

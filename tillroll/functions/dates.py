@@ -40,6 +40,16 @@ def parse_iso_timestamp(c: Column | str, name: str | None = None) -> Column:
     )
 
 
+def parse_dated(c: Column | str, pattern: str | None = None, name: str | None = None) -> Column:
+    """Parse text in the given format (ISO if none) to ``timestamp_ntz``; null stays null, anything else raises."""
+    if pattern is None:
+        return parse_iso_timestamp(c, name)
+    label = name or (c if isinstance(c, str) else "date")
+    c = _col(c)
+    unfit = F.raise_error(F.concat(F.lit(f"date in {label} is not {pattern}: "), c)).cast("timestamp_ntz")
+    return F.when(c.isNotNull(), F.coalesce(F.to_timestamp_ntz(c, F.lit(pattern)), unfit))
+
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A wall-clock ``timestamp_ntz`` literal, whatever the session and
     process time zones (built from text, not from a zoned instant)."""

@@ -9,7 +9,7 @@ builds a plan; nothing runs until the result is written or counted.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import (
     age_group,
     age_in_years,
-    parse_iso_timestamp,
+    parse_dated,
     parse_number,
     price_category,
     rating_category,
@@ -73,14 +73,18 @@ def _number(df: DataFrame, name: str):
     return nan_to_null(F.col(name).cast("double"))
 
 
-def clean_customers(df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def _dates(table: str, formats: Mapping[str, str] | None) -> dict:
+    """The date columns of a raw table, parsed by their format (ISO if not given)."""
+    return {c: parse_dated(c, (formats or {}).get(c), f"{table}.{c}") for c in DATE_COLUMNS[table]}
+
+
+def clean_customers(df: DataFrame, as_of: dt.datetime | None = None, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """Normalised email, typed dates, age and age group."""
     require_columns(df, "customers")
     df = nulls_for_na_tokens(df)
     df = df.withColumns({
         "email": strip(F.lower(F.col("email"))),
-        "date_of_birth": parse_iso_timestamp("date_of_birth"),
-        "registration_date": parse_iso_timestamp("registration_date"),
+        **_dates("customers", date_formats),
     })
     df = df.withColumn("age", age_in_years(F.col("date_of_birth"), as_of))
     return df.withColumn("age_group", age_group(F.col("age")))
@@ -97,12 +101,12 @@ def clean_products(df: DataFrame) -> DataFrame:
     return df.withColumn("price_category", price_category(F.col("price")))
 
 
-def clean_orders(df: DataFrame) -> DataFrame:
+def clean_orders(df: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """Typed order date, numeric amount (junk to null), order month and year."""
     require_columns(df, "orders")
     df = nulls_for_na_tokens(df)
     df = df.withColumns({
-        "order_date": parse_iso_timestamp("order_date"),
+        **_dates("orders", date_formats),
         "total_amount": _number(df, "total_amount"),
     })
     return df.withColumns({
@@ -122,42 +126,39 @@ def clean_order_items(df: DataFrame) -> DataFrame:
     return df.withColumn("total_price", nan_to_null(F.col("quantity") * F.col("unit_price")))
 
 
-def clean_reviews(df: DataFrame) -> DataFrame:
+def clean_reviews(df: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
     """Typed review date, numeric rating (junk to null), rating band."""
     require_columns(df, "reviews")
     df = nulls_for_na_tokens(df)
     df = df.withColumns({
-        "review_date": parse_iso_timestamp("review_date"),
+        **_dates("reviews", date_formats),
         "rating": _number(df, "rating"),
     })
     return df.withColumn("rating_category", rating_category(F.col("rating")))
 
 
-def clean_table(table: str, df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def clean_table(
+    table: str, df: DataFrame, as_of: dt.datetime | None = None, date_formats: Mapping[str, str] | None = None
+) -> DataFrame:
     """Dispatch to the cleaner of a raw table by its name."""
     if table == "customers":
-        return clean_customers(df, as_of)
-    cleaners = {
-        "products": clean_products,
-        "orders": clean_orders,
-        "order_items": clean_order_items,
-        "reviews": clean_reviews,
-    }
-    return cleaners[table](df)
-
-
-def date_check(table: str, df: DataFrame) -> DataFrame:
-    """One-row frame that parses every date column of a raw table.
-
-    Counting the parsed values forces the parse (a bare row count would be
-    pruned), so a bad date raises here, before anything is written. Only
-    the date columns are read from storage.
+        return clean_customers(df, as_of, date_formats)
+    if table in ("products", "order_items"):
+        return {"products": clean_products, "order_items": clean_order_items}[table](df)
+    return {"orders": clean_orders, "reviews": clean_reviews}[table](df, date_formats)
+
+
+def date_check(table: str, df: DataFrame, date_formats: Mapping[str, str] | None = None) -> DataFrame:
+    """One-row frame that reads every date and key column of a raw table.
+
+    Counting the values forces them to be parsed (a bare row count would be
+    pruned), so a bad one raises here, before anything is written. Only these
+    columns are read from storage.
     """
-    cols = DATE_COLUMNS.get(table, ())
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    nulled = nulls_for_na_tokens(df.select(*cols)) if cols else df
-    aggs += [F.count(parse_iso_timestamp(F.col(c), f"{table}.{c}")).alias(c) for c in cols]
-    return nulled.agg(*aggs)
+    keys = [c for c in df.columns if c.endswith("_id")]
+    nulled = nulls_for_na_tokens(df.select(*keys, *DATE_COLUMNS[table]))
+    read = [F.count(c).alias(name) for name, c in {**{k: F.col(k) for k in keys}, **_dates(table, date_formats)}.items()]
+    return nulled.agg(F.count(F.lit(1)).alias("rows"), *read)
 
 
 # Reference SQL (DuckDB) of the cleaners over the raw shop tables.

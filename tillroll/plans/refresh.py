@@ -5,13 +5,13 @@ Order of work, chosen so that a failure never leaves a half-written lake:
 1. Check that every present raw table has its required columns, and parse
    every date column once (a small job reading only those columns). A bad
    date stops the run here, before anything is written.
-2. Write each output to a hidden staging folder beside its destination,
-   counting rows with an observation on the write itself (no extra pass).
-   Metric tables are derived from the staged cleaned tables, so the raw
+2. Write each output as a new version below its destination, which no reader
+   sees yet, counting rows on the write itself (no extra pass).
+   Metric tables are derived from the new cleaned tables, so the raw
    exports are read and cleaned once, and each metric table is sorted by
    its key as it is written.
-3. Publish each staged table by renaming it into place: readers see the old
-   table or the new one, never a mix and never partial files. A failed
+3. Make each new version current in one step: readers find the old table or
+   the new one, complete, also if the run is stopped in between. A failed
    write does not stop the others; the run reports each output and fails
    as a whole.
 
@@ -22,7 +22,6 @@ exactly the outputs it can and leaves the others untouched.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tillroll.operators import cleaning, metrics
-from tillroll.sources import lake_fs
+from tillroll.sources import lake_fs, versions
 from tillroll.sources.csv_io import csv_writer, read_csv
 
 # Outputs in the order they are written, with their zone.
@@ -102,9 +101,11 @@ def outputs_for(present: set[str] | frozenset[str]) -> list[str]:
     return out
 
 
-def clean_all(raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None) -> dict[str, DataFrame]:
+def clean_all(
+    raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None, date_formats: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Cleaned table of every present raw table (lazy plans)."""
-    return {cleaning.CLEAN_NAMES[t]: cleaning.clean_table(t, df, as_of) for t, df in raw.items()}
+    return {cleaning.CLEAN_NAMES[t]: cleaning.clean_table(t, df, as_of, date_formats) for t, df in raw.items()}
 
 
 def derive_metrics(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -125,17 +126,17 @@ def build_outputs(raw: Mapping[str, DataFrame], as_of: dt.datetime | None = None
     return {**clean, **derive_metrics(clean)}
 
 
-def validate(raw: Mapping[str, DataFrame]) -> dict[str, int]:
-    """Check required columns and parse every date; returns loaded row counts.
+def validate(raw: Mapping[str, DataFrame], date_formats: Mapping[str, str] | None = None) -> dict[str, int]:
+    """Check required columns and read every date and key; returns loaded row counts.
 
     Raises before anything is written: a missing column raises
-    ``MissingColumnsError`` and a date that is not ISO raises from Spark.
+    ``MissingColumnsError``, and a date or key that does not fit raises from Spark.
     """
     if not raw:
         raise NoInputsError("no raw tables to refresh")
     for table, df in raw.items():
         cleaning.require_columns(df, table)
-    checks = {table: cleaning.date_check(table, df) for table, df in raw.items()}
+    checks = {table: cleaning.date_check(table, df, date_formats) for table, df in raw.items()}
     rows = _in_parallel({t: (lambda d=d: d.first()) for t, d in checks.items()})
     return {t: int(r["rows"]) for t, r in rows.items()}
 
@@ -155,11 +156,6 @@ def destination(lake_root: str, name: str, destinations: Mapping[str, str] | Non
     return lake_fs.join(lake_root, ZONE_DIRS[ZONES[name]], name)
 
 
-def _hidden_sibling(path: str, tag: str) -> str:
-    parent, _, leaf = path.rstrip("/").rpartition("/")
-    return f"{parent}/_{tag}-{leaf}"
-
-
 def _write(df: DataFrame, path: str, fmt: str) -> int:
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -174,20 +170,6 @@ def _read_back(spark: SparkSession, path: str, fmt: str, schema: StructType) ->
     return spark.read.format(fmt).load(path)
 
 
-def publish(spark: SparkSession, staged: str, dest: str, run_id: str) -> None:
-    """Move a staged table into place, replacing the previous one."""
-    replaced = _hidden_sibling(dest, f"replaced-{run_id}")
-    had_old = lake_fs.exists(spark, dest)
-    if had_old and not lake_fs.rename(spark, dest, replaced):
-        raise OSError(f"cannot move aside {dest}")
-    if not lake_fs.rename(spark, staged, dest):
-        if had_old:
-            lake_fs.rename(spark, replaced, dest)
-        raise OSError(f"cannot publish {dest}")
-    if had_old:
-        lake_fs.delete(spark, replaced)
-
-
 def refresh(
     spark: SparkSession,
     raw: Mapping[str, DataFrame],
@@ -197,25 +179,25 @@ def refresh(
     destinations: Mapping[str, str] | None = None,
     raise_on_failure: bool = True,
     only: Iterable[str] | None = None,
+    date_formats: Mapping[str, str] | None = None,
 ) -> RefreshRun:
     """Refresh every output buildable from ``raw`` under ``lake_root``.
 
     ``raw`` maps raw table names (customers, products, orders, order_items,
     reviews) to DataFrames; absent names are skipped. ``destinations``
     overrides the folder of individual outputs; ``only`` limits the outputs
-    written (metric tables are then derived from the cleaned plans). Returns
-    the run with one
-    result per output; raises ``RefreshFailed`` (carrying the run) when any
+    written (metric tables are then derived from the cleaned plans).
+    ``date_formats`` names the format of date columns that are not ISO, such as
+    ``{"date_of_birth": "dd/MM/yyyy"}``. Returns the run with one result per output; raises ``RefreshFailed`` (carrying the run) when any
     write failed and ``raise_on_failure`` is set.
     """
-    run = RefreshRun(loaded_counts=validate(raw))
-    run_id = uuid.uuid4().hex[:12]
-    clean = clean_all(raw, as_of)
+    run = RefreshRun(loaded_counts=validate(raw, date_formats))
+    version = versions.new_version_id()
+    clean = clean_all(raw, as_of, date_formats)
     staged: dict[str, str] = {}
 
     def stage(name: str, df: DataFrame) -> OutputResult:
-        dest = destination(lake_root, name, destinations)
-        tmp = _hidden_sibling(dest, f"staging-{run_id}")
+        tmp = versions.version_path(destination(lake_root, name, destinations), version)
         try:
             rows = _write(df, tmp, fmt)
             staged[name] = tmp
@@ -250,7 +232,7 @@ def refresh(
             continue
         dest = destination(lake_root, res.table_name, destinations)
         try:
-            publish(spark, staged[res.table_name], dest, run_id)
+            versions.make_current(spark, dest, version)
         except Exception as err:
             res.ok = False
             res.error = str(err)[:500]
@@ -294,7 +276,7 @@ def read_outputs(spark: SparkSession, lake_root: str, names, fmt: str = "parquet
     """Read published outputs back by name."""
     out = {}
     for name in names:
-        path = destination(lake_root, name)
+        path = versions.current_path(spark, destination(lake_root, name))
         if fmt == "csv":
             out[name] = read_csv(spark, path, (schemas or {}).get(name))
         else:

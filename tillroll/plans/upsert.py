@@ -1,12 +1,12 @@
 """Merging new batches into stored tables: current orders and monthly sales.
 
-Both stored tables are partitioned so that a merge rewrites only the
-partitions a batch touches: the current-orders table by a hash bucket of
-the order id, the monthly sales table by year and month. The merged
-partitions are computed from the stored rows of those partitions plus the
-batch, checkpointed (so the write no longer reads the table it replaces),
-and written with dynamic partition overwrite. Replaying a batch gives the
-same table.
+Both stored tables are partitioned so that a merge writes only the partitions a
+batch touches. The current-orders table is cut by a hash bucket of the order id:
+the merged buckets are computed from their stored rows plus the batch,
+checkpointed (so the write no longer reads the table it replaces), and written
+with dynamic partition overwrite. The monthly sales table keeps each batch's sums
+per month and only ever grows; readers add them up. Replaying a batch gives the
+same table in both.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import exact_sum_decimal, round_money
+from tillroll.functions import exact_sum_decimal, outlier_sum, round_total
 from tillroll.operators import dedup
 from tillroll.operators.metrics import MONTHLY_SALES_COLUMNS
 from tillroll.session import checkpoint_root
@@ -66,31 +66,26 @@ MONTH_KEYS = ["order_year", "order_month"]
 
 
 def apply_monthly_sales_batch(spark: SparkSession, table_path: str, batch_clean: DataFrame) -> None:
-    """Fold a batch of cleaned order rows into the stored monthly sales.
+    """Add a batch of cleaned order rows to the stored monthly sales.
 
-    Months without dated rows in the batch are not rewritten. The stored
-    table keeps the exact decimal revenue, so rounding applies to the whole
-    month's sum, never to partial sums.
+    Only months with dated rows in the batch are written to. A batch is known by
+    its rows: one that was applied before, wholly or up to a crash, counts once.
+    Sums are stored exactly, so rounding applies to the whole month's sum.
     """
-    checkpoint_root(spark)
+    whole = batch_clean.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*batch_clean.columns).cast("decimal(38,0)")).alias("h")).first()
     part = batch_clean.where(F.col("order_year").isNotNull()).groupBy(*MONTH_KEYS).agg(
         exact_sum_decimal("total_amount").alias("revenue_exact"),
+        outlier_sum("total_amount").alias("revenue_outliers"),
         F.count("order_id").alias("order_count"),
     )
-    if lake_fs.exists(spark, table_path):
-        stored = spark.read.parquet(table_path).join(part.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
-        both = stored.select(*MONTH_KEYS, "revenue_exact", "order_count").unionByName(part)
-        part = both.groupBy(*MONTH_KEYS).agg(
-            F.sum("revenue_exact").cast("decimal(38,6)").alias("revenue_exact"),
-            F.sum("order_count").cast("long").alias("order_count"),
-        )
-    out = part.withColumn("total_revenue", round_money(F.col("revenue_exact")))
-    _write_partitions(out.checkpoint(), table_path, MONTH_KEYS)
+    part.withColumn("batch", F.lit(f"{whole.n}-{whole.h}")).write.mode("append").partitionBy(*MONTH_KEYS).parquet(table_path)
 
 
 def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
-    t = spark.read.parquet(table_path)
-    return t.select(
-        F.col("order_year").cast("int"), F.col("order_month").cast("int"),
-        "total_revenue", F.col("order_count").cast("long"),
-    ).select(*MONTHLY_SALES_COLUMNS)
+    """The stored monthly sales: the sums of all batches, each counted once."""
+    parts = spark.read.parquet(table_path).dropDuplicates([*MONTH_KEYS, "batch"])
+    sums = parts.groupBy(*MONTH_KEYS).agg(
+        F.sum("revenue_exact").cast("decimal(38,6)").alias("exact"), F.sum("revenue_outliers").alias("outliers"), F.sum("order_count").alias("order_count")
+    )
+    months = [F.col(k).cast("int").alias(k) for k in MONTH_KEYS]
+    return sums.select(*months, round_total("exact", "outliers").alias("total_revenue"), "order_count").select(*MONTHLY_SALES_COLUMNS)

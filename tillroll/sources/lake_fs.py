@@ -2,12 +2,13 @@
 
 Paths are URIs (``file:``, ``hdfs:``, ``s3a:`` ...); the file system is the
 one Spark itself uses for the path, so the same code works on a laptop and
-on a cluster. Only the publish step of a refresh needs these: a finished
-table directory is moved into place with one rename.
+on a cluster. Only small files and folder names pass through here, never data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -44,6 +45,34 @@ def delete(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is no such file."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def replace_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file so that readers see its old or its new text, never a part."""
+    fs, p = _fs_path(spark, path)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    fresh = hadoop.Path(p.getParent(), f"{p.getName()}-{uuid.uuid4().hex[:12]}")
+    stream = fs.create(fresh, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(fresh), fs.makeQualified(p), options)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """Entries directly under ``path``: (name, is_file, length)."""
     fs, p = _fs_path(spark, path)

@@ -21,6 +21,9 @@ from pyspark.sql.types import (
 )
 from pyspark.errors import AnalysisException
 
+from tillroll.functions import na_to_null
+from tillroll.sources import versions
+
 RAW_TABLES: tuple[str, ...] = ("customers", "products", "orders", "order_items", "reviews")
 
 
@@ -92,12 +95,15 @@ def read_csv_table(
     path: str,
     name: str | None = None,
     multiline: bool = True,
+    text_keys: bool = False,
 ) -> DataFrame:
     """Read a headered CSV by header, all text, then cast declared columns by name.
 
     Quotes are doubled inside values and values may hold line breaks
-    (``multiline``; turn it off for very large single files, which it makes
-    unsplittable). Extra columns stay text; missing optional ones are absent.
+    (``multiline``; turn it off for files without any, so that a large one is read
+    in several tasks). Keys are whole numbers, and one that is not stops the job
+    rather than getting lost; with ``text_keys`` they stay as they are written.
+    Extra columns stay text; missing optional ones are absent.
     """
     raw = (
         spark.read.option("header", True)
@@ -113,31 +119,42 @@ def read_csv_table(
     if name not in RAW_SCHEMAS:
         return raw
     types = {f.name: f.dataType for f in RAW_SCHEMAS[name].fields}
-    casts = {
-        c: F.col(c).try_cast(types[c]) if not isinstance(types[c], StringType) else F.col(c)
-        for c in raw.columns
-        if c in types and not isinstance(types[c], StringType)
-    }
+    typed = [c for c in raw.columns if c in types and not isinstance(types[c], StringType)]
+    casts = {c: F.col(c).try_cast(types[c]) for c in typed if not c.endswith("_id")}
+    if not text_keys:
+        casts |= {c: _whole_number(c, f"{name}.{c}") for c in typed if c.endswith("_id")}
     return raw.withColumns(casts) if casts else raw
 
 
+def _whole_number(column: str, label: str):
+    """A key as a 64-bit number; missing-value tokens give null, anything else that is no number raises."""
+    text = na_to_null(column)
+    unfit = F.raise_error(F.concat(F.lit(f"{label} is not a whole number (read it with text keys): "), text)).cast("long")
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast("long"), unfit))
+
+
 def load_tables(
     spark: SparkSession,
     paths: Mapping[str, str],
     fmt: str = "parquet",
+    multiline: bool = True,
+    text_keys: bool = False,
 ) -> dict[str, DataFrame]:
-    """Load each named table, skipping the absent ones.
+    """Load the current version of each named table, skipping the absent ones.
+
+    ``multiline`` and ``text_keys`` are passed to :func:`read_csv_table`.
 
     Only a missing path is skipped; any other read error propagates, so a
     corrupt table is never silently left out.
     """
     out: dict[str, DataFrame] = {}
     for name, path in paths.items():
+        path = versions.current_path(spark, path)
         try:
             if fmt == "parquet":
                 out[name] = read_parquet_table(spark, path, name)
             elif fmt == "csv":
-                out[name] = read_csv_table(spark, path, name)
+                out[name] = read_csv_table(spark, path, name, multiline, text_keys)
             else:
                 out[name] = spark.read.format(fmt).load(path)
         except AnalysisException as err:

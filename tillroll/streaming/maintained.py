@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions import exact_sum_decimal, outlier_sum, round_mean, round_money, round_total
+from tillroll.functions import exact_money_sum, exact_sum_decimal, outlier_sum, round_mean, round_total
 from tillroll.operators import cleaning, metrics
 from tillroll.sources.tables import RAW_SCHEMAS
 from tillroll.streaming import keyed_table
@@ -199,10 +199,11 @@ def weekly_revenue_changes(raw_orders: DataFrame) -> DataFrame:
     return clean.groupBy(F.window(_as_instant(F.col("order_date")), "7 days", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("order_rows"),
         exact_sum_decimal("total_amount").alias("revenue_exact"),
+        outlier_sum("total_amount").alias("revenue_outliers"),
     ).select(
         _as_wall_clock(F.col("w.start")).alias("window_start"),
         _as_wall_clock(F.col("w.end")).alias("window_end"),
-        "order_rows", "revenue_exact",
+        "order_rows", "revenue_exact", "revenue_outliers",
     )
 
 
@@ -212,7 +213,7 @@ def maintain_weekly_revenue(raw_orders: DataFrame, table_path: str, checkpoint:
 
 def read_weekly_revenue(spark: SparkSession, table_path: str) -> DataFrame:
     t = keyed_table.read_latest(spark, table_path, ("window_start",))
-    return t.select("window_start", "window_end", "order_rows", round_money(F.col("revenue_exact")).alias("revenue"))
+    return t.select("window_start", "window_end", "order_rows", round_total("revenue_exact", "revenue_outliers").alias("revenue"))
 
 
 def daily_revenue_with_watermark(raw_orders: DataFrame, lateness: str = "2 days") -> DataFrame:
@@ -225,12 +226,11 @@ def daily_revenue_with_watermark(raw_orders: DataFrame, lateness: str = "2 days"
         clean.withColumn("_event", _as_instant(F.col("order_date")))
         .withWatermark("_event", lateness)
         .groupBy(F.window("_event", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("order_rows"), exact_sum_decimal("total_amount").alias("revenue_exact"))
+        .agg(F.count(F.lit(1)).alias("order_rows"), exact_money_sum("total_amount").alias("revenue"))
         .select(
             _as_wall_clock(F.col("w.start")).alias("day_start"),
             _as_wall_clock(F.col("w.end")).alias("day_end"),
-            "order_rows",
-            round_money(F.col("revenue_exact")).alias("revenue"),
+            "order_rows", "revenue",
         )
     )
 
