@@ -276,11 +276,11 @@ def read_outputs(spark: SparkSession, lake_root: str, names, fmt: str = "parquet
     """Read published outputs back by name."""
     out = {}
     for name in names:
-        path = versions.current_path(spark, destination(lake_root, name))
+        paths = versions.current_paths(spark, destination(lake_root, name))
         if fmt == "csv":
-            out[name] = read_csv(spark, path, (schemas or {}).get(name))
+            out[name] = read_csv(spark, paths, (schemas or {}).get(name))
         else:
-            out[name] = spark.read.format(fmt).load(path)
+            out[name] = spark.read.format(fmt).load(paths)
     return out
 
 

@@ -48,7 +48,7 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
 _EMPTY_MARK = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
     """Read a headered CSV folder; with ``schema``, columns are checked by name.
 
     An unquoted empty field is null; a quoted empty field is an empty string.
