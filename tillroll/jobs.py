@@ -558,3 +558,11 @@ def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def verified_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return reviews.verified_reviews(dedup.reviews_once(reviews_clean(spark, folder)), orders_latest(spark, folder), order_items_dedup(spark, folder))
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.forecast_backtest(monthly_sales(spark, folder))
+
+
+def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.repurchase_prediction(orders_latest(spark, folder))

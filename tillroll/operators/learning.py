@@ -13,15 +13,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import as_of_literal, whole_days_between
-from tillroll.functions.dates import ntz_literal
+from tillroll.functions.dates import DEFAULT_AS_OF, ntz_literal
 from tillroll.operators.ranking import count_smaller
 from tillroll.session import checkpoint_root, materialize
 
@@ -233,6 +235,71 @@ def monthly_revenue_forecast(monthly_sales: DataFrame, horizon: int = 12) -> Dat
     )
 
 
+def forecast_backtest(monthly_sales: DataFrame, months: int = 12) -> DataFrame:
+    """The forecast of the last known months when fitted only on those before them.
+
+    Beside it stands the revenue of the same month a year earlier, the figure that
+    a forecast has to beat. Without any revenue before these months there is no
+    forecast, and its columns are null.
+    """
+    keys = ["order_year", "order_month"]
+    sales = materialize(monthly_sales.select(*keys, "total_revenue"))
+    number = F.col("order_year") * 12 + F.col("order_month")
+    held_out = materialize(sales.orderBy(number.desc()).limit(months))  # a handful of months
+    history = sales.join(held_out.select(*keys), keys, "left_anti")
+    ends = [df.agg(F.max(number)).first()[0] for df in (history.where("total_revenue > 0"), held_out)]
+    if None in ends:
+        forecast = held_out.select(*keys, F.lit(None).cast("double").alias("forecast_revenue"))
+    else:
+        forecast = monthly_revenue_forecast(history, horizon=ends[1] - ends[0])
+    before = sales.select((F.col("order_year") + 1).alias("order_year"), "order_month", F.col("total_revenue").alias("naive_revenue"))
+    error = F.col("forecast_revenue") - F.col("total_revenue")
+    found = held_out.join(forecast, keys, "left").join(before, keys, "left")
+    return found.select(
+        *keys, F.col("total_revenue").alias("actual_revenue"), "forecast_revenue", error.alias("error"),
+        F.when(F.col("total_revenue") != 0, error / F.col("total_revenue")).alias("pct_error"), "naive_revenue",
+    )
+
+
+BUYING_HABITS = ("orders", "recent_orders", "last_quarter", "days_since_last", "days_known")
+
+
+def repurchase_prediction(orders_latest: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """How likely each customer is to buy again within ``days`` of the cut-off, which lies that long before ``as_of``.
+
+    A logistic regression learns from two earlier cut-offs what buying habits say
+    about the following weeks: the latest one whose weeks were over at the cut-off,
+    and the same time of year. No order placed later has any part in a score. All
+    three views of a customer come from one aggregation.
+    """
+    cut_off = as_of - dt.timedelta(days=days)
+    views = {"asked": cut_off, "latest": cut_off - dt.timedelta(days=days), "last_year": cut_off - dt.timedelta(days=364)}
+    orders = orders_latest.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).select("customer_id", "order_date")
+
+    def habits(name: str, at: dt.datetime):
+        placed, now = F.col("order_date"), ntz_literal(at)
+        since = lambda n: (placed < now) & (placed >= ntz_literal(at - dt.timedelta(days=n)))
+        age = lambda found: F.timestamp_diff("DAY", found, now).cast("double")
+        return F.struct(
+            F.lit(name).alias("view"),
+            F.count_if(placed < now).alias("orders"), F.count_if(since(365)).alias("recent_orders"), F.count_if(since(90)).alias("last_quarter"),
+            age(F.max(F.when(placed < now, placed))).alias("days_since_last"), age(F.min(F.when(placed < now, placed))).alias("days_known"),
+            F.max((placed >= now) & (placed < ntz_literal(at + dt.timedelta(days=days)))).alias("again"),
+        )
+
+    seen = orders.groupBy("customer_id").agg(F.array(*[habits(n, at) for n, at in views.items()]).alias("views"))
+    examples = seen.select("customer_id", F.explode("views").alias("v")).select("customer_id", "v.*").where("orders > 0")
+    examples = materialize(examples.withColumns({f"log_{c}": F.log1p(F.col(c).cast("double")) for c in BUYING_HABITS}))
+    asked, known = examples.where("view = 'asked'"), examples.where("view <> 'asked'").withColumn("label", F.col("again").cast("double"))
+    shown = [F.col("customer_id"), F.col("orders").alias("orders_before"), F.col("again").alias("bought_again")]
+    share = known.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):  # nothing to tell apart
+        return asked.select(*shown, F.lit(0.5 if share is None else share).alias("score"))
+    features = VectorAssembler(inputCols=[f"log_{c}" for c in BUYING_HABITS], outputCol="features")
+    model = Pipeline(stages=[features, LogisticRegression(regParam=0.001)]).fit(known)
+    return model.transform(asked).select(*shown, vector_to_array("probability")[1].alias("score"))
+
+
 # Records per arrival chunk when ordering one customer's records.
 HISTORY_CHUNK_ROWS = 1 << 16
 
