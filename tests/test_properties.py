@@ -15,7 +15,7 @@ from oracle import duck
 from tillroll import jobs
 from tillroll.operators import cleaning, dedup, metrics
 from tillroll.operators.reference_sql import with_views
-from tillroll.sources import read_export, with_arrival_order
+from tillroll.sources import read_customer_exports, read_export, with_arrival_order
 
 FOLDERS = ["sf001", "odd_dir"]
 
@@ -186,7 +186,7 @@ def test_customer_history_versions(spark, folder):
     ).collect()
     for r in per:
         assert r["current"] == 1 and r["first"] == 1 and r["last"] == r["n"]
-    n_customers = jobs.customers_clean(spark, folder).select("customer_id").distinct().count()
+    n_customers = read_customer_exports(spark, folder).select("customer_id").distinct().count()
     assert len(per) == n_customers
 
 

@@ -30,7 +30,7 @@ from tillroll.operators import (
 from tillroll.functions import exact_sum_decimal, na_to_null, outlier_sum, parse_iso_timestamp, parse_number, round_total, strip
 from tillroll.plans import refresh, upsert
 from tillroll.session import scratch_path
-from tillroll.sources import landing, load_shop_exports, read_export, read_listing, with_arrival_order
+from tillroll.sources import landing, load_shop_exports, read_customer_exports, read_export, read_listing, with_arrival_order
 from tillroll.streaming import maintained
 
 
@@ -426,11 +426,7 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    return learning.customer_history(_customers_clean_in_arrival(spark, folder))
-
-
-def _customers_clean_in_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_customers(with_arrival_order(read_export(spark, folder, "customers")))
+    return learning.dated_customer_history(read_customer_exports(spark, folder))
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import as_of_literal, whole_days_between
+from tillroll.functions import as_of_literal, nulls_for_na_tokens, parse_iso_timestamp, strip, whole_days_between
 from tillroll.functions.dates import DEFAULT_AS_OF, ntz_literal
 from tillroll.operators.ranking import count_smaller
 from tillroll.session import checkpoint_root, materialize
 
 HOLDOUT_FRACTION = 0.2
 SPLIT_SEED = 17
+EPOCH = dt.datetime(1970, 1, 1)
 
 
 def holdout_flag(key: str, fraction: float = HOLDOUT_FRACTION, seed: int = SPLIT_SEED):
@@ -363,6 +364,23 @@ def customer_history(
     return out.withColumn("is_current", F.col("valid_to_position").isNull())
 
 
+def dated_customer_history(exports: DataFrame) -> DataFrame:
+    """The versions of each customer's record with their validity, from records exported over time.
+
+    A version begins with the first export that shows another email, city or
+    country and ends where the next one begins, whatever order the records arrived
+    in. Of several records exported at the same moment the first by its columns
+    counts. The other columns are those of the export that began the version.
+    """
+    clean = nulls_for_na_tokens(exports).withColumn("email", strip(F.lower("email")))
+    moment = F.timestamp_diff("SECOND", ntz_literal(EPOCH), parse_iso_timestamp("exported_at"))
+    others = [c for c in exports.columns if c not in ("customer_id", "exported_at")]
+    once = clean.groupBy("customer_id", moment.alias("_row")).agg(F.min(F.struct(*others)).alias("r")).select("customer_id", "_row", "r.*", F.lit("").alias("_file"))
+    at = lambda c: F.timestamp_add("SECOND", F.col(c), ntz_literal(EPOCH))
+    found = customer_history(materialize(once), chunk_rows=30 * 86_400)
+    return found.select("customer_id", "version", *others, at("valid_from_position").alias("valid_from"), at("valid_to_position").alias("valid_to"), "is_current")
+
+
 def recommendation_hit_rate(
     order_items_dedup: DataFrame,
     orders_latest: DataFrame,

@@ -83,7 +83,7 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(*[p.path for p in versions.parts(spark, table)])
 
 
-def _update_metrics(spark: SparkSession, lake_root: str, version: str) -> list[tuple]:
+def update_metrics(spark: SparkSession, lake_root: str, version: str) -> list[tuple]:
     """Bring the metric tables in line with the cleaned ones; a table without changes keeps its version."""
     report = []
     for metric, needed in refresh.METRIC_INPUTS.items():
@@ -129,7 +129,7 @@ def apply_delivery(
             added = spark.read.parquet(path).count()
             versions.add_part(spark, table, version, delivery)
         report.append((output, 0, added, read_table(spark, clean).count()))
-    return spark.createDataFrame(report + _update_metrics(spark, lake_root, version), REPORT)
+    return spark.createDataFrame(report + update_metrics(spark, lake_root, version), REPORT)
 
 
 def withdraw_delivery(spark: SparkSession, lake_root: str, delivery: str) -> DataFrame:
@@ -149,4 +149,4 @@ def withdraw_delivery(spark: SparkSession, lake_root: str, delivery: str) -> Dat
             report.append((cleaning.CLEAN_NAMES[name], removed, 0, spark.read.parquet(*[p.path for p in left]).count()))
         elif gone:
             report.append((cleaning.CLEAN_NAMES[name], removed, 0, 0))
-    return spark.createDataFrame(report + _update_metrics(spark, lake_root, versions.new_version_id()), REPORT)
+    return spark.createDataFrame(report + update_metrics(spark, lake_root, versions.new_version_id()), REPORT)

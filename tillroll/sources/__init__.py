@@ -8,6 +8,7 @@ from tillroll.sources.tables import (
     load_tables,
     raw_zone_paths,
     read_csv_table,
+    read_customer_exports,
     read_export,
     read_listing,
     read_parquet_table,
@@ -17,6 +18,6 @@ from tillroll.sources.tables import (
 
 __all__ = [
     "RAW_SCHEMAS", "RAW_TABLES", "TABLE_KEYS", "load_shop_exports", "load_tables",
-    "raw_zone_paths", "read_csv_table", "read_export", "read_listing", "read_parquet_table",
+    "raw_zone_paths", "read_csv_table", "read_customer_exports", "read_export", "read_listing", "read_parquet_table",
     "shop_export_paths", "with_arrival_order",
 ]

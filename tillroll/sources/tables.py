@@ -174,6 +174,11 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet_table(spark, shop_export_paths(folder)[name], name)
 
 
+def read_customer_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records as exported over time, with ``exported_at``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/shop_customer_exports.parquet")
+
+
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The lake's object listing (object_key, size_bytes, last_modified, ...)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/lake_listing.parquet")

@@ -62,6 +62,11 @@ def add_part(spark: SparkSession, table: str, version: str, label: str) -> None:
     _publish(spark, table, [f"{p.folder} {p.label}".strip() for p in parts(spark, table)] + [f"version-{version} {label}"])
 
 
+def replace_part(spark: SparkSession, table: str, folder: str, version: str) -> None:
+    """Let readers find a finished version in place of one part, under the same name."""
+    _publish(spark, table, [f"{f'version-{version}' if p.folder == folder else p.folder} {p.label}".strip() for p in parts(spark, table)])
+
+
 def drop_part(spark: SparkSession, table: str, label: str) -> None:
     """Hide the parts of one delivery from readers."""
     present = parts(spark, table)
