@@ -16,7 +16,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -297,8 +296,11 @@ def repurchase_prediction(orders_latest: DataFrame, as_of: dt.datetime = DEFAULT
     if share in (None, 0.0, 1.0):  # nothing to tell apart
         return asked.select(*shown, F.lit(0.5 if share is None else share).alias("score"))
     features = VectorAssembler(inputCols=[f"log_{c}" for c in BUYING_HABITS], outputCol="features")
-    model = Pipeline(stages=[features, LogisticRegression(regParam=0.001)]).fit(known)
-    return model.transform(asked).select(*shown, vector_to_array("probability")[1].alias("score"))
+    model = LogisticRegression(regParam=0.001).fit(features.transform(known))
+    odds = F.lit(float(model.intercept))
+    for name, weight in zip(BUYING_HABITS, model.coefficients):
+        odds += F.lit(float(weight)) * F.col(f"log_{name}")
+    return asked.select(*shown, (1 / (1 + F.exp(-odds))).alias("score"))
 
 
 # Records per arrival chunk when ordering one customer's records.
