@@ -23,7 +23,7 @@ from tillroll.sources.landing import (
     raw_zone_by_table,
     raw_zone_totals,
 )
-from tillroll.streaming import maintained
+from tillroll.streaming import keyed_table, maintained
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch_dir):
@@ -134,6 +134,34 @@ def test_upsert_is_idempotent_and_keeps_newest(spark, odd_dir, scratch_dir):
     assert same_rows(expected, upsert.read_latest_orders(spark, table))
 
 
+def test_a_stopped_upsert_leaves_the_stored_orders(spark, odd_dir, scratch_dir, monkeypatch):
+    early, late = (clean_orders(x) for x in _split_orders(spark, odd_dir))
+    table = os.path.join(scratch_dir, "current")
+    upsert.merge_latest_orders(spark, table, early, buckets=3)
+    before = upsert.read_latest_orders(spark, table).checkpoint()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert.versions, "replace_parts", stop)
+        with pytest.raises(InterruptedError):
+            upsert.merge_latest_orders(spark, table, late)
+    assert same_rows(before, upsert.read_latest_orders(spark, table))
+    upsert.merge_latest_orders(spark, table, late)
+    assert same_rows(jobs.orders_latest(spark, odd_dir).drop("version_count"), upsert.read_latest_orders(spark, table))
+
+
+def test_stream_table_folds_its_history(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "sums")
+    for batch in [*range(11), 10, 3]:  # the last two are replayed
+        rows = [(key, batch * 10 + key) for key in range(batch % 4 + 1)]
+        keyed_table.write_changes(spark.createDataFrame(rows, "key long, total long"), batch, table, ["key"], fanout=3)
+        assert len(versions.parts(spark, table)) <= 6
+    newest = {key: max(b for b in range(11) if b % 4 >= key) * 10 + key for key in range(4)}
+    assert dict(keyed_table.read_latest(spark, table, ["key"]).collect()) == newest
+
+
 def test_incremental_monthly_sales_rewrites_only_touched_months(spark, odd_dir, scratch_dir):
     early, late = (clean_orders(x) for x in _split_orders(spark, odd_dir))
     table = os.path.join(scratch_dir, "monthly")

@@ -1,11 +1,10 @@
 """Merging new batches into stored tables: current orders and monthly sales.
 
-Both stored tables are partitioned so that a merge writes only the partitions a
-batch touches. The current-orders table is cut by a hash bucket of the order id:
-the merged buckets are computed from their stored rows plus the batch,
-checkpointed (so the write no longer reads the table it replaces), and written
-with dynamic partition overwrite. The monthly sales table keeps each batch's sums
-per month and only ever grows; readers add them up. Replaying a batch gives the
+A merge writes only the part of a table that its batch touches. The current-orders
+table is cut by a hash bucket of the order id. The buckets of a batch are written
+anew, and one small file then lets readers find them in place of the old ones, so a
+merge that stops halfway changes nothing. The monthly sales table keeps each batch's
+sums per month and only ever grows; readers add them up. Replaying a batch gives the
 same table in both.
 """
 
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import exact_sum_decimal, outlier_sum, round_total
 from tillroll.operators import dedup
 from tillroll.operators.metrics import MONTHLY_SALES_COLUMNS
-from tillroll.session import checkpoint_root
-from tillroll.sources import lake_fs
+from tillroll.session import materialize
+from tillroll.sources import versions
 
 # Hash buckets of the current-orders table; a merge rewrites only the
 # buckets holding order ids of the batch.
@@ -30,36 +29,32 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
 def merge_latest_orders(spark: SparkSession, table_path: str, batch_clean: DataFrame, buckets: int = ORDER_BUCKETS) -> None:
     """Upsert cleaned order rows into the current-orders table at ``table_path``.
 
     A stored row is replaced only by a newer version (greater updated_at, or
-    equal and first under the tie order); new order ids are inserted.
+    equal and first under the tie order); new order ids are inserted. A table
+    keeps the number of buckets of its first merge.
     """
-    checkpoint_root(spark)
-    batch = dedup.orders_latest(batch_clean, with_count=False).withColumn(BUCKET, _bucket("order_id", buckets))
-    if lake_fs.exists(spark, table_path):
-        stored = spark.read.parquet(table_path)
-        touched = batch.select(BUCKET).distinct()
-        stored = stored.join(touched, BUCKET, "left_semi").select(*batch.columns)
-        candidates = stored.unionByName(batch)
-    else:
-        candidates = batch
-    merged = dedup.orders_latest(candidates.drop(BUCKET), with_count=False).withColumn(BUCKET, _bucket("order_id", buckets))
-    _write_partitions(merged.checkpoint(), table_path, [BUCKET])
+    stored = {p.label: p.path for p in versions.parts(spark, table_path)}
+    if stored:
+        buckets = int(next(iter(stored)).split("/")[1])
+    own = F.concat_ws("/", _bucket("order_id", buckets), F.lit(buckets))
+    batch = materialize(dedup.orders_latest(batch_clean, with_count=False))
+    touched = [r[0] for r in batch.select(own).distinct().collect()]  # no more than the number of buckets
+    if not touched:
+        return
+    older = [stored[name] for name in touched if name in stored]
+    if older:
+        batch = dedup.orders_latest(spark.read.parquet(*older).select(*batch.columns).unionByName(batch), with_count=False)
+    version = versions.new_version_id()
+    bucketed = batch.withColumn(BUCKET, _bucket("order_id", buckets))
+    bucketed.write.partitionBy(BUCKET).parquet(versions.version_path(table_path, version))
+    versions.replace_parts(spark, table_path, {name: f"version-{version}/{BUCKET}={name.split('/')[0]}" for name in touched})
 
 
 def read_latest_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*dedup.ORDER_COLUMNS)
+    return spark.read.parquet(*versions.current_paths(spark, table_path)).select(*dedup.ORDER_COLUMNS)
 
 
 MONTH_KEYS = ["order_year", "order_month"]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -67,6 +68,12 @@ def replace_part(spark: SparkSession, table: str, folder: str, version: str) ->
     _publish(spark, table, [f"{f'version-{version}' if p.folder == folder else p.folder} {p.label}".strip() for p in parts(spark, table)])
 
 
+def replace_parts(spark: SparkSession, table: str, fresh: dict[str, str], gone: Collection[str] = ()) -> None:
+    """Let readers find the folders of ``fresh`` under their names, and no longer the parts named in ``gone``."""
+    named = {p.label: p.folder for p in parts(spark, table) if p.label not in gone} | fresh
+    _publish(spark, table, [f"{folder} {label}" for label, folder in named.items()])
+
+
 def drop_part(spark: SparkSession, table: str, label: str) -> None:
     """Hide the parts of one delivery from readers."""
     present = parts(spark, table)

@@ -19,6 +19,8 @@ values (rounding, means, joins to static dimensions).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,12 +51,12 @@ def _run(query: StreamingQuery) -> None:
         raise RuntimeError(f"stream {query.name} failed: {err}")
 
 
-def _maintain(changes: DataFrame, table_path: str, checkpoint: str, name: str) -> None:
+def _maintain(changes: DataFrame, table_path: str, checkpoint: str, name: str, keys: Sequence[str]) -> None:
     """Run an aggregating stream over all available input, writing each
     micro-batch's changed groups to a keyed table."""
     query = (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: keyed_table.write_changes(batch, batch_id, table_path))
+        .foreachBatch(lambda batch, batch_id: keyed_table.write_changes(batch, batch_id, table_path, keys))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(name)
@@ -79,7 +81,7 @@ def monthly_sales_changes(raw_orders: DataFrame) -> DataFrame:
 
 
 def maintain_monthly_sales(raw_orders: DataFrame, table_path: str, checkpoint: str) -> None:
-    _maintain(monthly_sales_changes(raw_orders), table_path, checkpoint, "monthly_sales")
+    _maintain(monthly_sales_changes(raw_orders), table_path, checkpoint, "monthly_sales", MONTH_KEYS)
 
 
 def read_monthly_sales(spark: SparkSession, table_path: str) -> DataFrame:
@@ -103,7 +105,7 @@ def customer_metrics_changes(raw_orders: DataFrame) -> DataFrame:
 
 
 def maintain_customer_metrics(raw_orders: DataFrame, table_path: str, checkpoint: str) -> None:
-    _maintain(customer_metrics_changes(raw_orders), table_path, checkpoint, "customer_metrics")
+    _maintain(customer_metrics_changes(raw_orders), table_path, checkpoint, "customer_metrics", ("customer_id",))
 
 
 def read_customer_metrics(spark: SparkSession, table_path: str, customers_clean: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def product_metrics_changes(raw_order_items: DataFrame) -> DataFrame:
 
 
 def maintain_product_metrics(raw_order_items: DataFrame, table_path: str, checkpoint: str) -> None:
-    _maintain(product_metrics_changes(raw_order_items), table_path, checkpoint, "product_metrics")
+    _maintain(product_metrics_changes(raw_order_items), table_path, checkpoint, "product_metrics", ("product_id",))
 
 
 def read_product_metrics(spark: SparkSession, table_path: str, products_clean: DataFrame) -> DataFrame:
@@ -165,7 +167,7 @@ def rating_count_changes(raw_reviews: DataFrame) -> DataFrame:
 
 
 def maintain_rating_counts(raw_reviews: DataFrame, table_path: str, checkpoint: str) -> None:
-    _maintain(rating_count_changes(raw_reviews), table_path, checkpoint, "rating_counts")
+    _maintain(rating_count_changes(raw_reviews), table_path, checkpoint, "rating_counts", REVIEW_KEYS)
 
 
 def read_rating_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -208,7 +210,7 @@ def weekly_revenue_changes(raw_orders: DataFrame) -> DataFrame:
 
 
 def maintain_weekly_revenue(raw_orders: DataFrame, table_path: str, checkpoint: str) -> None:
-    _maintain(weekly_revenue_changes(raw_orders), table_path, checkpoint, "weekly_revenue")
+    _maintain(weekly_revenue_changes(raw_orders), table_path, checkpoint, "weekly_revenue", ("window_start",))
 
 
 def read_weekly_revenue(spark: SparkSession, table_path: str) -> DataFrame:
