@@ -3,17 +3,16 @@
 Every line has a key: the line without white space at its ends and with ASCII
 letters lower-cased. The index stores, per key, in how many documents it was
 seen and the largest document id. Batches of documents enter from the largest
-ids down. Each batch is first anti-joined with the keys that are already settled
+ids down. Each batch is first anti-joined with the keys that a run shows as settled
 (seen often enough: nothing more can change their outcome), then added as a
 sorted run of its own. When a level holds ``fanout`` runs they are merged into
 one run of the next level, so a key is rewritten only a logarithmic number of
-times however many batches arrive.
+times however many batches arrive. Keys that only several runs together settle
+are found when these runs are merged.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 from tillroll.llm.batches import document_key, map_text
 from tillroll.session import scratch_path
 
+CORE_ROWS = 4_000_000  # keys that one core sorts at a time
 WHITE = " \t\n\x0b\x0c\r"
 
 
@@ -52,28 +52,25 @@ class LineRuns:
             self._write(self._merged(full), level + 1)
 
     def _merged(self, paths: list[str]) -> DataFrame:
-        runs = reduce(DataFrame.unionAll, [self.spark.read.parquet(p) for p in paths])
-        return runs.groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        return self.spark.read.parquet(*paths).groupBy("key").agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
-    def keys(self) -> DataFrame | None:
-        """Every key with its document count so far and the largest document id that holds it."""
-        paths = [p for level in self.levels for p in level]
-        return self._merged(paths) if paths else None
+    def _paths(self) -> list[str]:
+        return [p for level in self.levels for p in level]
 
-    def settled(self) -> DataFrame | None:
-        known = self.keys()
-        return None if known is None else known.filter(F.col("n_docs") >= self.settled_at)
+    def settled(self) -> DataFrame:
+        """Every key seen often enough in all runs together, with the largest document id that holds it."""
+        return self._merged(self._paths()).filter(F.col("n_docs") >= self.settled_at)
 
     def add(self, batch: DataFrame) -> None:
         """Add one row per (key, doc) of documents whose ids lie below all that were added before."""
-        settled = self.settled()
-        if settled is not None:
+        if paths := self._paths():
+            settled = self.spark.read.parquet(*paths).filter(F.col("n_docs") >= self.settled_at)
             batch = batch.join(settled.select("key"), "key", "left_anti")
         self._write(batch.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc").alias("last_doc")), 0)
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = 3, fanout: int = 4
+    docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int | None = None, fanout: int = 4
 ) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
 
@@ -82,6 +79,8 @@ def drop_repeated_lines(
     A null or empty text has one empty line and comes back empty. Rows that
     share a doc_id count as one document; so do rows without one, which rank
     below all others. Input columns named n_lines or n_dropped are replaced.
+    By default a batch is what all cores sort at a time, and there are enough
+    batches for at least one merge of runs.
     """
     spark = docs.sparkSession
     folder = scratch_path(spark, "lines")
@@ -100,7 +99,8 @@ def drop_repeated_lines(
     per_doc = held.dropDuplicates(["doc", "key"]) if _repeats_ids(docs) else held
 
     runs = LineRuns(spark, folder, min_docs, fanout)
-    cuts = sorted(set(per_doc.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.01)), reverse=True)
+    batches = batches or max(fanout + 1, -(-held.count() // (CORE_ROWS * spark.sparkContext.defaultParallelism)))
+    cuts = sorted(set(per_doc.approxQuantile("doc", [k / batches for k in range(1, batches)], 0.1 / batches)), reverse=True)
     above = None
     for cut in [*map(int, cuts), None]:
         part = per_doc if cut is None else per_doc.filter(F.col("doc") > cut)
