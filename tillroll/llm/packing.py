@@ -28,7 +28,7 @@ from tillroll.llm.batches import Words, gather, slices
 from tillroll.session import scratch_path
 
 GROUPS = 256
-BUCKETS = 32
+BUCKET_ROWS = 1_000_000  # pieces of one length that are ranked together
 LONG = 16  # pieces of more than this part of a sequence are long
 PLAIN = regex.compile(r"[!-~À-įı-ſ]+")  # needs no normalization but lower case
 REMEMBERED = 300_000
@@ -197,36 +197,46 @@ def plan_sequences(counts: dict[int, int], capacity: int, groups: int = GROUPS)
 def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` (doc_id, piece, length and any other columns) with ``sequence_id`` and ``offset``.
 
-    Every sequence holds at most ``capacity`` tokens without gaps. Pieces that
-    agree in doc_id, piece and length may trade places. Columns of the same names are replaced.
+    Every sequence holds at most ``capacity`` tokens without gaps. Full pieces have
+    a sequence of their own, with a negative number; the others are ranked by
+    length, in buckets of about ``BUCKET_ROWS``. Pieces that agree in doc_id, piece
+    and length may trade places. Columns of the same names are replaced.
     """
     spark = pieces.sparkSession
     folder = scratch_path(spark, "pieces")
     pieces.drop("sequence_id", "offset").write.parquet(f"{folder}/pieces")
     pieces = spark.read.parquet(f"{folder}/pieces")
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(BUCKETS)).cast("int")
-    counts = pieces.groupBy("length", bucket.alias("_bucket")).count().orderBy("length", "_bucket").collect()
-    lengths, before = defaultdict(int), np.zeros((capacity + 1, BUCKETS), np.int64)
-    for length, own, number in counts:
-        before[length, own] = lengths[length]
-        lengths[length] += number
+    full = pieces.filter(F.col("length") == capacity)
+    full = full.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    pieces = pieces.filter(F.col("length") < capacity)
+    lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    buckets = np.zeros(capacity, np.int64)
+    buckets[list(lengths)] = [-(-n // BUCKET_ROWS) for n in lengths.values()]
+    first = np.cumsum(buckets) - buckets
+    sizes = [(n, int(first[n]), int(buckets[n])) for n in lengths]
+    sizes = spark.createDataFrame(sizes, "length long, _first long, _buckets long")
+    bucket = F.col("_first") + F.pmod(F.xxhash64("doc_id", "piece"), F.col("_buckets"))
+    pieces = pieces.join(F.broadcast(sizes), "length").select(*pieces.columns, bucket.alias("_bucket"))  # one row for each length
+    filled = np.zeros(int(buckets.sum()), np.int64)
+    for own, number in pieces.groupBy("_bucket").count().collect():
+        filled[own] = number
+    before = np.cumsum(filled) - filled
+    before -= np.repeat(before[first[buckets > 0]], buckets[buckets > 0])
     places = plan_sequences(lengths, capacity)
     places = places[np.lexsort((places[:, 1], places[:, 0]))]
     shared = spark.sparkContext.broadcast((places, before))
-    order = Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")
-    ranked = pieces.withColumn("_bucket", bucket).withColumn("_rank", F.row_number().over(order))
-    schema = StructType(pieces.schema.fields + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    names = pieces.columns
+    ranked = pieces.withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("doc_id", "piece")))
+    schema, names = full.schema, full.columns[:-2]
 
     def place(batches):
         places, before = shared.value
         keys = (places[:, 0] << 48) + places[:, 1]
         for batch in batches:
             length = batch.column("length").to_numpy()
-            rank = batch.column("_rank").to_numpy() - 1 + before[length, batch.column("_bucket").to_numpy()]
+            rank = batch.column("_rank").to_numpy() - 1 + before[batch.column("_bucket").to_numpy()]
             row = places[np.searchsorted(keys, (length << 48) + rank, side="right") - 1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(n) for n in names] + [pa.array(row[:, 3] + rank - row[:, 1]), pa.array(row[:, 4])], names=schema.names
             )
 
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, schema).unionAll(full)
