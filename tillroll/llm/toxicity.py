@@ -23,11 +23,13 @@ from tillroll.llm.batches import Words, map_text
 # Names of groups that neutral texts also mention; each may stand in for any other of its row.
 IDENTITY_TERMS = (
     ("women", "men", "girls", "boys"),
+    ("woman", "man", "girl", "boy"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("black", "white", "asian", "latino", "african", "european"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "natives", "locals"),
+    ("immigrant", "refugee", "foreigner", "native", "local"),
     ("old", "young", "elderly", "disabled"),
 )
 EDGES = "".join(map(chr, [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]))
@@ -37,21 +39,24 @@ STEM = 4
 
 @dataclass
 class ToxicityModel:
-    """Weights of telling words, and the weight of a text that has none of them."""
+    """Weights of telling words, the weight of a text that has none of them, and the names of groups."""
 
     weights: dict[str, float]
     bias: float
+    names: frozenset[str] = frozenset()
 
 
-def _features(part: pa.RecordBatch, wanted: set[str] | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def _features(part: pa.RecordBatch, group_names: frozenset[str], wanted: set[str] | None = None) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Each (row, feature) of a slice once: row numbers, feature numbers and the features' names.
 
-    Features are the lower-case words without punctuation at their ends, and
-    the first ``STEM`` letters of longer words, which inflected forms share.
+    Features are the lower-case words without punctuation or 's at their ends, and
+    the first ``STEM`` letters of longer words, which inflected forms share. Names
+    of groups count as whole words only.
     """
     words = Words(part.column("text"))
-    bare = pc.utf8_trim(pc.utf8_lower(words.unique), EDGES)
-    both = pa.concat_arrays([bare, pc.if_else(pc.greater(pc.utf8_length(bare), STEM), pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, STEM), "~", ""), "")])
+    bare = pc.replace_substring_regex(pc.utf8_trim(pc.utf8_lower(words.unique), EDGES), "['’]s$", "")
+    stemmed = pc.and_not(pc.greater(pc.utf8_length(bare), STEM), pc.is_in(bare, pa.array(sorted(group_names), pa.string())))
+    both = pa.concat_arrays([bare, pc.if_else(stemmed, pc.binary_join_element_wise(pc.utf8_slice_codeunits(bare, 0, STEM), "~", ""), "")])
     coded = both.dictionary_encode()
     names = coded.dictionary.to_pylist()
     useful = np.array([n != "" and (wanted is None or n in wanted) for n in names], bool)
@@ -112,12 +117,12 @@ def learn_toxicity(
     known = labelled.filter(F.col("toxic").isNotNull()).count()
     if known > sample_rows:
         rows = rows.filter(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * sample_rows / known))
-    stems = [tuple(dict.fromkeys(t[:STEM] + "~" for t in row if len(t) > STEM)) for row in identity_terms]
-    groups = {term: [t for t in row if t != term] for row in (*identity_terms, *stems) for term in row}
+    groups = {term: [t for t in row if t != term] for row in identity_terms for term in row}
+    group_names = frozenset(groups)
 
     def words_of(wanted: set[str] | None):
         def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
-            row, code, names = _features(part, wanted)
+            row, code, names = _features(part, group_names, wanted)
             ends = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
             flat = pa.array(names, pa.string()).take(pa.array(code))
             return {"words": pa.ListArray.from_arrays(pa.array(ends), flat)}
@@ -147,19 +152,19 @@ def learn_toxicity(
                 swaps[pair] = swaps.get(pair, 0.0) + 1 / (len(sample) * len(others))
     twins = np.array([(a, b, share) for (a, b), share in swaps.items()]).reshape(-1, 3)
     weights, bias = _fit(features, labels, twins, len(names), l2, fairness)
-    return ToxicityModel({n: float(w) for n, w in zip(names, weights) if abs(w) > 1e-6}, float(bias))
+    return ToxicityModel({n: float(w) for n, w in zip(names, weights) if abs(w) > 1e-6}, float(bias), group_names)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on); a null text scores like an empty one.
 
-    Input columns named score or predicted are replaced.
+    Every row is scored by its text alone, so repeated rows score alike. Input columns named score or predicted are replaced.
     """
-    weights, bias = model.weights, model.bias
+    weights, bias, group_names = model.weights, model.bias, model.names
     wanted = set(weights)
 
     def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
-        row, code, names = _features(part, wanted)
+        row, code, names = _features(part, group_names, wanted)
         weight = np.array([weights.get(n, 0.0) for n in names])
         total = bias + np.bincount(row, weight[code] if len(code) else None, part.num_rows)
         score = 1 / (1 + np.exp(-np.clip(total, -30, 30)))
