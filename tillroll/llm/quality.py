@@ -22,6 +22,7 @@ from tillroll.llm.batches import Words, map_text
 
 SAMPLE_ROWS = 20_000
 SLOTS = 32
+WORD_SLOTS = 256
 KINDS = np.full(256, 6)
 KINDS[[*range(9, 14), 32]] = 0
 KINDS[97:123], KINDS[65:91], KINDS[48:58], KINDS[128:] = 1, 2, 3, 1
@@ -30,7 +31,7 @@ KINDS[[35, 36, 37, 38, 42, 64, 94, 95, 124, 126]] = 5
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """How each text is written: shares of kinds of characters, word lengths, repetition and size."""
+    """What each text says and how: shares of hashed words and of kinds of characters, word lengths, repetition and size."""
     words = Words(texts)
     sizes = np.array([len(w) for w in words.unique.to_pylist()], float)
     rows = []
@@ -41,7 +42,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
         count = max(1, len(codes))
         rows.append([*shares * 5, len(np.unique(codes)) / count, len(set(lines)) / len(lines), sizes[codes].sum() / count / 10, np.log1p(len(codes)) / 5])
     x = np.array(rows).reshape(len(rows), -1)
-    return np.concatenate([x, x**2], axis=1)
+    counts = np.diff(words.starts)
+    slot = np.repeat(np.arange(len(rows)) * WORD_SLOTS, counts) + (words.hashes() % np.uint64(WORD_SLOTS)).astype(np.int64)
+    said = np.bincount(slot, minlength=len(rows) * WORD_SLOTS).reshape(len(rows), WORD_SLOTS)
+    return np.concatenate([x, x**2, np.sqrt(said / np.maximum(1, counts)[:, None])], axis=1)
 
 
 def metadata_features(part: pa.RecordBatch) -> np.ndarray:
@@ -152,7 +156,8 @@ def co_train(docs: DataFrame, rounds: int = 4, share: float = 0.1) -> QualityMod
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` (text, lang, source, n_chars) with ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on).
 
-    Null values count as a value of their own, a null text as empty. Without a
+    Null values count as a value of their own, a null text as empty. Input columns
+    named score or predicted are replaced. Without a
     trained model every score is the share of good labels, or 0.5 without any.
     """
 
