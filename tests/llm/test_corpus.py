@@ -59,8 +59,17 @@ def test_repeated_lines(docs, rows):
         lines = (text or "").split("\n")
         kept = [x for x in lines if key(x) is None or len(holders[key(x)]) < 3 or max(holders[key(x)]) == _rank(doc)]
         expected.append((_rank(doc), "\n".join(kept), len(lines), len(lines) - len(kept)))
-    found = line_runs.drop_repeated_lines(docs, batches=5, fanout=2).select("doc_id", "text", "n_lines", "n_dropped").collect()
-    assert sorted((_rank(r[0]), *r[1:]) for r in found) == sorted(expected)
+    for options in ({}, {"batches": 5, "fanout": 2}):
+        found = line_runs.drop_repeated_lines(docs, **options).select("doc_id", "text", "n_lines", "n_dropped").collect()
+        assert sorted((_rank(r[0]), *r[1:]) for r in found) == sorted(expected)
+
+
+def test_line_runs_are_compacted(spark, tmp_path):
+    runs = line_runs.LineRuns(spark, str(tmp_path), settled_at=3, fanout=2)
+    for doc in range(9, 4, -1):
+        runs.add(spark.createDataFrame([(b"often", doc), (f"once {doc}".encode(), doc)], "key binary, doc long"))
+    assert [len(level) for level in runs.levels] == [1, 0, 1]
+    assert [(bytes(r.key), r.last_doc) for r in runs.settled().collect()] == [(b"often", 9)]
 
 
 def test_repeated_passages(docs, rows, monkeypatch):
@@ -130,10 +139,12 @@ def test_byte_pairs_round_trip(docs, rows):
         assert row.ids == reference.encode_ordinary(row.text or "") and row.decoded.decode() == (row.text or "")
 
 
-def test_packing_leaves_no_gaps(docs):
+def test_packing_leaves_no_gaps(docs, monkeypatch):
+    monkeypatch.setattr(packing, "BUCKET_ROWS", 2)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         pieces = packing.token_pieces(docs, file.read(), capacity=512)
     packed = packing.pack_pieces(pieces, capacity=512).toPandas().sort_values(["sequence_id", "offset"])
+    assert (packed.length == 512).sum() > 5 and packed.groupby("length").size().drop(512).max() > 2
     filled = packed.groupby("sequence_id").length
     assert (filled.cumsum() - packed.length == packed.offset).all() and filled.sum().max() <= 512
     least = max(packed.length.sum() / 512, (packed.length > 256).sum())  # two pieces over half a sequence never share one
@@ -210,6 +221,22 @@ def test_toxicity_ignores_who_is_named(spark):
     assert abs(one.score - other.score) < 0.05 and one.predicted == 0 and bad.predicted == 1 and 0 <= empty.score <= 1
 
 
+def test_words_that_begin_like_a_group_name_are_no_group(spark):
+    # Made-up sentences: only "disaster" goes with the toxic label.
+    rows = [("you are a disaster", 1)] * 30 + [("you are a disabled person", 0)] * 30 + [("you are a young person", 0)] * 30
+    model = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    asked = spark.createDataFrame([("a disaster",), ("a disabled friend",), ("a disabled's friend",)], "text string")
+    assert [r.predicted for r in toxicity.score_toxicity(asked, model).collect()] == [1, 0, 0]
+
+
+def test_quality_reads_words(spark):
+    # Made-up texts of the same shape: which word they use is all that tells them apart.
+    rows = [(f"{'fine' if k % 2 else 'poor'} {'abcdefgh'[k % 8]} words", "en", "s", 12, k % 2) for k in range(200)]
+    table = spark.createDataFrame(rows, "text string, lang string, source string, n_chars long, quality int")
+    scored = quality.score_quality(table, quality.co_train(table)).collect()
+    assert all(r.predicted == r.quality for r in scored)
+
+
 def test_quality_learns_from_both_views(spark):
     rows = [(("plain words in a row " * 9 if k % 3 else "BUY!! NOW!! " * 9), "en", "s" if k % 3 else "spam", 99, (int(k % 3 > 0) if k % 2 else None)) for k in range(200)]
     table = spark.createDataFrame(rows + [(None, None, None, None, None)], "text string, lang string, source string, n_chars long, quality int")
@@ -232,5 +259,11 @@ def test_empty_tables(docs):
     assert substrings.remove_repeated_passages(none).count() == 0
     assert near_duplicates.group_near_duplicates(none).count() == 0
     assert language.learn_profiles(none.withColumn("lang", F.lit("en"))) == {}
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        assert packing.pack_pieces(packing.token_pieces(none, file.read())).count() == 0
+    assert toxicity.score_toxicity(none, toxicity.learn_toxicity(none.withColumn("toxic", F.lit(1)))).count() == 0
+    records = none.selectExpr("text", "'en' as lang", "'s' as source", "1L as n_chars", "1 as quality")
+    assert quality.score_quality(records, quality.co_train(records)).count() == 0
     vectors = none.selectExpr("doc_id as vec_id", "array(1f) as embedding")
+    assert cover_tree.top_products(vectors, F.col("vec_id") % 2 == 0).count() == 0
     assert vector_graph.nearest_neighbours(vectors, F.col("vec_id") % 2 == 0).count() == 0
