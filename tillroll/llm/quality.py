@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import BinaryType, DoubleType, IntegerType
 
 from tillroll.llm.batches import Words, map_text
 
@@ -72,7 +72,7 @@ class View:
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> View:
     """Logistic regression by Newton's method."""
-    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
+    mean, spread = x.mean(axis=0, dtype=float), x.std(axis=0, dtype=float) + 1e-3
     z = np.c_[(x - mean) / spread, np.ones(len(x))]
     weights = np.zeros(z.shape[1])
     for _ in range(15):
@@ -93,11 +93,13 @@ class QualityModel:
 
 
 def _with_features(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Both views of every row as 32-bit floats, which keeps a collected sample small."""
+
     def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
         sides = {"text_view": text_features(part.column("text")), "record_view": metadata_features(part)}
-        return {k: pa.array(list(v), pa.list_(pa.float64())) for k, v in sides.items()}
+        return {k: pa.array([row.tobytes() for row in v.astype("<f4")], pa.binary()) for k, v in sides.items()}
 
-    return map_text(docs, {"text_view": ArrayType(DoubleType()), "record_view": ArrayType(DoubleType())}, work, keep=keep)
+    return map_text(docs, {"text_view": BinaryType(), "record_view": BinaryType()}, work, keep=keep)
 
 
 def draw_sample(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -133,7 +135,7 @@ def co_train(docs: DataFrame, rounds: int = 4, share: float = 0.1) -> QualityMod
     known = np.flatnonzero(~np.isnan(y))
     if len(set(y[known])) < 2:
         return QualityModel(None, None, None, float(y[known].mean()) if len(known) else 0.5)
-    views = [np.array(sample[c].tolist()) for c in ("text_view", "record_view")]
+    views = [np.frombuffer(b"".join(sample.pop(c)), "<f4").reshape(len(y), -1) for c in ("text_view", "record_view")]
     tested, taught = known[::4], np.setdiff1d(known, known[::4])
     if len(set(y[taught])) < 2 or len(set(y[tested])) < 2:
         tested = taught = known
