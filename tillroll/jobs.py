@@ -18,10 +18,13 @@ from tillroll.operators import (
     compare,
     customers,
     dedup,
+    demand,
+    fulfilment,
     learning,
     metrics,
     products,
     quality,
+    residence,
     reviews,
     sales,
     sessions,
@@ -562,3 +565,15 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def repurchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return learning.repurchase_prediction(orders_latest(spark, folder))
+
+
+def order_handling_times(spark: SparkSession, folder: str) -> DataFrame:
+    return fulfilment.order_handling_times(orders_clean(spark, folder))
+
+
+def revenue_by_residence(spark: SparkSession, folder: str) -> DataFrame:
+    return residence.revenue_by_residence(orders_latest(spark, folder), customer_history_scd2(spark, folder))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return demand.product_demand_forecast(order_items_dedup(spark, folder), orders_latest(spark, folder))
