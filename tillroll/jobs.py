@@ -9,6 +9,8 @@ operators, which hold the logic.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +33,9 @@ from tillroll.operators import (
     sketches,
 )
 from tillroll.functions import exact_sum_decimal, na_to_null, outlier_sum, parse_iso_timestamp, parse_number, round_total, strip
-from tillroll.plans import refresh, upsert
+from tillroll.plans import pseudonyms, refresh, upsert
 from tillroll.session import scratch_path
-from tillroll.sources import landing, load_shop_exports, read_customer_exports, read_export, read_listing, with_arrival_order
+from tillroll.sources import RAW_TABLES, landing, load_shop_exports, read_customer_exports, read_export, read_listing, with_arrival_order
 from tillroll.streaming import maintained
 
 
@@ -577,3 +579,10 @@ def revenue_by_residence(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return demand.product_demand_forecast(order_items_dedup(spark, folder), orders_latest(spark, folder))
+
+
+def pseudonymous_export(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The exported customers; without a ``secret`` a new one is drawn, so that keys match within this export only."""
+    clean = {table: _clean(spark, folder, table) for table in RAW_TABLES}
+    paths = pseudonyms.export_pseudonymous(spark, clean, secret or secrets.token_hex(32), scratch_path(spark, "analysts"))
+    return spark.read.parquet(paths["customers"])

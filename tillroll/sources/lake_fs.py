@@ -81,6 +81,28 @@ def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     return [(st.getPath().getName(), bool(st.isFile()), int(st.getLen())) for st in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of all files below ``path``, in any subfolder."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        found.append(files.next().getPath().toString())
+    return found
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a text file, without reading the rest; None if the file is empty."""
+    fs, p = _fs_path(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
 def join(*parts: str) -> str:
     head, *rest = parts
     return "/".join([head.rstrip("/")] + [r.strip("/") for r in rest])

@@ -92,7 +92,7 @@ def read_parquet_table(spark: SparkSession, path: str, name: str | None = None)
 
 def read_csv_table(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     name: str | None = None,
     multiline: bool = True,
     text_keys: bool = False,
