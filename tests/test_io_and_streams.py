@@ -244,3 +244,12 @@ def test_command_line_lands_dropped_files(spark, scratch_dir):
     assert main(["land", drop, "--lake", lake]) == 0
     landed = spark.read.csv(versions.current_path(spark, os.path.join(lake, "raw-data", "products.csv")), header=True)
     assert sorted(map(tuple, landed.collect())) == [("1", "Lamp"), ("2", "Desk, oak")]
+
+
+@pytest.mark.parametrize("stream", [
+    jobs.customer_metrics_stream,
+])
+def test_stream_of_an_export_in_several_part_files(spark, sf001, scratch_dir, stream):
+    for table in ("customers", "products", "orders", "order_items", "reviews"):
+        read_export(spark, sf001, table).repartition(3).write.parquet(os.path.join(scratch_dir, f"shop_{table}.parquet"))
+    assert same_rows(stream(spark, sf001), stream(spark, scratch_dir))
