@@ -249,6 +249,7 @@ def test_command_line_lands_dropped_files(spark, scratch_dir):
 @pytest.mark.parametrize("stream", [
     jobs.customer_metrics_stream,
     jobs.daily_revenue_watermark,
+    jobs.customer_order_sessions,
 ])
 def test_stream_of_an_export_in_several_part_files(spark, sf001, scratch_dir, stream):
     for table in ("customers", "products", "orders", "order_items", "reviews"):
