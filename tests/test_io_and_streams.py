@@ -255,6 +255,7 @@ def test_command_line_lands_dropped_files(spark, scratch_dir):
     jobs.product_metrics_stream,
     jobs.orders_latest_stream_upsert,
     jobs.rating_counts_stream,
+    jobs.weekly_revenue_sliding,
 ])
 def test_stream_of_an_export_in_several_part_files(spark, sf001, scratch_dir, stream):
     for table in ("customers", "products", "orders", "order_items", "reviews"):
