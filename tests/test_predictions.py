@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tillroll import jobs
@@ -43,3 +46,31 @@ def test_repurchase_scores_come_from_the_past(spark, sf01):
     alone = {r.customer_id: r.score for r in learning.repurchase_prediction(orders.where(F.col("order_date") < F.lit(str(cut)).cast("timestamp_ntz"))).collect()}
     assert alone.keys() == found.keys() and all(abs(alone[c] - r.score) < 1e-9 for c, r in found.items())
     assert learning.repurchase_prediction(orders.limit(0)).count() == 0
+
+
+def test_rating_effects_are_those_of_an_iterative_ridge_regression(spark):
+    # Made-up reviews whose ratings depend on the product and the reader's age.
+    rows = [(i, f"p{i % 37}", f"c{i % 37 % 5}", f"b{i % 37 % 3}", f"a{i * 7 % 4}", float(1 + (i % 37 + i * 7 % 4 + i % 2) % 5)) for i in range(600)]
+    df = spark.createDataFrame(rows, "review_id long, product string, category string, price_band string, age_group string, rating double")
+    cats = ["product", *learning.FACTORS]
+    indexed = StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats]).fit(df).transform(df)
+    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats], dropLast=False)
+    features = VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features").transform(encoder.fit(indexed).transform(indexed))
+    levels = F.array(F.lit(""), *[F.concat(F.lit(f"{c}="), F.col(c)) for c in learning.FACTORS])
+    train = df.select("*", levels.alias("levels"), F.lit(0).alias("fit"))
+    by_level, by_product = learning._ridge_effects(train, (0.01, 0.5))
+    ours = train.join(by_level, "fit").join(by_product, ["fit", "product"])
+    for j, penalty in enumerate((0.01, 0.5)):
+        ridge = LinearRegression(labelCol="rating", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=500, tol=1e-12)
+        expected = {r.review_id: r.prediction for r in ridge.fit(features).transform(features).collect()}
+        found = {r.review_id: r.p for r in ours.select("review_id", learning._ridge_prediction(j).alias("p")).collect()}
+        assert found == pytest.approx(expected, abs=1e-4)
+
+
+def test_rating_prediction_takes_few_passes_over_the_reviews(spark, sf001):
+    spark.sparkContext.setJobGroup("ratings", "rating prediction")
+    try:
+        assert jobs.rating_prediction(spark, sf001).count() > 0
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ratings")) < 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
