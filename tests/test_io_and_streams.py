@@ -261,3 +261,13 @@ def test_stream_of_an_export_in_several_part_files(spark, sf001, scratch_dir, st
     for table in ("customers", "products", "orders", "order_items", "reviews"):
         read_export(spark, sf001, table).repartition(3).write.parquet(os.path.join(scratch_dir, f"shop_{table}.parquet"))
     assert same_rows(stream(spark, sf001), stream(spark, scratch_dir))
+
+
+def test_rows_are_compared_without_shuffling_their_texts(spark):
+    schema = "a string, b string, x double, t timestamp_ntz"
+    at = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
+    df = spark.createDataFrame([("ab", "c", 0.0, at), ("ab", "c", 0.0, at), (None, "null", None, None), ("", None, float("nan"), at)], schema)
+    same = spark.createDataFrame([("ab", "c", -0.0, at), ("ab", "c", 0.0, at), (None, "null", None, None), ("", None, float("nan"), at)], schema)
+    other = spark.createDataFrame([("a", "bc", 0.0, at), ("ab", "c", 0.0, at.replace(microsecond=678900)), ("null", None, None, None), (None, "", float("nan"), at)], schema)
+    assert same_rows(df, same) and matching_rows(df, other).first()["rows_matching"] == 0
+    assert "hashpartitioning(a" not in matching_rows(df, same)._jdf.queryExecution().executedPlan().toString()
