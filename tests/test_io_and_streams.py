@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import jobs
-from tillroll.operators import metrics
+from tillroll.operators import dedup, metrics
 from tillroll.operators.cleaning import clean_orders
 from tillroll.operators.compare import matching_rows, same_rows
 from tillroll.plans import upsert
-from tillroll.sources import read_export, versions, with_arrival_order
+from tillroll.sources import RAW_SCHEMAS, read_export, versions, with_arrival_order
 from tillroll.sources.csv_io import csv_writer, read_csv
 from tillroll.sources.landing import (
     LandingFailed,
@@ -271,3 +271,10 @@ def test_rows_are_compared_without_shuffling_their_texts(spark):
     other = spark.createDataFrame([("a", "bc", 0.0, at), ("ab", "c", 0.0, at.replace(microsecond=678900)), ("null", None, None, None), (None, "", float("nan"), at)], schema)
     assert same_rows(df, same) and matching_rows(df, other).first()["rows_matching"] == 0
     assert "hashpartitioning(a" not in matching_rows(df, same)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_equal_order_versions_are_settled_whatever_their_place(spark):
+    # Made-up order rows that differ only in how their time of change is written.
+    rows = [(1, 2, "2024-01-01", "5", "paid", "card", changed) for changed in ("2024-01-02 00:00:00", "2024-01-02")]
+    picked = [dedup.orders_latest(clean_orders(spark.createDataFrame(r, RAW_SCHEMAS["orders"]).coalesce(1))).collect() for r in (rows, rows[::-1])]
+    assert picked[0] == picked[1] and picked[0][0].updated_at == "2024-01-02"
