@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -74,3 +75,16 @@ def test_rating_prediction_takes_few_passes_over_the_reviews(spark, sf001):
         assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ratings")) < 60
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize("block", [3, 2048])
+def test_best_items_are_those_of_all_products(spark, block):
+    rng = np.random.default_rng(5)
+    users, items = (rng.integers(-3, 4, (size, 4)) * rng.integers(1, 5, (size, 1)) for size in (25, 40))
+    table = lambda rows: spark.createDataFrame([(k, [float(x) for x in row]) for k, row in enumerate(rows)], "id int, features array<float>")
+    found = {}
+    for row in learning.best_items(table(users), table(items), 5, block).orderBy("user", "rank").collect():
+        found.setdefault(row["user"], []).append((row["item"], row["score"]))
+    scores = users @ items.T
+    assert found == {u: [(int(i), scores[u, i]) for i in np.lexsort((range(40), -scores[u]))[:5]] for u in range(25)}
+    assert learning.best_items(table(users), table(items[:2]), 5, block).count() == 50
