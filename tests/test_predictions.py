@@ -88,3 +88,8 @@ def test_best_items_are_those_of_all_products(spark, block):
     scores = users @ items.T
     assert found == {u: [(int(i), scores[u, i]) for i in np.lexsort((range(40), -scores[u]))[:5]] for u in range(25)}
     assert learning.best_items(table(users), table(items[:2]), 5, block).count() == 50
+
+
+def test_hit_rate_reads_recommendations_that_were_computed_once(spark, sf001, capsys):
+    jobs.recommendation_hit_rate(spark, sf001).explain()
+    assert "MapInArrow" not in capsys.readouterr().out
