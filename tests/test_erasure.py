@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from tillroll import jobs
 from tillroll.operators import learning
@@ -37,6 +38,15 @@ def test_customers_are_erased_from_every_table(spark, odd_dir, scratch_dir):
     assert all((r.rows_deleted, r.rows_blanked, r.row_count) == (0, 0, report[r.table_name].row_count) for r in again)
 
 
+def test_tables_are_erased_side_by_side(spark, odd_dir, scratch_dir, monkeypatch):
+    lake, raw = f"{scratch_dir}/lake", load_shop_exports(spark, odd_dir)
+    deliveries.apply_delivery(spark, lake, "all", {name: raw[name] for name in ("customers", "orders")})
+    writers, replace_part = set(), versions.replace_part
+    monkeypatch.setattr(versions, "replace_part", lambda *args: (writers.add(threading.get_ident()), replace_part(*args)))
+    erasure.erase_customers(spark, lake, raw["customers"].select("customer_id"))
+    assert len(writers) > 1
+
+
 def test_customer_history_has_validity_dates(spark):
     rows = [
         ("2024-03-01 00:00:00", "B@x ", "Rome"), ("2024-01-01 00:00:00", "a@x", "Rome"), ("2024-02-01 00:00:00", " A@X", "Rome"),

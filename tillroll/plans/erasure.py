@@ -11,11 +11,14 @@ any earlier version: :func:`hidden_folders` lists what remains to be deleted the
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.plans import deliveries, refresh
+from tillroll.session import scratch_path
 from tillroll.sources import RAW_TABLES, lake_fs, versions
 
 EXPORTS, HISTORY = "customer_exports", "customer_history"
@@ -42,13 +45,13 @@ def erase_customers(spark: SparkSession, lake_root: str, customers: DataFrame) -
     lost their customer_id) and row_count (rows left). A second run with the same
     customers changes nothing. Tables that the lake doesn't hold are left out.
     """
-    erased = customers.select("customer_id").where("customer_id IS NOT NULL").distinct()
+    listed = scratch_path(spark, "erased")
+    customers.select("customer_id").where("customer_id IS NOT NULL").distinct().write.parquet(listed)
+    erased = spark.read.parquet(listed)  # as a stored table its size is known, so a short list is sent to the rows and not the rows to the list
     anonymous = {"orders", "reviews", *(cleaning.CLEAN_NAMES[t] for t in ("orders", "reviews"))}
     personal = {"customers", EXPORTS, HISTORY, cleaning.CLEAN_NAMES["customers"]}
-    report: dict[str, list[int]] = {}
-    for name, table in stored_tables(lake_root).items():
-        if name in refresh.METRIC_OUTPUTS or not versions.parts(spark, table):
-            continue
+
+    def erase(name: str, table: str) -> list[int]:
         hit = 0
         for part in versions.parts(spark, table) if name in anonymous | personal else ():
             rows = spark.read.parquet(part.path)
@@ -57,7 +60,10 @@ def erase_customers(spark: SparkSession, lake_root: str, customers: DataFrame) -
                 _without(rows, erased, name in anonymous).write.parquet(versions.version_path(table, version))
                 versions.replace_part(spark, table, part.folder, version)
                 hit += found
-        report[name] = [0 if name in anonymous else hit, hit if name in anonymous else 0, deliveries.read_table(spark, table).count()]
+        return [0 if name in anonymous else hit, hit if name in anonymous else 0, deliveries.read_table(spark, table).count()]
+
+    tables = {n: t for n, t in stored_tables(lake_root).items() if n not in refresh.METRIC_OUTPUTS and versions.parts(spark, t)}
+    report: dict[str, list[int]] = refresh.in_parallel({n: partial(erase, n, t) for n, t in tables.items()})
     for name, removed, added, count in deliveries.update_metrics(spark, lake_root, versions.new_version_id()):
         report[name] = [removed - added, 0, count]
     return spark.createDataFrame([(name, *report[name]) for name in stored_tables(lake_root) if name in report], REPORT)

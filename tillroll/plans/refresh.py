@@ -137,11 +137,11 @@ def validate(raw: Mapping[str, DataFrame], date_formats: Mapping[str, str] | Non
     for table, df in raw.items():
         cleaning.require_columns(df, table)
     checks = {table: cleaning.date_check(table, df, date_formats) for table, df in raw.items()}
-    rows = _in_parallel({t: (lambda d=d: d.first()) for t, d in checks.items()})
+    rows = in_parallel({t: (lambda d=d: d.first()) for t, d in checks.items()})
     return {t: int(r["rows"]) for t, r in rows.items()}
 
 
-def _in_parallel(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
+def in_parallel(tasks: Mapping[str, Callable[[], object]], workers: int = 8) -> dict[str, object]:
     """Run independent Spark actions from several threads, so small tables
     share the cluster instead of queueing; results keep the input order.
     The first error is raised after all tasks finish."""
@@ -211,7 +211,7 @@ def refresh(
             return OutputResult(name, ZONES[name], rows, False, str(err)[:500])
 
     wanted = set(only) if only is not None else set(CLEAN_OUTPUTS) | set(METRIC_OUTPUTS)
-    cleaned = _in_parallel({
+    cleaned = in_parallel({
         n: (lambda n=n: stage(n, clean[n])) for n in CLEAN_OUTPUTS if n in clean and n in wanted
     })
     run.results.extend(cleaned.values())
@@ -222,7 +222,7 @@ def refresh(
         for name, df in clean.items()
     }
     derived = {n: df for n, df in derive_metrics(from_stage).items() if n in wanted}
-    written = _in_parallel({
+    written = in_parallel({
         n: (lambda n=n, df=df: stage(n, df.orderBy(*metrics.METRIC_SORT_KEYS[n]))) for n, df in derived.items()
     })
     run.results.extend(written.values())
