@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators.compare import same_rows
 from tillroll.plans import deliveries, refresh
-from tillroll.sources import TABLE_KEYS, load_shop_exports
+from tillroll.sources import TABLE_KEYS, load_shop_exports, versions
 
 
 def _share(raw, wanted):
@@ -51,3 +53,9 @@ def test_a_customer_may_arrive_after_their_orders(spark, shop, scratch_dir):
     deliveries.apply_delivery(spark, lake, "people", {"customers": shop["customers"]})
     _assert_refreshed(spark, lake, {n: shop[n] for n in ("customers", "orders")})
     assert same_rows(shop["orders"], deliveries.read_table(spark, deliveries.raw_path(lake, "orders")))
+
+def test_tables_of_a_delivery_are_written_side_by_side(spark, shop, scratch_dir, monkeypatch):
+    writers, add_part = set(), versions.add_part
+    monkeypatch.setattr(versions, "add_part", lambda *args: (writers.add(threading.get_ident()), add_part(*args)))
+    deliveries.apply_delivery(spark, f"{scratch_dir}/lake", "all", {name: shop[name] for name in ("customers", "products")})
+    assert len(writers) > 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,8 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
 
 def update_metrics(spark: SparkSession, lake_root: str, version: str) -> list[tuple]:
     """Bring the metric tables in line with the cleaned ones; a table without changes keeps its version."""
-    report = []
-    for metric, needed in refresh.METRIC_INPUTS.items():
-        if not all(versions.parts(spark, refresh.destination(lake_root, cleaning.CLEAN_NAMES[t])) for t in needed):
-            continue
+
+    def update(metric: str) -> tuple:
         table = refresh.destination(lake_root, metric)
         path = versions.version_path(table, version)
         _metric(spark, lake_root, metric).orderBy(*metrics.METRIC_SORT_KEYS[metric]).write.parquet(path)
@@ -98,8 +97,11 @@ def update_metrics(spark: SparkSession, lake_root: str, version: str) -> list[tu
         removed, added = same.rows_in_source - same.rows_matching, same.rows_in_copy - same.rows_matching
         if removed or added or not versions.parts(spark, table):
             versions.make_current(spark, table, version)
-        report.append((metric, removed, added, same.rows_in_copy))
-    return report
+        return metric, removed, added, same.rows_in_copy
+
+    stored = lambda t: versions.parts(spark, refresh.destination(lake_root, cleaning.CLEAN_NAMES[t]))
+    ready = [m for m, needed in refresh.METRIC_INPUTS.items() if all(stored(t) for t in needed)]
+    return list(refresh.in_parallel({m: partial(update, m) for m in ready}).values())
 
 
 def apply_delivery(
@@ -114,21 +116,21 @@ def apply_delivery(
     row_count, a changed row counting as removed and added.
     """
     refresh.validate(raw)
-    version, report = versions.new_version_id(), []
-    for name in RAW_TABLES:
-        if name not in raw:
-            continue
-        output = cleaning.CLEAN_NAMES[name]
-        clean = refresh.destination(lake_root, output)
-        added = 0
-        for table, rows in ((raw_path(lake_root, name), raw[name]), (clean, cleaning.clean_table(name, raw[name], as_of))):
-            if any(p.label == delivery for p in versions.parts(spark, table)):
-                continue
-            path = versions.version_path(table, version)
-            rows.write.parquet(path)
-            added = spark.read.parquet(path).count()
-            versions.add_part(spark, table, version, delivery)
-        report.append((output, 0, added, read_table(spark, clean).count()))
+    version = versions.new_version_id()
+
+    def add(table: str, rows: DataFrame) -> int:
+        if any(p.label == delivery for p in versions.parts(spark, table)):
+            return 0
+        path = versions.version_path(table, version)
+        rows.write.parquet(path)
+        versions.add_part(spark, table, version, delivery)
+        return spark.read.parquet(path).count()
+
+    names = [name for name in RAW_TABLES if name in raw]
+    clean = {name: refresh.destination(lake_root, cleaning.CLEAN_NAMES[name]) for name in names}
+    refresh.in_parallel({name: partial(add, raw_path(lake_root, name), raw[name]) for name in names})
+    added = refresh.in_parallel({name: partial(add, clean[name], cleaning.clean_table(name, raw[name], as_of)) for name in names})
+    report = [(cleaning.CLEAN_NAMES[name], 0, added[name], read_table(spark, clean[name]).count()) for name in names]
     return spark.createDataFrame(report + update_metrics(spark, lake_root, version), REPORT)
 
 
