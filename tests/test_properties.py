@@ -216,6 +216,22 @@ def test_similar_products_with_hot_buyers_counted_by_lookup(spark, sf001, hot):
     assert_same_rows(got, baskets.SIMILAR_PRODUCTS_BY_BUYERS_SQL, sf001)
 
 
+def test_similar_products_spread_pairs_over_tasks_and_keep_only_close_ones(spark, monkeypatch):
+    from tillroll.operators import baskets
+
+    kept = []
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 2)
+    monkeypatch.setattr(baskets, "materialize", lambda df: kept.append(df) or df)
+    # Products 1 and 2 share 20 of 25 buyers; product 3 shares one or two with each.
+    bought = [(1, c) for c in range(25)] + [(2, c) for c in range(20)] + [(3, c) for c in range(24, 50)] + [(3, 0)]
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(bought)], "order_id long, product_id long, customer_id long")
+    got = baskets.similar_products_by_buyers(rows.select("order_id", "product_id"), rows.select("order_id", "customer_id"))
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 20, 0.8)]
+    assert [tuple(r)[:2] for r in kept[-1].collect()] == [(1, 2)]
+    # Customers 1 to 19 and 24 bought two products and customer 0 bought three: 23 pairs, two for each task.
+    assert ", 12), REPARTITION_BY_NUM" in kept[-1]._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("hot", [1, 2, 4])
 def test_product_pairs_with_hot_orders_counted_by_lookup(spark, sf001, hot):
     from oracle import assert_same_rows

@@ -16,7 +16,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import count_smaller
@@ -154,6 +154,8 @@ def product_buyers(order_items_dedup: DataFrame, orders_latest: DataFrame) -> Da
 # Buyers of more products than this are "hot": their pairs are never
 # enumerated; their contribution to candidate pairs is counted by lookup.
 HOT_BUYER_PRODUCTS = 1000
+# A task that forms pairs of products holds about this many in memory.
+PAIRS_PER_TASK = 2_000_000
 
 
 def similar_products_by_buyers(
@@ -174,7 +176,9 @@ def similar_products_by_buyers(
     buyer and the ordinary pairs are the candidates. Otherwise candidates
     also come from prefix filtering (buyers ordered rarest first), which
     misses no qualifying pair and keeps the most active buyers out of
-    candidate generation.
+    candidate generation. The buyers are spread over tasks by the number of
+    pairs that they form, and pairs that would be too far apart even if every
+    hot buyer had bought both products are dropped as soon as they are counted.
     """
     t = F.lit(threshold).cast("decimal(10,6)")
     pb = product_buyers(order_items_dedup, orders_latest)
@@ -194,14 +198,22 @@ def similar_products_by_buyers(
             & (F.col("n_a") >= t * F.col("n_b"))
         )
 
+    def jaccard(shared: Column) -> Column:
+        return shared / (F.col("n_a") + F.col("n_b") - shared)
+
+    is_hot = F.col("_f") > hot_buyer_products
+    hot = pb.where(is_hot)
+    # Each row of a buyer forms pairs with half of the buyer's other products.
+    forms = F.sum(F.when(~is_hot, F.col("_f") - 1)) / 2
+    hot_buyers, formed = pb.agg(F.count_distinct(F.when(is_hot, F.col("customer_id"))), F.coalesce(forms, F.lit(0.0))).first()
+
     # Shared ordinary buyers: pairs within each ordinary buyer's products.
-    na, nb = sides(pb.where(F.col("_f") <= hot_buyer_products))
+    na, nb = (side.repartition(1 + int(formed / PAIRS_PER_TASK), "customer_id") for side in sides(pb.where(~is_hot)))
     ordinary = materialize(
         compatible(na.join(nb, "customer_id"))
         .groupBy("product_a", "product_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("_ordinary"))
+        .where(jaccard(F.least(F.col("_ordinary") + hot_buyers, "n_a", "n_b")) >= F.lit(threshold))
     )
-    hot = pb.where(F.col("_f") > hot_buyer_products)
-    hot_buyers = hot.select("customer_id").distinct().count()
     ratio = Fraction(str(threshold))
     needed = math.ceil(2 * ratio * min_buyers / (1 + ratio))
 
@@ -228,8 +240,7 @@ def similar_products_by_buyers(
             .join(hot_shared, ["product_a", "product_b"], "left")
             .withColumn("shared_buyers", (F.coalesce("_ordinary", F.lit(0)) + F.coalesce("_hot", F.lit(0))).cast("long"))
         )
-    jac = F.col("shared_buyers") / (F.col("n_a") + F.col("n_b") - F.col("shared_buyers"))
-    return shared.select("product_a", "product_b", "shared_buyers", jac.alias("jaccard")).where(
+    return shared.select("product_a", "product_b", "shared_buyers", jaccard(F.col("shared_buyers")).alias("jaccard")).where(
         F.col("jaccard") >= F.lit(threshold)
     )
 
